@@ -153,7 +153,7 @@ def cosine_for_pairs(
 
     wa = renamed(weights, keys_a, {"term": "term", "weight": "_wa"})
     wb = renamed(weights, keys_b, {"term": "term", "weight": "_wb"})
-    pair_keys = list(keys_a) + list(keys_b)
+    pair_keys = list(dict.fromkeys(list(keys_a) + list(keys_b)))
     dots = (
         pairs.select(*pair_keys)
         .join(wa, list(keys_a))
