@@ -20,9 +20,16 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "speechlens") -> SparkSession:
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "speechlens",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A local session with the settings the jobs assume; for tests and single machines."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

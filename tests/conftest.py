@@ -7,9 +7,12 @@ from speechlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="speechlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="speechlens-tests-"))
+    session = local_session(
+        cores=8,
+        shuffle_partitions=8,
+        app="speechlens-tests",
+        checkpoint_dir=tempfile.mkdtemp(prefix="speechlens-tests-"),
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -37,9 +37,15 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return df
 
 
+def _missing(v) -> bool:
+    if isinstance(v, (list, tuple, dict)) or hasattr(v, "__len__") and not isinstance(v, str):
+        return False
+    return v is None or bool(pd.isna(v))
+
+
 def _cell_equal(a, b, rel: float, abs_tol: float) -> bool:
-    a_missing = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_missing = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_missing = _missing(a)
+    b_missing = _missing(b)
     if a_missing or b_missing:
         return a_missing and b_missing
     if isinstance(a, float) or isinstance(b, float):
