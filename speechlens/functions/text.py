@@ -72,12 +72,13 @@ def token_count(text: Column | str) -> Column:
 def ngrams(token_array: Column | str, n: int = 3) -> Column:
     """Sliding word n-grams of a token array, joined by single spaces.
 
+    The array is zipped with its shifted copies, so each n-gram is built from
+    one element of the zipped array and the tokens are computed once per row.
     An array of fewer than ``n`` tokens gives an empty array; null gives null.
     """
     t = _col(token_array)
-    last_start = F.size(t) - n
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(last_start, F.lit(0))),
-        lambda i: F.concat_ws(" ", *[F.get(t, i + k) for k in range(n)]),
-    )
-    return F.when(t.isNull(), F.lit(None)).when(last_start < 0, F.array().cast("array<string>")).otherwise(grams)
+    count = F.size(t) - (n - 1)
+    shifted = [F.slice(t, k + 1, F.greatest(count, F.lit(1))) for k in range(n)]
+    zipped = F.arrays_zip(*[s.alias(f"_{k}") for k, s in enumerate(shifted)])
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"_{k}"] for k in range(n)]))
+    return F.when(t.isNull(), F.lit(None)).when(count <= 0, F.array().cast("array<string>")).otherwise(grams)

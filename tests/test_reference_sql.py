@@ -41,6 +41,10 @@ CASES = [
     ("similarity", "near_duplicate_speeches", "NEAR_DUPLICATE_SPEECHES_SQL"),
     ("similarity", "party_pair_similarity", "PARTY_PAIR_SIMILARITY_SQL"),
     ("similarity", "member_nearest_neighbours", "MEMBER_NEAREST_NEIGHBOURS_SQL"),
+    ("phrases", "member_top_phrases", "MEMBER_TOP_PHRASES_SQL"),
+    ("phrases", "member_top_phrases_distinct", "MEMBER_TOP_PHRASES_DISTINCT_SQL"),
+    ("phrases", "year_top_phrases", "YEAR_TOP_PHRASES_SQL"),
+    ("phrases", "speech_trigrams", "SPEECH_TRIGRAMS_SQL"),
 ]
 
 
