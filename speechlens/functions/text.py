@@ -47,7 +47,7 @@ def sitting_day(sitting_date: Column | str) -> Column:
     trimmed = F.regexp_replace(_col(sitting_date), r"^\s+|\s+$", "")
     return F.when(
         trimmed.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-        F.try_to_date(trimmed, F.lit("d/M/yyyy")),
+        F.try_to_date(trimmed, "d/M/yyyy"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,8 @@ def duck_query(sql: str, folder: str) -> pd.DataFrame:
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and df[c].map(lambda v: isinstance(v, datetime.date)).any():
+            df[c] = pd.to_datetime(df[c])
         if isinstance(df[c].dtype, pd.DatetimeTZDtype):
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(df[c]):
