@@ -8,6 +8,8 @@ are documents made of all of a member's speeches under one party.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,16 +106,36 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_codes_of(complete_rows(speeches(spark, data_dir)))
 
 
-def split_of(speech_id, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE):
-    """``'test'`` or ``'train'`` from a seeded hash of the speech id alone."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed).cast("long"), speech_id), F.lit(1_000_000))
-    return F.when(bucket < int(test_share * 1_000_000), F.lit("test")).otherwise(F.lit("train"))
+# Fractional parts of the golden ratio and of the square root of two, to 18 digits.
+GOLDEN_FRACTION = Decimal("0.618033988749894848")
+ROOT_TWO_FRACTION = Decimal("0.414213562373095048")
+
+
+def split_position(speech_id, seed: int = SPLIT_SEED):
+    """A number in [0, 1) fixed by the speech id and the seed: ``frac(id * phi + frac(seed * sqrt 2))``.
+
+    Successive multiples of the golden ratio spread as evenly as any sequence
+    can, so any run of ids (and any large subset of them) sends very nearly
+    the intended share to test, while the seed shifts the whole assignment.
+    Decimal arithmetic keeps it exact and the same on every executor.
+    """
+    shifted = Decimal(seed) * ROOT_TWO_FRACTION
+    offset = shifted - int(shifted)
+    x = F.col(speech_id).cast("decimal(20,0)") * F.lit(GOLDEN_FRACTION) + F.lit(offset)
+    return x - F.floor(x)
+
+
+def split_of(speech_id: str = "speech_id", seed: int = SPLIT_SEED, test_share: float = TEST_SHARE):
+    """``'test'`` or ``'train'`` from the speech id and the seed alone."""
+    return F.when(split_position(speech_id, seed) < F.lit(Decimal(str(test_share))), F.lit("test")).otherwise(
+        F.lit("train")
+    )
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test for every speech id, four to one, fixed by the id and the seed."""
     ids = speeches(spark, data_dir, ["speech_id"]).distinct()
-    return ids.select("speech_id", split_of(F.col("speech_id")).alias("split"))
+    return ids.select("speech_id", split_of("speech_id").alias("split"))
 
 
 DENSE_SPEECH_INDEX_SQL = """
@@ -195,3 +217,14 @@ SELECT column_name, value, frequency,
   CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS INTEGER) AS code
 FROM freq
 """
+
+TRAIN_TEST_ASSIGNMENT_SQL = """
+WITH ids AS (SELECT DISTINCT speech_id FROM speeches),
+pos AS (
+  SELECT speech_id,
+    CAST(speech_id AS DECIMAL(20, 0)) * 0.618033988749894848
+      + (5043 * 0.414213562373095048 - floor(5043 * 0.414213562373095048)) AS x
+  FROM ids
+)
+SELECT speech_id, CASE WHEN x - floor(x) < 0.2 THEN 'test' ELSE 'train' END AS split FROM pos
+"""

@@ -28,6 +28,13 @@ CASES = [
     ("vectors", "speech_tfidf_vectors", "SPEECH_TFIDF_VECTORS_SQL"),
     ("vectors", "member_profile_tfidf", "MEMBER_PROFILE_TFIDF_SQL"),
     ("vectors", "category_codes", "CATEGORY_CODES_SQL"),
+    ("vectors", "train_test_assignment", "TRAIN_TEST_ASSIGNMENT_SQL"),
+    ("ingest", "speech_ingest", "SPEECH_INGEST_SQL"),
+    ("ingest", "speech_stream_ingest", "SPEECH_STREAM_INGEST_SQL"),
+    ("ingest", "streaming_party_term_counts", "STREAMING_PARTY_TERM_COUNTS_SQL"),
+    ("ingest", "streaming_daily_speech_counts", "STREAMING_DAILY_SPEECH_COUNTS_SQL"),
+    ("ingest", "streaming_member_first_seen", "STREAMING_MEMBER_FIRST_SEEN_SQL"),
+    ("ingest", "streaming_late_arrivals", "STREAMING_LATE_ARRIVALS_SQL"),
     ("drift", "divergent_member_years", "DIVERGENT_MEMBER_YEARS_SQL"),
     ("drift", "divergent_party_years", "DIVERGENT_PARTY_YEARS_SQL"),
     ("drift", "divergent_years_positional", "DIVERGENT_YEARS_POSITIONAL_SQL"),
