@@ -20,12 +20,17 @@ from speechlens.sources.tables import distinct_versions, read_table, speeches
 MAX_STOP_WORDS = 100_000
 
 
-def stop_word_array(stopwords: DataFrame):
-    """The folded stop words (both lists) as one array column, after checking the list is small."""
+def stop_word_array(stopwords: DataFrame, fold: bool = True):
+    """The stop words of both lists as one array column, lower-cased and by default accent-folded.
+
+    The list is counted first and refused if it is not small, since the
+    array travels with every task.
+    """
     n = stopwords.count()
     if n > MAX_STOP_WORDS:
         raise ValueError(f"stop-word list has {n} entries, more than {MAX_STOP_WORDS}")
-    return stopwords.select(F.collect_set(fold_accents(F.lower("word")))).scalar()
+    word = F.lower("word")
+    return stopwords.select(F.collect_set(fold_accents(word) if fold else word)).scalar()
 
 
 def clean_transcripts(df: DataFrame, stopwords: DataFrame, text: str = "speech") -> DataFrame:
