@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import sitting_day, tokens
@@ -202,11 +202,17 @@ def member_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
 LATE_DAYS = 30
 
 
+def utc_date(ts: str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def arrival_stats(rows: DataFrame) -> DataFrame:
     """Per arrival month: rows, rows over 30 days late, undated rows, greatest lag in days."""
     day = sitting_day("sitting_date")
-    lag = F.datediff(F.to_date("loaded_at"), day)
-    return rows.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("arrival_month")).agg(
+    arrived = utc_date("loaded_at")
+    lag = F.datediff(arrived, day)
+    return rows.groupBy(F.trunc(arrived, "month").alias("arrival_month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(lag > LATE_DAYS, 1)).alias("late_rows"),
         F.count(F.when(day.isNull(), 1)).alias("undated_rows"),
