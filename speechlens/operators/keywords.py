@@ -32,9 +32,9 @@ def slice_tfidf_keywords(
     ``floor_ratio`` rounds ``(N + 1) / (df + 1)`` down before the logarithm.
     """
     docs = docs.where(F.col(text).isNotNull())
-    n_docs = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    stats = slice_term_stats(docs, keys, text)
-    scored = stats.join(n_docs, list(keys)).select(
+    stats = slice_term_stats(docs, keys, text, count_documents=True)
+    n_docs = stats.where(F.col("term").isNull()).select(*keys, F.col("df").alias("_n"))
+    scored = stats.where(F.col("term").isNotNull()).join(n_docs, list(keys)).select(
         *keys,
         "term",
         (F.col("tf") * smoothed_idf(F.col("_n"), F.col("df"), floor_ratio)).alias("score"),

@@ -40,20 +40,27 @@ def row_postings(df: DataFrame, row_keys: Sequence[str], text: str = "speech_pro
     )
 
 
-def slice_term_stats(df: DataFrame, keys: Sequence[str], text: str = "speech_processed") -> DataFrame:
+def slice_term_stats(
+    df: DataFrame, keys: Sequence[str], text: str = "speech_processed", count_documents: bool = False
+) -> DataFrame:
     """``(keys..., term, tf, df)`` where each row of ``df`` is one document of its slice.
 
     tf sums the term's occurrences over the slice; df counts the slice's rows
     containing the term (repeated rows count each time). One explode emits each
     token once for tf and each distinct token of a row once for df, so the
     aggregation needs no row id and its map-side partial sums collapse a hot
-    slice before the shuffle.
+    slice before the shuffle. With ``count_documents`` every row also emits
+    one entry with a null term, whose df is the slice's number of documents,
+    so the same scan and shuffle give N.
     """
     t = tokens(text)
-    marked = F.concat(
+    parts = [
         F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
         F.transform(F.array_distinct(t), lambda x: F.struct(x.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
-    )
+    ]
+    if count_documents:
+        parts.append(F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))))
+    marked = F.concat(*parts)
     return (
         df.select(*keys, F.inline(marked))
         .groupBy(*keys, "term")

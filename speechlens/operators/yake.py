@@ -65,26 +65,43 @@ def _ratio(distinct: str, total: str) -> Column:
     return F.when(F.col(total) > 0, F.col(distinct) / F.col(total)).otherwise(F.lit(0.0))
 
 
-def word_scores(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., term, stop_word, S)``: YAKE score of each word of each document."""
+def with_context(tokens: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
+    """Add each token's word neighbours and the next ``max_words - 1`` tokens, in one window pass.
+
+    ``left``/``right`` are the neighbouring words (null next to punctuation or
+    a sentence edge); ``t{k}``, ``w{k}``, ``x{k}`` are the term, word flag and
+    stop-word flag of the token ``k`` places ahead.
+    """
     sentence = Window.partitionBy(*keys, "s").orderBy("i")
-    with_ctx = tokens.withColumn(
-        "left", F.when(F.lag("word").over(sentence), F.lag("term").over(sentence))
-    ).withColumn("right", F.when(F.lead("word").over(sentence), F.lead("term").over(sentence)))
-    words = with_ctx.where(F.col("word"))
+    cols = [
+        F.when(F.lag("word").over(sentence), F.lag("term").over(sentence)).alias("left"),
+        F.when(F.lead("word").over(sentence), F.lead("term").over(sentence)).alias("right"),
+    ]
+    for k in range(1, max_words):
+        cols += [
+            F.lead("term", k).over(sentence).alias(f"t{k}"),
+            F.coalesce(F.lead("word", k).over(sentence), F.lit(False)).alias(f"w{k}"),
+            F.lead("stop_word", k).over(sentence).alias(f"x{k}"),
+        ]
+    return tokens.select("*", *cols)
+
+
+def word_scores(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., term, stop_word, S)``: YAKE score of each word of each document (tokens with context)."""
+    words = tokens.where(F.col("word"))
     stats = words.groupBy(*keys, "term").agg(
         F.count(F.lit(1)).alias("tf"),
         F.first("stop_word").alias("stop_word"),
         F.count(F.when(F.col("acronym"), 1)).alias("tf_acronym"),
         F.count(F.when(F.col("capital") & ~F.col("acronym"), 1)).alias("tf_capital"),
         F.percentile(F.col("s").cast("double"), 0.5).alias("median_sentence"),
-        F.count_distinct("s").alias("sentences_with"),
-        F.count_distinct("left").alias("left_distinct"),
+        F.size(F.collect_set("s")).alias("sentences_with"),
+        F.size(F.collect_set("left")).alias("left_distinct"),
         F.count("left").alias("left_count"),
-        F.count_distinct("right").alias("right_distinct"),
+        F.size(F.collect_set("right")).alias("right_distinct"),
         F.count("right").alias("right_count"),
     )
-    n_sentences = tokens.groupBy(*keys).agg(F.count_distinct("s").alias("n_sentences"))
+    n_sentences = tokens.groupBy(*keys).agg(F.size(F.collect_set("s")).alias("n_sentences"))
     content = stats.where(~F.col("stop_word"))
     doc = content.groupBy(*keys).agg(
         F.avg("tf").alias("mean_tf"), F.stddev_pop("tf").alias("std_tf"), F.max("tf").alias("max_tf")
@@ -105,16 +122,11 @@ def word_scores(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
 def candidates(tokens: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
     """``(keys..., phrase, words)``: every run of 1..max_words words inside a sentence.
 
-    Runs neither start nor end with a stop word; ``words`` lists the run's
+    ``tokens`` carries the look-ahead columns of :func:`with_context`. Runs
+    neither start nor end with a stop word; ``words`` lists the run's
     lower-cased words. One row per occurrence.
     """
-    sentence = Window.partitionBy(*keys, "s").orderBy("i")
-    ahead = tokens
-    for k in range(1, max_words):
-        ahead = ahead.withColumn(f"t{k}", F.lead("term", k).over(sentence)).withColumn(
-            f"w{k}", F.coalesce(F.lead("word", k).over(sentence), F.lit(False))
-        ).withColumn(f"x{k}", F.lead("stop_word", k).over(sentence))
-    starts = ahead.where(F.col("word") & ~F.col("stop_word"))
+    starts = tokens.where(F.col("word") & ~F.col("stop_word"))
     options = []
     for n in range(1, max_words + 1):
         all_words = F.lit(True)
@@ -137,7 +149,11 @@ def keyphrases(
     max_words: int = MAX_WORDS,
 ) -> DataFrame:
     """``(keys..., rank, keyphrase, score)``: each document's best ``k`` phrases scoring under ``threshold``."""
-    toks = document_tokens(docs, keys, text, stop)
+    toks = with_context(document_tokens(docs, keys, text, stop), keys, max_words)
+    if docs.sparkSession.sparkContext.getCheckpointDir():
+        # Word statistics, sentence counts and candidates all read the tokens;
+        # a reliable checkpoint computes them once and cuts the lineage.
+        toks = toks.checkpoint()
     scores = word_scores(toks, keys)
     cands = candidates(toks, keys, max_words)
     phrase_tf = cands.groupBy(*keys, "phrase", "words").agg(F.count(F.lit(1)).alias("ptf"))

@@ -68,6 +68,12 @@ def party_year_keywords_yake(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_yake_keywords(spark, data_dir, _slice_rows(spark, data_dir, "political_party"), ["political_party", "year"])
 
 
+def year_keywords_yake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten YAKE keyphrases of each year over all its speeches."""
+    rows = speeches_with_year(spark, data_dir, VERSION + ["speech"]).where(F.col("year").isNotNull())
+    return slice_yake_keywords(spark, data_dir, rows, ["year"])
+
+
 def keyword_evolution(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """TF-IDF and YAKE keywords, year by year, of the entities with the most divergent years.
 
