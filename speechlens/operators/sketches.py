@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,26 +46,39 @@ def _summarise(group: str, item: str, k: int):
     return run
 
 
-def heavy_hitters(df: DataFrame, group: str, item: str, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, group: str, item: str, k: int = 4000) -> DataFrame:
     """``(group, item, estimate)``: Misra-Gries estimates of the frequent items of each group.
 
-    Each task keeps at most ``k`` counters per group; the per-task summaries
-    are summed and reduced to ``k`` counters per group. Groups with at most
-    ``k`` distinct items are counted exactly.
+    Map tasks summarise their rows in at most ``k`` counters per group; the
+    summaries are summed per (group, item) and every reducer partition cuts
+    its share back to ``k`` counters per group. Each step undercounts by at
+    most T / (k + 1), T being the group's total, so an estimate is within
+    2T / (k + 1) of the true count, and no task ever holds more than a bounded
+    number of counters per group. Groups with at most ``k`` distinct items are
+    counted exactly.
     """
     schema = T.StructType(
         [df.schema[group], T.StructField(item, df.schema[item].dataType), T.StructField("count", T.LongType())]
     )
     partial = df.select(group, item).mapInPandas(_summarise(group, item, k), schema)
-    merged = partial.groupBy(group, item).agg(F.sum("count").alias("count"))
-    w = Window.partitionBy(group).orderBy(F.desc("count"), F.asc(item))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = ranked.where(F.col("_r") == k + 1).select(group, F.col("count").alias("_cut"))
-    return (
-        ranked.where(F.col("_r") <= k)
-        .join(cut, group, "left")
-        .select(group, item, F.greatest(F.col("count") - F.coalesce("_cut", F.lit(0)), F.lit(0)).alias("estimate"))
-    )
+    merged = partial.groupBy(group, item).agg(F.sum("count").cast("long").alias("count"))
+    reduced = merged.mapInPandas(_summarise_counts(group, item, k), schema)
+    return reduced.select(group, item, F.col("count").alias("estimate"))
+
+
+def _summarise_counts(group: str, item: str, k: int):
+    """Like :func:`_summarise`, for rows that already carry a count."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = None
+        for batch in batches:
+            local = batch if summary is None else pd.concat([summary, batch])
+            local = local.groupby([group, item], sort=False)["count"].sum().reset_index()
+            summary = _reduce(local, group, item, k)
+        if summary is not None and len(summary):
+            yield summary.astype({"count": "int64"})
+
+    return run
 
 
 def approx_distinct(df: DataFrame, group: str, item: str, lg_k: int = 14) -> DataFrame:

@@ -75,12 +75,12 @@ def speech_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("speech_id", "loaded_at", F.col("position").cast("int"), "phrase")
 
 
-def approx_year_top_phrases(spark: SparkSession, data_dir: str, counters: int = 2000) -> DataFrame:
+def approx_year_top_phrases(spark: SparkSession, data_dir: str, counters: int = 4000) -> DataFrame:
     """Ten commonest trigrams per year from bounded-memory Misra-Gries summaries.
 
-    Each estimate undercounts by at most T / (counters + 1), T being the
-    year's trigram occurrences, and no task holds more than ``counters``
-    phrases per year.
+    Each estimate undercounts by at most 2T / (counters + 1), T being the
+    year's trigram occurrences, and no task holds more than a bounded number
+    of phrases per year.
     """
     rows = speeches_with_year(spark, data_dir, ["speech_processed"]).where(F.col("year").isNotNull())
     grams = rows.select("year", F.explode(ngrams(tokens("speech_processed"), 3)).alias("phrase"))

@@ -84,5 +84,5 @@ def test_approx_year_phrases_within_error(spark, folder):
         assert len(rows) == min(10, len(c))
         assert len({r.phrase for r in rows}) == len(rows)
         for r in rows:
-            assert abs(r.estimate - c[r.phrase]) <= max(0.001 * total, total / 201)
-            assert c[r.phrase] >= c10 - 0.002 * total - total / 201
+            assert abs(r.estimate - c[r.phrase]) <= 2 * total / 201
+            assert c[r.phrase] >= c10 - 4 * total / 201
