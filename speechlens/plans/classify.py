@@ -48,10 +48,13 @@ def predict_party(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_report(predictions: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: train and test sizes, held-out accuracy, and the majority-party baseline."""
     majority = majority_label(train)
-    acc = predictions.agg(F.avg((F.col(LABEL) == F.col("predicted_party")).cast("double")).alias("accuracy"))
-    base = test.agg(F.avg((F.col(LABEL) == F.lit(majority)).cast("double")).alias("baseline_accuracy"))
-    sizes = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(test.agg(F.count(F.lit(1)).alias("test_rows")))
-    return sizes.crossJoin(acc).crossJoin(base)
+    spark = predictions.sparkSession
+    return spark.range(1).select(
+        train.select(F.count(F.lit(1))).scalar().alias("train_rows"),
+        test.select(F.count(F.lit(1))).scalar().alias("test_rows"),
+        predictions.select(F.avg((F.col(LABEL) == F.col("predicted_party")).cast("double"))).scalar().alias("accuracy"),
+        test.select(F.avg((F.col(LABEL) == F.lit(majority)).cast("double"))).scalar().alias("baseline_accuracy"),
+    )
 
 
 def party_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
