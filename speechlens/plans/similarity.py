@@ -141,22 +141,38 @@ def projection_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of different speeches whose cleaned texts share at least 80% of their word sets."""
+    """Pairs of different speeches whose cleaned texts share at least 80% of their word sets.
+
+    The join runs over distinct word sets, not speeches: speeches with the
+    same set (copies under other ids, repeated procedural texts) are one
+    document there, keyed by two independent 64-bit hashes of the sorted set,
+    so each set comparison is made once however many speeches share it.
+    Speech pairs are expanded only at the end; speeches sharing a set pair at
+    similarity 1.
+    """
     versions = distinct_versions(speeches(spark, data_dir, ["speech_id", "loaded_at", "speech_processed"]))
-    sets = versions.select(
-        F.struct("speech_id", "loaded_at").alias("doc"), F.explode(F.array_distinct(tokens("speech_processed"))).alias("term")
+    keyed = (
+        versions.select("speech_id", F.array_sort(F.array_distinct(tokens("speech_processed"))).alias("words"))
+        .where(F.size("words") >= MIN_DISTINCT_TOKENS)
+        .withColumn("doc", F.struct(F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(7919), "words").alias("h2")))
     )
-    big = sets.groupBy("doc").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_DISTINCT_TOKENS)
-    sets = sets.join(big.select("doc"), "doc", "left_semi")
-    pairs = jaccard_join(
-        sets,
-        NEAR_DUPLICATE_SIMILARITY,
-        pair_filter=F.col("doc_a.speech_id") != F.col("doc_b.speech_id"),
+    members = keyed.select("doc", "speech_id").distinct()
+    sets = keyed.select("doc", "words").dropDuplicates(["doc"]).select("doc", F.explode("words").alias("term"))
+    across = jaccard_join(sets, NEAR_DUPLICATE_SIMILARITY)
+    pairs_across = (
+        across.join(members.select(F.col("doc").alias("doc_a"), F.col("speech_id").alias("id_a")), "doc_a")
+        .join(members.select(F.col("doc").alias("doc_b"), F.col("speech_id").alias("id_b")), "doc_b")
+        .where(F.col("id_a") != F.col("id_b"))
+        .select("id_a", "id_b", "similarity")
     )
-    ids = pairs.select(
-        F.least("doc_a.speech_id", "doc_b.speech_id").alias("speech_id_a"),
-        F.greatest("doc_a.speech_id", "doc_b.speech_id").alias("speech_id_b"),
-        "similarity",
+    within = (
+        members.select("doc", F.col("speech_id").alias("id_a"))
+        .join(members.select("doc", F.col("speech_id").alias("id_b")), "doc")
+        .where(F.col("id_a") < F.col("id_b"))
+        .select("id_a", "id_b", F.lit(1.0).alias("similarity"))
+    )
+    ids = pairs_across.unionByName(within).select(
+        F.least("id_a", "id_b").alias("speech_id_a"), F.greatest("id_a", "id_b").alias("speech_id_b"), "similarity"
     )
     return ids.groupBy("speech_id_a", "speech_id_b").agg(F.max("similarity").alias("similarity"))
 
