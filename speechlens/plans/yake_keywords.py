@@ -35,11 +35,18 @@ def speech_yake_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _speech_keyphrases(spark, data_dir, versions)
 
 
-def slice_yake_keywords(spark: SparkSession, data_dir: str, rows: DataFrame, keys: list[str], k: int = 10) -> DataFrame:
-    """``(keys..., rank, keyphrase, score)``: lowest summed speech keyphrase scores per slice.
+COMBINE = {"sum": F.sum, "min": F.min, "avg": F.avg}
+
+
+def slice_yake_keywords(
+    spark: SparkSession, data_dir: str, rows: DataFrame, keys: list[str], k: int = 10, combine: str = "sum"
+) -> DataFrame:
+    """``(keys..., rank, keyphrase, score)``: lowest combined speech keyphrase scores per slice.
 
     Keyphrases are computed once per distinct speech version and joined back
-    to the slice's rows, so repeated rows count each time.
+    to the slice's rows, so repeated rows count each time. ``combine`` is
+    ``'sum'`` (the default, which penalises phrases recurring across many
+    speeches since lower is better), ``'min'`` or ``'avg'``.
     """
     versions = distinct_versions(rows.select(*VERSION, "speech"))
     per_speech = _speech_keyphrases(spark, data_dir, versions)
@@ -47,7 +54,7 @@ def slice_yake_keywords(spark: SparkSession, data_dir: str, rows: DataFrame, key
         rows.select(*VERSION, *keys)
         .join(per_speech, VERSION)
         .groupBy(*keys, "keyphrase")
-        .agg(F.sum("score").alias("score"))
+        .agg(COMBINE[combine]("score").alias("score"))
     )
     ranked = top_k_per_group(summed, keys, [F.asc("score"), F.asc("keyphrase")], k)
     return ranked.select(*keys, F.col("rank").cast("int"), "keyphrase", "score")
