@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import tokens
-from speechlens.operators.relational import dense_index, top_k_per_group
+from speechlens.operators.relational import dense_index, half_split, top_k_per_group
 from speechlens.operators.similarity import (
     band_shape,
     blocked_cosine,
@@ -68,57 +68,56 @@ def _named_pairs(pairs: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _jaccard_distance_pairs(pairs: DataFrame) -> DataFrame:
+def _jaccard_distance_pairs(pairs: DataFrame, max_distance: float) -> DataFrame:
     with_distance = pairs.withColumn("distance", 1 - F.col("similarity"))
-    return with_distance.where(F.col("distance") < JACCARD_DISTANCE)
+    return with_distance.where(F.col("distance") < max_distance)
 
 
-def similar_members_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_members_jaccard(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Profile pairs whose sets of weighted terms lie within Jaccard distance 0.1 (exact)."""
     weights, _, _ = profile_vectors(spark, data_dir)
-    # The candidate bound sits a hair below 0.9 so that a pair at distance
-    # just under 0.1 after floating-point subtraction is never pruned.
-    pairs = jaccard_join(_profile_sets(weights), 1 - JACCARD_DISTANCE - 1e-9)
-    return _named_pairs(_jaccard_distance_pairs(pairs), "distance")
+    # The candidate bound sits a hair below 1 - max_distance so that a pair
+    # just inside the distance after floating-point subtraction is never pruned.
+    pairs = jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9)
+    return _named_pairs(_jaccard_distance_pairs(pairs, max_distance), "distance")
 
 
-def similar_members_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_members_euclidean(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Profile pairs whose TF-IDF vectors lie within Euclidean distance 1 (exact)."""
     weights, docs, vocab = profile_vectors(spark, data_dir)
-    return _named_pairs(euclidean_join(weights, docs, vocab, EUCLIDEAN_DISTANCE), "distance")
+    return _named_pairs(euclidean_join(weights, docs, vocab, max_distance), "distance")
 
 
-def similar_members_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_members_halves(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Jaccard-similar pairs between the first and the second half of the ordered profile list only."""
     weights, docs, _ = profile_vectors(spark, data_dir)
-    indexed = dense_index(docs, ["doc"], "i")
-    half = indexed.select(F.floor(F.count(F.lit(1)) / 2)).scalar()
-    pairs = _jaccard_distance_pairs(jaccard_join(_profile_sets(weights), 1 - JACCARD_DISTANCE - 1e-9))
+    halves = half_split(dense_index(docs, ["doc"], "i"), "i")
+    pairs = _jaccard_distance_pairs(jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9), max_distance)
     # doc_a < doc_b in the same order as the index, so doc_a is the first-half side.
     cross = (
-        pairs.join(indexed.select(F.col("doc").alias("doc_a"), F.col("i").alias("_ia")), "doc_a")
-        .join(indexed.select(F.col("doc").alias("doc_b"), F.col("i").alias("_ib")), "doc_b")
-        .where((F.col("_ia") < half) & (F.col("_ib") >= half))
+        pairs.join(halves.select(F.col("doc").alias("doc_a"), F.col("half").alias("_ha")), "doc_a")
+        .join(halves.select(F.col("doc").alias("doc_b"), F.col("half").alias("_hb")), "doc_b")
+        .where((F.col("_ha") == "A") & (F.col("_hb") == "B"))
     )
     return _named_pairs(cross, "distance")
 
 
-def similar_members_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_members_minhash(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Approximate Jaccard join: MinHash band collisions, verified exactly."""
     weights, _, _ = profile_vectors(spark, data_dir)
     sets = _profile_sets(weights)
-    bands, rows = band_shape(1 - JACCARD_DISTANCE, 100)
+    bands, rows = band_shape(1 - max_distance, 100)
     candidates = minhash_candidates(signatures_of(sets, 100), bands, rows)
-    return _named_pairs(_jaccard_distance_pairs(verify_jaccard(candidates, sets)), "distance")
+    return _named_pairs(_jaccard_distance_pairs(verify_jaccard(candidates, sets), max_distance), "distance")
 
 
-def similar_members_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_members_projection(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Approximate Euclidean join: random-projection bucket collisions, verified exactly."""
     weights, docs, vocab = profile_vectors(spark, data_dir)
     buckets = buckets_of(weights, docs, vocab, tables=60, bucket_length=5.0)
     candidates = projection_candidates(buckets, bands=20, rows=3)
     verified = euclidean_verify(candidates, weights, squared_norms(weights, docs))
-    return _named_pairs(verified.where(F.col("distance") < EUCLIDEAN_DISTANCE), "distance")
+    return _named_pairs(verified.where(F.col("distance") < max_distance), "distance")
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,15 +226,23 @@ pairs AS (SELECT pa, pb, 1 - i / (sa.size + sb.size - i) AS distance FROM inter
           JOIN sz sa ON sa.pid = pa JOIN sz sb ON sb.pid = pb),
 named AS (SELECT x.member_name AS member_a, x.political_party AS party_a, y.member_name AS member_b,
             y.political_party AS party_b, distance, pa, pb, (SELECT count(*) FROM pid) AS total
-          FROM pairs JOIN pid x ON x.pid = pa JOIN pid y ON y.pid = pb WHERE distance < 0.1)"""
+          FROM pairs JOIN pid x ON x.pid = pa JOIN pid y ON y.pid = pb WHERE distance < {{max_distance}})"""
 
-SIMILAR_MEMBERS_JACCARD_SQL = f"""{_JACCARD_PAIRS_SQL}
+
+def jaccard_pairs_sql(max_distance: float = JACCARD_DISTANCE) -> str:
+    return _JACCARD_PAIRS_SQL.replace("{max_distance}", repr(max_distance)) + """
 SELECT member_a, party_a, member_b, party_b, distance FROM named"""
 
-SIMILAR_MEMBERS_HALVES_SQL = f"""{_JACCARD_PAIRS_SQL}
+
+def halves_pairs_sql(max_distance: float = JACCARD_DISTANCE) -> str:
+    return _JACCARD_PAIRS_SQL.replace("{max_distance}", repr(max_distance)) + """
 SELECT member_a, party_a, member_b, party_b, distance FROM named WHERE pa < total // 2 AND pb >= total // 2"""
 
-SIMILAR_MEMBERS_EUCLIDEAN_SQL = f"""
+
+SIMILAR_MEMBERS_JACCARD_SQL = jaccard_pairs_sql()
+SIMILAR_MEMBERS_HALVES_SQL = halves_pairs_sql()
+
+_EUCLIDEAN_SQL = f"""
 WITH {_PROFILE_W_SQL},
 q AS (SELECT pid.pid, coalesce(sum(weight * weight), 0) AS sq FROM pid LEFT JOIN w USING (pid) GROUP BY pid.pid),
 dots AS (SELECT a.pid AS pa, b.pid AS pb, sum(a.weight * b.weight) AS dot
@@ -245,7 +252,14 @@ pairs AS (SELECT qa.pid AS pa, qb.pid AS pb,
           FROM q qa JOIN q qb ON qa.pid < qb.pid LEFT JOIN dots d ON d.pa = qa.pid AND d.pb = qb.pid)
 SELECT x.member_name AS member_a, x.political_party AS party_a, y.member_name AS member_b,
   y.political_party AS party_b, distance
-FROM pairs JOIN pid x ON x.pid = pa JOIN pid y ON y.pid = pb WHERE distance < 1.0"""
+FROM pairs JOIN pid x ON x.pid = pa JOIN pid y ON y.pid = pb WHERE distance < {{max_distance}}"""
+
+
+def euclidean_pairs_sql(max_distance: float = EUCLIDEAN_DISTANCE) -> str:
+    return _EUCLIDEAN_SQL.replace("{max_distance}", repr(max_distance))
+
+
+SIMILAR_MEMBERS_EUCLIDEAN_SQL = euclidean_pairs_sql()
 
 NEAR_DUPLICATE_SPEECHES_SQL = f"""
 WITH v AS (SELECT DISTINCT ON (speech_id, loaded_at) speech_id, loaded_at, speech_processed FROM speeches),
