@@ -42,9 +42,3 @@ def fold_accents(text: Column) -> Column:
 def clean_words(text: Column) -> Column:
     """Lower-cased (full Unicode mapping, final sigma included), accent-free runs of letters."""
     return F.regexp_extract_all(fold_accents(F.lower(text)), F.lit(r"\p{L}+"), 0)
-
-
-def python_fold(word: str) -> str:
-    """The same folding in plain Python, for small driver-side lists such as stop words."""
-    decomposed = unicodedata.normalize("NFD", word.lower())
-    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))

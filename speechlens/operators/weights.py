@@ -23,10 +23,6 @@ VOCABULARY_SIZE = 5000
 MIN_DF = 3
 
 
-def _text(text: str | Column) -> Column:
-    return F.col(text) if isinstance(text, str) else text
-
-
 def row_postings(df: DataFrame, row_keys: Sequence[str], text: str = "speech_processed") -> DataFrame:
     """``(row_keys..., term, tf)``: occurrences of each term in each row.
 

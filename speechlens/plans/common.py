@@ -7,7 +7,6 @@ reference SQL of each analysis can be checked against the Spark job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from speechlens.functions.text import period_of, year_of
 from speechlens.sources.tables import speeches
