@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechlens.operators.keywords import slice_tfidf_keywords
-from speechlens.operators.relational import dense_index, top_k
+from speechlens.operators.relational import dense_index, top_k, top_k_per_group
 from speechlens.operators.weights import cosine_for_pairs, document_tfidf
 from speechlens.plans.common import TOKENS_SQL, YEAR_SQL, speeches_with_year
 
@@ -108,6 +108,38 @@ def party_language_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_drift(_entity_rows(spark, data_dir, "political_party", drop_null_member=True), "political_party")
 
 
+def drift_terms(rows: DataFrame, entity: str, k: int = 10) -> DataFrame:
+    """``(entity, rank, term, before, after, change)``: terms whose weight moved most across the pivot.
+
+    Weights are those of :func:`language_drift` (one vocabulary and IDF over
+    all entity-period profiles); a term missing on one side weighs 0 there.
+    Only entities with a profile on both sides take part. Terms rank by the
+    absolute change rounded to 9 decimals, descending, then term.
+    """
+    weights, _ = document_tfidf(rows, [entity, "period"])
+    sides = rows.groupBy(entity).agg(
+        F.max(F.col("period") == "before").alias("_b"), F.max(F.col("period") == "after").alias("_a")
+    )
+    both = sides.where(F.col("_b") & F.col("_a")).select(entity)
+    per_term = (
+        weights.join(both, entity, "left_semi")
+        .groupBy(entity, "term")
+        .agg(
+            F.sum(F.when(F.col("period") == "before", F.col("weight")).otherwise(0.0)).alias("before"),
+            F.sum(F.when(F.col("period") == "after", F.col("weight")).otherwise(0.0)).alias("after"),
+        )
+        .withColumn("change", F.col("after") - F.col("before"))
+    )
+    order = [F.round(F.abs("change"), 9).desc(), F.col("term").asc()]
+    ranked = top_k_per_group(per_term, [entity], order, k)
+    return ranked.select(entity, F.col("rank").cast("int"), "term", "before", "after", "change")
+
+
+def member_drift_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each member on both sides of the 2009 pivot, the ten terms whose TF-IDF weight changed most."""
+    return drift_terms(_entity_rows(spark, data_dir, "member_name"), "member_name")
+
+
 def keyword_evolution_tfidf(rows: DataFrame, divergent: DataFrame, entity: str, k: int = 10) -> DataFrame:
     """TF-IDF keywords of every (entity, year) cell spanned by a divergence result.
 
@@ -215,3 +247,15 @@ WHERE {entity} IN (SELECT {entity} FROM dv)
 
 MEMBER_KEYWORD_EVOLUTION_TFIDF_SQL = _evolution_sql("member_name")
 PARTY_KEYWORD_EVOLUTION_TFIDF_SQL = _evolution_sql("political_party")
+
+MEMBER_DRIFT_TERMS_SQL = f"""
+WITH {_profile_weights_sql("member_name", "period")},
+both_sides AS (SELECT member_name FROM docs GROUP BY member_name
+               HAVING count(*) FILTER (WHERE period = 'before') > 0 AND count(*) FILTER (WHERE period = 'after') > 0),
+t AS (SELECT member_name, term,
+        sum(CASE WHEN period = 'before' THEN weight ELSE 0 END) AS before,
+        sum(CASE WHEN period = 'after' THEN weight ELSE 0 END) AS after
+      FROM w WHERE member_name IN (SELECT member_name FROM both_sides) GROUP BY member_name, term),
+rk AS (SELECT *, after - before AS change,
+         row_number() OVER (PARTITION BY member_name ORDER BY round(abs(after - before), 9) DESC, term) AS rank FROM t)
+SELECT member_name, CAST(rank AS INTEGER) AS rank, term, before, after, change FROM rk WHERE rank <= 10"""

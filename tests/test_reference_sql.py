@@ -42,6 +42,7 @@ CASES = [
     ("drift", "party_language_drift", "PARTY_LANGUAGE_DRIFT_SQL"),
     ("drift", "member_keyword_evolution_tfidf", "MEMBER_KEYWORD_EVOLUTION_TFIDF_SQL"),
     ("drift", "party_keyword_evolution_tfidf", "PARTY_KEYWORD_EVOLUTION_TFIDF_SQL"),
+    ("drift", "member_drift_terms", "MEMBER_DRIFT_TERMS_SQL"),
     ("similarity", "similar_members_jaccard", "SIMILAR_MEMBERS_JACCARD_SQL"),
     ("similarity", "similar_members_euclidean", "SIMILAR_MEMBERS_EUCLIDEAN_SQL"),
     ("similarity", "similar_members_halves", "SIMILAR_MEMBERS_HALVES_SQL"),
