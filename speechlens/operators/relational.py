@@ -74,3 +74,15 @@ def half_split(indexed: DataFrame, index_col: str = "row_index") -> DataFrame:
     return indexed.withColumn(
         "half", F.when(F.col(index_col) < F.floor(n / 2), F.lit("A")).otherwise(F.lit("B"))
     )
+
+
+def distinct_counts(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
+    """``(keys..., alias)``: number of distinct non-null ``value`` per group, in two levels.
+
+    The distinct (keys, value) pairs are shuffled on both columns, then
+    counted per group with a map-side partial count, so a group holding a
+    large share of the rows is spread over many tasks instead of sending all
+    its distinct values to one.
+    """
+    pairs = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))

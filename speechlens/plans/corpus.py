@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import token_count, tokens
+from speechlens.operators.relational import distinct_counts
 from speechlens.operators.weights import slice_term_stats
 from speechlens.plans.common import TOKENS_SQL, YEAR_SQL, speeches_with_year
 from speechlens.sources.tables import distinct_versions, read_table
@@ -26,12 +27,24 @@ def speech_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct speeches, distinct members and tokens per year (null year included)."""
     df = speeches_with_year(spark, data_dir, ["speech_id", "member_name", "speech_processed"])
-    return df.groupBy("year").agg(
+    totals = df.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("speech_id").alias("speeches"),
-        F.count_distinct("member_name").alias("members"),
         F.sum(token_count("speech_processed")).cast("long").alias("tokens"),
     )
+    speeches_per_year = distinct_counts(df, ["year"], "speech_id", "speeches").withColumnRenamed("year", "_ys")
+    members_per_year = distinct_counts(df, ["year"], "member_name", "members").withColumnRenamed("year", "_ym")
+    # The null year is a group of its own, so the joins are null-safe.
+    return (
+        totals.join(speeches_per_year, F.col("year").eqNullSafe(F.col("_ys")), "left")
+        .join(members_per_year, F.col("year").eqNullSafe(F.col("_ym")), "left")
+        .select(
+            "year",
+            "rows",
+            F.coalesce("speeches", F.lit(0)).cast("long").alias("speeches"),
+            F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+            "tokens",
+        )
+    )
 
 
 def member_party_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import sitting_day, tokens
+from speechlens.operators.relational import distinct_counts
 from speechlens.sources.ingest import latest_versions, split_clean
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
@@ -181,20 +182,28 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _day_counts(seen: DataFrame) -> DataFrame:
     seen = seen.where(F.col("sitting_day").isNotNull())
-    return seen.groupBy("sitting_day").agg(
-        F.count_distinct("speech_id").alias("speeches"),
-        F.count_distinct("member_name").alias("members"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    last = seen.groupBy("sitting_day").agg(F.max("loaded_at").alias("last_loaded_at"))
+    speeches = distinct_counts(seen, ["sitting_day"], "speech_id", "speeches")
+    members = distinct_counts(seen, ["sitting_day"], "member_name", "members")
+    return (
+        last.join(speeches, "sitting_day", "left")
+        .join(members, "sitting_day", "left")
+        .select(
+            "sitting_day",
+            F.coalesce("speeches", F.lit(0)).cast("long").alias("speeches"),
+            F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+            "last_loaded_at",
+        )
     )
 
 
 def member_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
     seen = _seen(spark, out_dir).where(F.col("member_name").isNotNull())
-    return seen.groupBy("member_name").agg(
+    firsts = seen.groupBy("member_name").agg(
         F.min("sitting_day").alias("first_sitting_day"),
         F.min("first_loaded_at").alias("first_loaded_at"),
-        F.count_distinct("speech_id").alias("speeches"),
     )
+    return firsts.join(distinct_counts(seen, ["member_name"], "speech_id", "speeches"), "member_name")
 
 
 # ------------------------------------------------------------ late rows
