@@ -62,7 +62,10 @@ def heavy_hitters(df: DataFrame, group: str, item: str, k: int = 4000) -> DataFr
     )
     partial = df.select(group, item).mapInPandas(_summarise(group, item, k), schema)
     merged = partial.groupBy(group, item).agg(F.sum("count").cast("long").alias("count"))
-    reduced = merged.mapInPandas(_summarise_counts(group, item, k), schema)
+    # Sorting fixes the row order after the shuffle, so a retried task
+    # produces the same summary as the first attempt.
+    ordered = merged.sortWithinPartitions(group, F.desc("count"), item)
+    reduced = ordered.mapInPandas(_summarise_counts(group, item, k), schema)
     return reduced.select(group, item, F.col("count").alias("estimate"))
 
 
