@@ -111,8 +111,11 @@ def stream_party_term_counts(spark: SparkSession, data_dir: str, out_dir: str, f
         session = batch.sparkSession
         incoming = latest_versions(batch.select("speech_id", "loaded_at", "political_party", "speech_processed"),
                                    ["speech_id", "loaded_at", "political_party", "speech_processed"])
+        # Only the stored versions of this batch's speeches matter; the semi
+        # join keeps the aggregation and its shuffle the size of the batch.
+        earlier = _log_before(session, f"{out_dir}/versions", batch_id, _PARTY_VERSION).drop("batch")
         stored = latest_versions(
-            _log_before(session, f"{out_dir}/versions", batch_id, _PARTY_VERSION).drop("batch"),
+            earlier.join(incoming.select("speech_id"), "speech_id", "left_semi"),
             ["speech_id", "loaded_at", "political_party", "speech_processed"],
         )
         old = stored.select(*[F.col(c).alias(f"old_{c}") for c in stored.columns])
