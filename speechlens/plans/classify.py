@@ -36,6 +36,8 @@ def _forest_run(spark: SparkSession, data_dir: str):
     model.save(f"{out}/model")
     predicted = model.predict(test).select("speech_id", "member_name", "sitting_date", LABEL, "predicted_party")
     predicted.write.mode("overwrite").parquet(f"{out}/predictions")
+    report = accuracy_report(spark.read.parquet(f"{out}/predictions"), train, test)
+    report.write.mode("overwrite").parquet(f"{out}/accuracy")
     return out, train, test
 
 
@@ -59,9 +61,8 @@ def accuracy_report(predictions: DataFrame, train: DataFrame, test: DataFrame) -
 
 def party_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the party forest next to always guessing the biggest training party."""
-    out, train, test = _forest_run(spark, data_dir)
-    report = accuracy_report(spark.read.parquet(f"{out}/predictions"), train, test)
-    return report.select(
+    out, _, _ = _forest_run(spark, data_dir)
+    return spark.read.parquet(f"{out}/accuracy").select(
         F.col("train_rows").cast("long"), F.col("test_rows").cast("long"), "accuracy", "baseline_accuracy"
     )
 

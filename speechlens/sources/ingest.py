@@ -78,8 +78,9 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
     The newest version of each speech wins over both parts; stale rows (older
     than what is stored) and repeats change nothing, so merging the same batch
     twice gives the same tables. Quarantined versions take part, so a bad
-    newest version still hides an older good one. Returns the number of
-    speeches inserted, updated and unchanged.
+    newest version still hides an older good one. Returns, over the
+    speeches the batch carries, how many were inserted, updated or left
+    unchanged (stale or repeated rows).
     """
     stored = read_clean(spark, current_dir).select(*SPEECH_COLUMNS).unionByName(
         read_quarantine(spark, current_dir).select(*SPEECH_COLUMNS)
@@ -91,10 +92,12 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
     best = tagged.groupBy("speech_id").agg(
         F.max_by(F.struct(row.alias("r"), F.col("_side").alias("side")), F.struct(F.col("loaded_at"), -F.col("_side"))).alias("_b"),
         F.max(F.when(F.col("_side") == 0, 1).otherwise(0)).alias("_had"),
+        F.max(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_new"),
     )
     outcome = best.select(
         "_b.r.*",
-        F.when(F.col("_had") == 0, F.lit("inserted"))
+        F.when(F.col("_new") == 0, F.lit("untouched"))
+        .when(F.col("_had") == 0, F.lit("inserted"))
         .when(F.col("_b.side") == 1, F.lit("updated"))
         .otherwise(F.lit("unchanged"))
         .alias("_outcome"),
