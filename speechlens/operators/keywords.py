@@ -33,8 +33,11 @@ def slice_tfidf_keywords(
     """
     docs = docs.where(F.col(text).isNotNull())
     stats = slice_term_stats(docs, keys, text, count_documents=True)
-    n_docs = stats.where(F.col("term").isNull()).select(*keys, F.col("df").alias("_n"))
-    scored = stats.where(F.col("term").isNotNull()).join(n_docs, list(keys)).select(
+    # The document-count entries are the only ones with tf 0. Filtering on an
+    # aggregate output keeps the filter above the aggregation, so both
+    # branches share one scan and one shuffle.
+    n_docs = stats.where(F.col("tf") == 0).select(*keys, F.col("df").alias("_n"))
+    scored = stats.where(F.col("tf") > 0).join(n_docs, list(keys)).select(
         *keys,
         "term",
         (F.col("tf") * smoothed_idf(F.col("_n"), F.col("df"), floor_ratio)).alias("score"),

@@ -30,6 +30,7 @@ from speechlens.operators.similarity import (
 )
 from speechlens.operators.weights import document_tfidf
 from speechlens.plans.common import TOKENS_SQL
+from speechlens.session import materialize
 from speechlens.sources.tables import distinct_versions, speeches
 
 JACCARD_DISTANCE = 0.1
@@ -155,6 +156,7 @@ def near_duplicate_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.size("words") >= MIN_DISTINCT_TOKENS)
         .withColumn("doc", F.struct(F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(7919), "words").alias("h2")))
     )
+    keyed = materialize(keyed)
     members = keyed.select("doc", "speech_id").distinct()
     sets = keyed.select("doc", "words").dropDuplicates(["doc"]).select("doc", F.explode("words").alias("term"))
     across = jaccard_join(sets, NEAR_DUPLICATE_SIMILARITY)

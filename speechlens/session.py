@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast conversion only after the real
@@ -55,3 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and continue from the stored copy.
+
+    Used where a plan reads the same intermediate result in several branches
+    (postings feeding vocabulary, weights and norms): without it each branch
+    would rescan and re-aggregate the speech table. The checkpoint is
+    reliable, so it also cuts the lineage that a lost executor would
+    otherwise have to replay. Without a checkpoint folder the frame is
+    returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df
