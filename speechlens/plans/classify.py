@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from speechlens.operators.classify import LABEL, fit_party_forest, fit_text_classifier, majority_label
 from speechlens.plans.vectors import split_of
-from speechlens.session import new_work_dir
+from speechlens.session import materialize, new_work_dir
 from speechlens.sources.ingest import latest_versions
 from speechlens.sources.tables import CATEGORICAL_COLUMNS, SPEECH_COLUMNS, speeches
 
@@ -20,8 +20,9 @@ FEATURE_COLUMNS = [c for c in CATEGORICAL_COLUMNS if c != LABEL]
 
 
 def _complete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rows, latest version per speech, with their side of the split; computed once."""
     rows = speeches(spark, data_dir).dropna(how="any", subset=SPEECH_COLUMNS)
-    return latest_versions(rows).withColumn("split", split_of("speech_id"))
+    return materialize(latest_versions(rows).withColumn("split", split_of("speech_id")))
 
 
 def _forest_run(spark: SparkSession, data_dir: str):
@@ -73,8 +74,10 @@ def predict_party_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = speeches(spark, data_dir, ["speech_id", "loaded_at", LABEL, "speech_processed"]).where(
         F.col(LABEL).isNotNull() & F.col("speech_processed").isNotNull()
     )
-    rows = latest_versions(rows, ["speech_id", "loaded_at", LABEL, "speech_processed"]).withColumn(
-        "split", split_of("speech_id")
+    rows = materialize(
+        latest_versions(rows, ["speech_id", "loaded_at", LABEL, "speech_processed"]).withColumn(
+            "split", split_of("speech_id")
+        )
     )
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
