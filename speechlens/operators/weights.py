@@ -122,14 +122,14 @@ def document_tfidf(
 
     Returns ``(weights, vocabulary)`` where weights is ``(doc_keys..., term, tf,
     weight)`` over vocabulary terms only, ``weight = tf * idf``, unnormalised.
-    N counts every document, including those without tokens. Postings and
-    vocabulary are materialised, so the callers' several uses of the
-    weights (norms, both sides of a pair, vocabulary lookups) read stored
-    results instead of rescanning the speeches.
+    N counts every document, including those without tokens. The postings
+    are materialised, so the callers' several uses of the weights (norms,
+    both sides of a pair, vocabulary lookups) read stored postings instead
+    of rescanning the speeches; the vocabulary is a cheap aggregate of them.
     """
     postings = materialize(document_postings(df, doc_keys, text))
     n_docs = df.select(*doc_keys).distinct().select(F.count(F.lit(1))).scalar()
-    vocab = materialize(fit_vocabulary(document_frequencies(postings), n_docs, size, min_df))
+    vocab = fit_vocabulary(document_frequencies(postings), n_docs, size, min_df)
     weights = postings.join(F.broadcast(vocab.select("term", "idf")), "term").select(
         *doc_keys, "term", F.col("tf").cast("long").alias("tf"), (F.col("tf") * F.col("idf")).alias("weight")
     )
