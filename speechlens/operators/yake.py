@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlens.functions.sentences import sentence_tokens, sentences
+from speechlens.session import materialize
 
 MAX_WORDS = 3
 TOP_K = 10
@@ -149,11 +150,9 @@ def keyphrases(
     max_words: int = MAX_WORDS,
 ) -> DataFrame:
     """``(keys..., rank, keyphrase, score)``: each document's best ``k`` phrases scoring under ``threshold``."""
-    toks = with_context(document_tokens(docs, keys, text, stop), keys, max_words)
-    if docs.sparkSession.sparkContext.getCheckpointDir():
-        # Word statistics, sentence counts and candidates all read the tokens;
-        # a reliable checkpoint computes them once and cuts the lineage.
-        toks = toks.checkpoint()
+    # Word statistics, sentence counts and candidates all read the tokens, so
+    # they are computed once and stored (the raw token is no longer needed).
+    toks = materialize(with_context(document_tokens(docs, keys, text, stop), keys, max_words).drop("token"))
     scores = word_scores(toks, keys)
     cands = candidates(toks, keys, max_words)
     phrase_tf = cands.groupBy(*keys, "phrase", "words").agg(F.count(F.lit(1)).alias("ptf"))

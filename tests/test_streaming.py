@@ -63,3 +63,24 @@ def test_stream_in_batches_with_restart(spark, name, run, result, sql):
     got = result(spark, out).toPandas()
     want = duck_query(sql, data_dir("odd"))
     assert_same_rows(got[list(want.columns)], want)
+
+
+@pytest.mark.parametrize("name,run,result,sql", CASES[:3], ids=[c[0] for c in CASES[:3]])
+def test_replayed_batch_is_not_applied_twice(spark, name, run, result, sql):
+    root, pieces = _split_export(spark, "odd", 3)
+    out = tempfile.mkdtemp(prefix=f"replay-{name}-")
+    _publish(pieces[0], root, 0)
+    _publish(pieces[1], root, 1)
+    run(spark, root, out, 1)
+    # Forget that the last batch was committed, as if the job died after
+    # writing its output: the restarted job runs that batch again.
+    commits = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for leftover in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, leftover)):
+            os.remove(os.path.join(commits, leftover))
+    _publish(pieces[2], root, 2)
+    run(spark, root, out, 1)
+    got = result(spark, out).toPandas()
+    want = duck_query(sql, data_dir("odd"))
+    assert_same_rows(got[list(want.columns)], want)
