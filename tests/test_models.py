@@ -86,3 +86,13 @@ def test_split_is_stable_and_seeded(spark):
     assert shuffled.join(a, "speech_id").where(F.col("again") != F.col("split")).count() == 0
     other = a.select("speech_id", split_of("speech_id", seed=1).alias("other"))
     assert other.join(a, "speech_id").where(F.col("other") != F.col("split")).count() > 0
+
+
+def test_forest_sees_no_label(spark, tmp_path):
+    # Made-up labels for the test: party replaced by a hash of the speech id,
+    # so nothing in the features can predict it.
+    src = spark.read.parquet(f"{data_dir('sf0.1')}/speeches.parquet")
+    noisy = src.withColumn("political_party", F.concat(F.lit("party "), F.pmod(F.xxhash64("speech_id"), F.lit(6)).cast("string")))
+    noisy.write.parquet(str(tmp_path / "speeches.parquet"))
+    r = classify.party_classifier_accuracy(spark, str(tmp_path)).first()
+    assert r.accuracy < 0.35
