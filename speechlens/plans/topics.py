@@ -65,6 +65,8 @@ def topics_by_year(spark: SparkSession, data_dir: str, iterations: int = LDA_ITE
         model = fit_lda(features.where(F.col("year") == year), max_iter=iterations)
         return describe_topics(model, featurizer, spark).withColumn("year", F.lit(year).cast("int"))
 
+    if not years:
+        return spark.createDataFrame([], "year int, topic int, rank int, term string, weight double")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         parts = list(pool.map(fit_year, sorted(years)))
     out = parts[0]
