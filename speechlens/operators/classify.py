@@ -39,13 +39,13 @@ class PartyModel:
 
     def save(self, path: str) -> None:
         """Save the fitted pipeline and the training vocabulary with its IDF."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
         vocab = spark.createDataFrame(
             [(i, t, w) for i, (t, w) in enumerate(zip(self.featurizer.terms, self.featurizer.idf))],
             "term_index int, term string, idf double",
         )
-        vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        vocab.write.parquet(f"{path}/vocabulary")
 
 
 def train_vocabulary(train: DataFrame, text: str = "speech_processed") -> TfidfFeaturizer:

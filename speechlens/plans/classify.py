@@ -28,7 +28,7 @@ def _complete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forest_run(spark: SparkSession, data_dir: str):
     out = new_work_dir(spark, "party-forest")
     rows = _complete_latest(spark, data_dir)
-    rows.select("speech_id", "split").write.mode("overwrite").parquet(f"{out}/assignment")
+    rows.select("speech_id", "split").write.parquet(f"{out}/assignment")
     assignment = spark.read.parquet(f"{out}/assignment")
     rows = rows.drop("split").join(assignment, "speech_id")
     train = rows.where(F.col("split") == "train")
@@ -36,9 +36,9 @@ def _forest_run(spark: SparkSession, data_dir: str):
     model = fit_party_forest(train, FEATURE_COLUMNS)
     model.save(f"{out}/model")
     predicted = model.predict(test).select("speech_id", "member_name", "sitting_date", LABEL, "predicted_party")
-    predicted.write.mode("overwrite").parquet(f"{out}/predictions")
+    predicted.write.parquet(f"{out}/predictions")
     report = accuracy_report(spark.read.parquet(f"{out}/predictions"), train, test)
-    report.write.mode("overwrite").parquet(f"{out}/accuracy")
+    report.write.parquet(f"{out}/accuracy")
     return out, train, test
 
 
@@ -83,5 +83,5 @@ def predict_party_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.where(F.col("split") == "test")
     model = fit_text_classifier(train)
     model.save(f"{out}/model")
-    model.predict(test).select("speech_id", LABEL, "predicted_party").write.mode("overwrite").parquet(f"{out}/predictions")
+    model.predict(test).select("speech_id", LABEL, "predicted_party").write.parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")

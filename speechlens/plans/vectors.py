@@ -38,7 +38,7 @@ def dense_speech_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_postings(df: DataFrame, path: str) -> None:
     """Write ``(speech_id, loaded_at, term, tf)`` for the distinct versions in ``df`` as Parquet."""
     versions = distinct_versions(df.select("speech_id", "loaded_at", "speech_processed"))
-    row_postings(versions, ["speech_id", "loaded_at"]).write.mode("overwrite").parquet(path)
+    row_postings(versions, ["speech_id", "loaded_at"]).write.parquet(path)
 
 
 def postings_build(spark: SparkSession, data_dir: str) -> DataFrame:

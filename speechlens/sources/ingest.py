@@ -53,6 +53,7 @@ def split_clean(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_tables(clean: DataFrame, quarantined: DataFrame, out_dir: str) -> None:
+    """Write the clean table (partitioned by year) and the quarantine; a rerun replaces both."""
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/{CLEAN}")
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/{QUARANTINE}")
 
@@ -112,11 +113,10 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write speech rows as headed CSV files, quoting values that hold commas, quotes or newlines."""
+    """Write speech rows as headed CSV files into a new folder, quoting every value."""
     (
         df.select(*SPEECH_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
