@@ -86,14 +86,17 @@ def topic_mixes(model: LDAModel, features: DataFrame, keys: list[str]) -> DataFr
     )
 
 
-def quality(model: LDAModel, features: DataFrame) -> tuple[float, float]:
+def quality(model: LDAModel, features: DataFrame) -> tuple[float, float | None]:
     """Log-likelihood and log-perplexity bounds of the model on ``features``.
 
     The perplexity bound is the negative log-likelihood bound per corpus
     token (the sum of all feature weights), so one likelihood pass and one
-    cheap sum give both.
+    cheap sum give both. A corpus without weight (no vocabulary term in any
+    document) has no perplexity, and None is returned for it.
     """
     log_likelihood = float(model.logLikelihood(features))
     weights = vector_to_array(F.col("features"))
     tokens_total = features.select(F.sum(F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x))).first()[0]
+    if not tokens_total:
+        return log_likelihood, None
     return log_likelihood, -log_likelihood / float(tokens_total)

@@ -37,7 +37,9 @@ def _corpus_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tfi
 
 def _with_quality(df: DataFrame, model, features: DataFrame) -> DataFrame:
     log_likelihood, log_perplexity = quality(model, features)
-    return df.withColumn("log_likelihood", F.lit(log_likelihood)).withColumn("log_perplexity", F.lit(log_perplexity))
+    return df.withColumn("log_likelihood", F.lit(log_likelihood).cast("double")).withColumn(
+        "log_perplexity", F.lit(log_perplexity).cast("double")
+    )
 
 
 def corpus_topics(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS, optimizer: str = "em") -> DataFrame:
