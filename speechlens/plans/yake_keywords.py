@@ -3,8 +3,8 @@
 Each speech's ten best keyphrases (one to three words, score under 0.5) are
 computed from its raw transcript. A slice (member or party in a year) sums
 its speeches' keyphrase scores, and its ten lowest sums are its keyphrases;
-lower is better, so a phrase recurring across many speeches is penalised, as
-in the original analysis. Keyword evolution puts TF-IDF and YAKE keywords of
+lower is better, so summing penalises a phrase that recurs across many
+speeches (``min`` and ``avg`` are offered too). Keyword evolution puts TF-IDF and YAKE keywords of
 the most divergent members or parties side by side, year by year.
 """
 

@@ -32,6 +32,7 @@ def test_zero_vector_gives_null_and_sorts_last(spark):
 
 
 def test_divergent_years_put_nulls_last_and_skip_null_keys(spark):
+    # Made-up members and words for the test.
     rows = [("ann", 2001, "p q"), ("ann", 2002, "p r"), ("ann", 2003, "s"), ("bob", 2001, "p q"), ("bob", 2002, "q r")]
     rows += [("cy", 2001, "p"), ("cy", 2002, "q"), ("dee", 2005, "p q r s")]
     df = spark.createDataFrame(rows, "member_name string, year int, speech_processed string")
