@@ -56,6 +56,14 @@ def run_batches(
     query.awaitTermination()
 
 
+# Buckets of the speech-version log; a batch reads only the buckets its speeches fall in.
+VERSION_BUCKETS = 64
+
+
+def version_bucket(speech_id: str = "speech_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(speech_id)), F.lit(VERSION_BUCKETS)).cast("int")
+
+
 def _log_before(spark: SparkSession, log_dir: str, batch_id: int, schema: str) -> DataFrame:
     """Rows of the log written by batches before ``batch_id`` (an empty frame if none)."""
     jvm = spark.sparkContext._jvm
@@ -66,8 +74,11 @@ def _log_before(spark: SparkSession, log_dir: str, batch_id: int, schema: str) -
     return spark.read.schema(schema + ", batch long").parquet(log_dir).where(F.col("batch") < batch_id)
 
 
-def _write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+def _write_batch(df: DataFrame, log_dir: str, batch_id: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{log_dir}/batch={batch_id}")
 
 
 # --------------------------------------------------------------- ingest
@@ -96,7 +107,7 @@ def ingested(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]
 
 # ------------------------------------------------------- party term counts
 
-_PARTY_VERSION = "speech_id long, loaded_at timestamp, political_party string, speech_processed string"
+_PARTY_VERSION = "speech_id long, loaded_at timestamp, political_party string, speech_processed string, bucket int"
 
 
 def stream_party_term_counts(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
@@ -111,9 +122,16 @@ def stream_party_term_counts(spark: SparkSession, data_dir: str, out_dir: str, f
         session = batch.sparkSession
         incoming = latest_versions(batch.select("speech_id", "loaded_at", "political_party", "speech_processed"),
                                    ["speech_id", "loaded_at", "political_party", "speech_processed"])
-        # Only the stored versions of this batch's speeches matter; the semi
-        # join keeps the aggregation and its shuffle the size of the batch.
-        earlier = _log_before(session, f"{out_dir}/versions", batch_id, _PARTY_VERSION).drop("batch")
+        # Only the stored versions of this batch's speeches matter: the log is
+        # read for the buckets they fall in (partition pruning on a list of at
+        # most VERSION_BUCKETS values), and a semi join keeps the aggregation
+        # and its shuffle the size of the batch.
+        touched = [r.bucket for r in incoming.select(version_bucket().alias("bucket")).distinct().collect()]
+        earlier = (
+            _log_before(session, f"{out_dir}/versions", batch_id, _PARTY_VERSION)
+            .where(F.col("bucket").isin(touched))
+            .drop("batch", "bucket")
+        )
         stored = latest_versions(
             earlier.join(incoming.select("speech_id"), "speech_id", "left_semi"),
             ["speech_id", "loaded_at", "political_party", "speech_processed"],
@@ -136,7 +154,10 @@ def stream_party_term_counts(spark: SparkSession, data_dir: str, out_dir: str, f
             .where(F.col("delta") != 0)
         )
         _write_batch(deltas, f"{out_dir}/deltas", batch_id)
-        _write_batch(newer.select("speech_id", "loaded_at", "political_party", "speech_processed"), f"{out_dir}/versions", batch_id)
+        stored_now = newer.select("speech_id", "loaded_at", "political_party", "speech_processed").withColumn(
+            "bucket", version_bucket()
+        )
+        _write_batch(stored_now, f"{out_dir}/versions", batch_id, partition_by="bucket")
 
     run_batches(speech_stream(spark, data_dir, files_per_batch), f"{out_dir}/_checkpoint", handle)
 
