@@ -140,6 +140,16 @@ def member_drift_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_terms(_entity_rows(spark, data_dir, "member_name"), "member_name")
 
 
+def party_drift_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each party on both sides of the 2009 pivot, the ten terms whose TF-IDF weight changed most.
+
+    Rows come from the same party-period profiles as ``party_language_drift``
+    (speaker-less rows left out).
+    """
+    rows = _entity_rows(spark, data_dir, "political_party", drop_null_member=True)
+    return drift_terms(rows, "political_party")
+
+
 def keyword_evolution_tfidf(rows: DataFrame, divergent: DataFrame, entity: str, k: int = 10) -> DataFrame:
     """TF-IDF keywords of every (entity, year) cell spanned by a divergence result.
 
@@ -248,14 +258,19 @@ WHERE {entity} IN (SELECT {entity} FROM dv)
 MEMBER_KEYWORD_EVOLUTION_TFIDF_SQL = _evolution_sql("member_name")
 PARTY_KEYWORD_EVOLUTION_TFIDF_SQL = _evolution_sql("political_party")
 
-MEMBER_DRIFT_TERMS_SQL = f"""
-WITH {_profile_weights_sql("member_name", "period")},
-both_sides AS (SELECT member_name FROM docs GROUP BY member_name
+def _drift_terms_sql(entity: str, extra_filter: str = "") -> str:
+    return f"""
+WITH {_profile_weights_sql(entity, "period", extra_filter)},
+both_sides AS (SELECT {entity} FROM docs GROUP BY {entity}
                HAVING count(*) FILTER (WHERE period = 'before') > 0 AND count(*) FILTER (WHERE period = 'after') > 0),
-t AS (SELECT member_name, term,
+t AS (SELECT {entity}, term,
         sum(CASE WHEN period = 'before' THEN weight ELSE 0 END) AS before,
         sum(CASE WHEN period = 'after' THEN weight ELSE 0 END) AS after
-      FROM w WHERE member_name IN (SELECT member_name FROM both_sides) GROUP BY member_name, term),
+      FROM w WHERE {entity} IN (SELECT {entity} FROM both_sides) GROUP BY {entity}, term),
 rk AS (SELECT *, after - before AS change,
-         row_number() OVER (PARTITION BY member_name ORDER BY round(abs(after - before), 9) DESC, term) AS rank FROM t)
-SELECT member_name, CAST(rank AS INTEGER) AS rank, term, before, after, change FROM rk WHERE rank <= 10"""
+         row_number() OVER (PARTITION BY {entity} ORDER BY round(abs(after - before), 9) DESC, term) AS rank FROM t)
+SELECT {entity}, CAST(rank AS INTEGER) AS rank, term, before, after, change FROM rk WHERE rank <= 10"""
+
+
+MEMBER_DRIFT_TERMS_SQL = _drift_terms_sql("member_name")
+PARTY_DRIFT_TERMS_SQL = _drift_terms_sql("political_party", "AND member_name IS NOT NULL")

@@ -43,6 +43,7 @@ CASES = [
     ("drift", "member_keyword_evolution_tfidf", "MEMBER_KEYWORD_EVOLUTION_TFIDF_SQL"),
     ("drift", "party_keyword_evolution_tfidf", "PARTY_KEYWORD_EVOLUTION_TFIDF_SQL"),
     ("drift", "member_drift_terms", "MEMBER_DRIFT_TERMS_SQL"),
+    ("drift", "party_drift_terms", "PARTY_DRIFT_TERMS_SQL"),
     ("similarity", "similar_members_jaccard", "SIMILAR_MEMBERS_JACCARD_SQL"),
     ("similarity", "similar_members_euclidean", "SIMILAR_MEMBERS_EUCLIDEAN_SQL"),
     ("similarity", "similar_members_halves", "SIMILAR_MEMBERS_HALVES_SQL"),
