@@ -33,5 +33,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(smaller.union(least).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return stars.union(stars.select("component", "component").distinct())
         before = now
