@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from speechlens.llm.common import add_columns
 
 # Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Marks the end of a word inside the automaton; the byte alphabet of the vocabulary does not contain it.
 WORD_END = "\n"
 
