@@ -56,7 +56,12 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     left = F.array_except(F.sequence(F.lit(0), F.size(everything) - 1), F.col("removed_lines"))
     return (
         docs.drop("removed_lines")
-        .join(covered.withColumnsRenamed({"id": "_id", "version": "_version"}), F.col(id).eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+        .join(
+            # Never broadcast: what is removed grows with the corpus, so the join is the same at every size.
+            covered.withColumnsRenamed({"id": "_id", "version": "_version"}).hint("merge"),
+            F.col(id).eqNullSafe(F.col("_id")) & (version == F.col("_version")),
+            "left",
+        )
         .withColumn(
             text,
             F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(
