@@ -40,7 +40,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id. A row without id stays."""
     groups = stored(near_duplicate_groups(docs), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    # Stored, so Spark knows its size and moves the documents' texts only if it is large.
+    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "others")
     left = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     # A row that the table has twice is in its own group twice; ids on several rows are few or none.
     twice = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "twice")
@@ -50,7 +51,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    leaks = stored(find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
