@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechlens.session import materialize
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -47,9 +49,10 @@ def dense_index(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
-    # Range bounds are fixed once per shuffle, so a partition recomputed after
-    # an executor loss keeps its id and the numbering stays stable.
+    # Range bounds come from a sample of the rows, so two shuffles of the same
+    # table can cut it differently. The ranges are stored once, and both the
+    # numbers within them and their sizes are read from that copy.
+    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     )

@@ -77,10 +77,15 @@ def prefix_candidates(sets: DataFrame, min_similarity: float, pair_filter: Colum
     # The prefix is made one term longer than the bound whenever floating point
     # could round ceil(t * size) up, which can only add candidates.
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(min_similarity) - F.lit(1e-9)) + 1
-    prefix = sized.where(F.col("_pos") <= prefix_len).select("doc", "term", "size")
-    a = prefix.select(F.col("doc").alias("doc_a"), "term", F.col("size").alias("_sa"))
-    b = prefix.select(F.col("doc").alias("doc_b"), "term", F.col("size").alias("_sb"))
+    prefix = sized.where(F.col("_pos") <= prefix_len)
+    a = prefix.select(F.col("doc").alias("doc_a"), "term", F.col("size").alias("_sa"), F.col("_pos").alias("_pa"))
+    b = prefix.select(F.col("doc").alias("doc_b"), "term", F.col("size").alias("_sb"), F.col("_pos").alias("_pb"))
     cand = a.join(b, "term").where(F.col("doc_a") < F.col("doc_b"))
+    # Positional filter: at the first term two sets share, they can share no
+    # more than that term and what follows it in either set.
+    possible = 1 + F.least(F.col("_sa") - F.col("_pa"), F.col("_sb") - F.col("_pb"))
+    needed = F.lit(min_similarity / (1 + min_similarity)) * (F.col("_sa") + F.col("_sb"))
+    cand = cand.where(possible >= needed - F.lit(1e-9))
     # Size filter: J(A, B) <= min(|A|, |B|) / max(|A|, |B|).
     cand = cand.where(
         F.least("_sa", "_sb") >= F.lit(min_similarity) * F.greatest("_sa", "_sb") - F.lit(1e-9)
@@ -100,17 +105,11 @@ def jaccard_join(sets: DataFrame, min_similarity: float, strict: bool = False, p
 def minhash_signatures(sets: DataFrame, num_hashes: int = 100, seed: int = 0) -> DataFrame:
     """``(doc, signature)``: for hash function i, the least seeded 64-bit hash over the set's terms.
 
-    Each term's hashes are computed once per distinct term; the minimum per
-    (doc, i) is a partial aggregate, so no document's terms are gathered.
+    All minima are columns of one partial aggregate, so each task forwards one
+    row per document and no document's terms are gathered.
     """
-    idx = F.sequence(F.lit(0), F.lit(num_hashes - 1))
-    hashed = sets.select(
-        "doc", F.posexplode(F.transform(idx, lambda i: F.xxhash64(i + F.lit(seed), F.col("term")))).alias("i", "h")
-    )
-    mins = hashed.groupBy("doc", "i").agg(F.min("h").alias("h"))
-    return mins.groupBy("doc").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda s: s["h"]).alias("signature")
-    )
+    least = [F.min(F.xxhash64(F.lit(i + seed), F.col("term"))) for i in range(num_hashes)]
+    return sets.groupBy("doc").agg(F.array(*least).alias("signature"))
 
 
 def band_shape(min_similarity: float, num_hashes: int, max_miss: float = 1e-6) -> tuple[int, int]:
@@ -180,25 +179,23 @@ def projections(weights: DataFrame, docs: DataFrame, directions: DataFrame) -> D
     return all_tables.join(dots, ["doc", "table"], "left").select("doc", "table", F.coalesce("p", F.lit(0.0)).alias("p"))
 
 
-def euclidean_verify(candidates: DataFrame, weights: DataFrame, norms: DataFrame) -> DataFrame:
-    """``(doc_a, doc_b, distance)``: exact Euclidean distance of candidate pairs."""
-    dots = (
-        candidates.join(weights.select(F.col("doc").alias("doc_a"), "term", F.col("weight").alias("_wa")), "doc_a")
-        .join(weights.select(F.col("doc").alias("doc_b"), "term", F.col("weight").alias("_wb")), ["doc_b", "term"])
+def euclidean_verify(candidates: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(doc_a, doc_b, distance)``: exact Euclidean distance of candidate pairs.
+
+    Differences are taken term by term, so equal vectors have distance 0;
+    subtracting a dot product from the norms would leave rounding errors.
+    """
+    a = candidates.join(weights.select(F.col("doc").alias("doc_a"), "term", F.col("weight").alias("_w")), "doc_a")
+    b = candidates.join(weights.select(F.col("doc").alias("doc_b"), "term", (-F.col("weight")).alias("_w")), "doc_b")
+    squares = (
+        a.unionByName(b)
+        .groupBy("doc_a", "doc_b", "term")
+        .agg(F.sum("_w").alias("_d"))
         .groupBy("doc_a", "doc_b")
-        .agg(F.sum(F.col("_wa") * F.col("_wb")).alias("_dot"))
+        .agg(F.sum(F.col("_d") * F.col("_d")).alias("_sq"))
     )
-    return (
-        candidates.join(dots, ["doc_a", "doc_b"], "left")
-        .join(norms.select(F.col("doc").alias("doc_a"), F.col("sq").alias("_qa")), "doc_a")
-        .join(norms.select(F.col("doc").alias("doc_b"), F.col("sq").alias("_qb")), "doc_b")
-        .select(
-            "doc_a",
-            "doc_b",
-            F.sqrt(F.greatest(F.lit(0.0), F.col("_qa") + F.col("_qb") - 2 * F.coalesce("_dot", F.lit(0.0)))).alias(
-                "distance"
-            ),
-        )
+    return candidates.join(squares, ["doc_a", "doc_b"], "left").select(
+        "doc_a", "doc_b", F.sqrt(F.coalesce("_sq", F.lit(0.0))).alias("distance")
     )
 
 
@@ -250,7 +247,7 @@ def euclidean_join(weights: DataFrame, docs: DataFrame, vocab: DataFrame, radius
         ).alias("cell"),
     ).select("doc_a", "cell.c0", "cell.c1", "cell.c2")
     cand = probes.join(coords.withColumnRenamed("doc", "doc_b"), ["c0", "c1", "c2"]).where(F.col("doc_a") < F.col("doc_b"))
-    return euclidean_verify(cand.select("doc_a", "doc_b"), weights, norms).where(F.col("distance") < radius)
+    return euclidean_verify(cand.select("doc_a", "doc_b"), weights).where(F.col("distance") < radius)
 
 
 def projection_buckets(

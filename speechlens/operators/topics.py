@@ -16,6 +16,7 @@ from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +49,23 @@ def fit_lda(
     features: DataFrame,
     k: int = TOPICS,
     max_iter: int = 50,
-    optimizer: str = "em",
     seed: int = 0,
-    checkpoint_interval: int = 10,
+    share: float = 1.0,
 ) -> LDAModel:
-    """Fit LDA on the ``features`` column; EM keeps its graph checkpointed every few iterations."""
+    """Fit LDA on the ``features`` column by ``max_iter`` passes over a ``share`` of the documents, by default all.
+
+    The variational optimiser keeps only topics by terms in memory, whatever
+    the number of documents. With a smaller share, choose enough passes to
+    reach every document.
+    """
     lda = LDA(
         k=k,
         maxIter=max_iter,
-        optimizer=optimizer,
+        optimizer="online",
+        subsamplingRate=share,
+        learningOffset=10.0,
         seed=seed,
         featuresCol="features",
-        checkpointInterval=checkpoint_interval,
     )
     return lda.fit(features)
 
@@ -95,8 +101,8 @@ def quality(model: LDAModel, features: DataFrame) -> tuple[float, float | None]:
     document) has no perplexity, and None is returned for it.
     """
     log_likelihood = float(model.logLikelihood(features))
-    weights = vector_to_array(F.col("features"))
-    tokens_total = features.select(F.sum(F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x))).first()[0]
+    by_term = features.select(Summarizer.sum(F.col("features"))).first()[0]
+    tokens_total = by_term.toArray().sum() if by_term is not None else 0
     if not tokens_total:
         return log_likelihood, None
     return log_likelihood, -log_likelihood / float(tokens_total)

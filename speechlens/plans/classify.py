@@ -22,7 +22,9 @@ FEATURE_COLUMNS = [c for c in CATEGORICAL_COLUMNS if c != LABEL]
 def _complete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete rows, latest version per speech, with their side of the split; computed once."""
     rows = speeches(spark, data_dir).dropna(how="any", subset=SPEECH_COLUMNS)
-    return materialize(latest_versions(rows).withColumn("split", split_of("speech_id")))
+    # The raw transcript only has to be there; no feature reads it, so it is not shuffled.
+    columns = [c for c in SPEECH_COLUMNS if c != "speech"]
+    return materialize(latest_versions(rows.select(*columns), columns).withColumn("split", split_of("speech_id")))
 
 
 def _forest_run(spark: SparkSession, data_dir: str):

@@ -30,8 +30,12 @@ def approx_member_distinct_terms(spark: SparkSession, data_dir: str) -> DataFram
 def approx_speech_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of speech length in words, per year."""
     rows = speeches_with_year(spark, data_dir, ["speech_id", "loaded_at", "speech_processed"])
-    versions = distinct_versions(rows.where(F.col("year").isNotNull()))
-    lengths = versions.select("year", token_count("speech_processed").alias("length"))
+    # Texts become lengths before repeated rows are removed, so no text is shuffled.
+    lengths = distinct_versions(
+        rows.where(F.col("year").isNotNull()).select(
+            "year", "speech_id", "loaded_at", token_count("speech_processed").alias("length")
+        )
+    )
     q = approx_quantiles(lengths, "year", "length", [0.5, 0.9, 0.99])
     return q.select(
         "year", F.col("rows").cast("long"), *[F.col(c).cast("long").alias(c) for c in ("q50", "q90", "q99")]

@@ -25,7 +25,6 @@ from speechlens.operators.similarity import (
     minhash_signatures as signatures_of,
     projection_buckets as buckets_of,
     projection_candidates,
-    squared_norms,
     verify_jaccard,
 )
 from speechlens.operators.weights import document_tfidf
@@ -117,7 +116,7 @@ def similar_members_projection(spark: SparkSession, data_dir: str, max_distance:
     weights, docs, vocab = profile_vectors(spark, data_dir)
     buckets = buckets_of(weights, docs, vocab, tables=60, bucket_length=5.0)
     candidates = projection_candidates(buckets, bands=20, rows=3)
-    verified = euclidean_verify(candidates, weights, squared_norms(weights, docs))
+    verified = euclidean_verify(candidates, weights)
     return _named_pairs(verified.where(F.col("distance") < max_distance), "distance")
 
 

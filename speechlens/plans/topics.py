@@ -1,28 +1,33 @@
 """Topics of the debates: LDA over all speeches, per year, on the sample export, and topic usage.
 
 Speeches are TF-IDF weighted over the 5,000-term corpus vocabulary (10,000
-for the sample export) and modelled with ten topics. The library default is
-fifty EM iterations; the registered analyses use ``LDA_ITERATIONS`` to keep
-their run time predictable, and pass any other count through the
-``iterations`` argument.
+for the sample export) and modelled with ten topics by fifty passes over all
+speeches. The corpus model is fitted once: it is saved below the checkpoint
+folder under a name made from the speeches it saw, and every analysis that
+needs it loads it from there.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
+from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import year_of
+from speechlens.operators.relational import dense_index
 from speechlens.operators.topics import TOPICS, TfidfFeaturizer, describe_topics, fit_lda, quality, topic_mixes
 from speechlens.plans.common import speeches_with_year
 from speechlens.plans.corpus import topic_usage
 from speechlens.plans.vectors import corpus_vocabulary
+from speechlens.session import checkpoint_root
 from speechlens.sources.tables import read_table
 
-LDA_ITERATIONS = 5
+LDA_ITERATIONS = 50
 SAMPLE_VOCABULARY = 10_000
 
 
@@ -31,27 +36,60 @@ def _corpus_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tfi
         spark, data_dir, ["speech_id", "loaded_at", "member_name", "political_party", "speech_processed"]
     ).where(F.col("speech_processed").isNotNull())
     featurizer = TfidfFeaturizer.from_vocabulary(corpus_vocabulary(rows))
-    features = featurizer.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    return features, featurizer
-
-
-def _with_quality(df: DataFrame, model, features: DataFrame) -> DataFrame:
+    return featurizer.transform(rows), featurizer
+
+
+def _fit(features: DataFrame, iterations: int, share: float = 1.0) -> LDAModel:
+    """Fit on the features, which are kept only while the passes over them last."""
+    kept = features.select("features")
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    if kept.rdd.getNumPartitions() < cores:  # a few large files would leave most cores idle in every pass
+        kept = kept.repartition(cores)
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_lda(kept, max_iter=iterations, share=share)
+    finally:
+        kept.unpersist()
+
+
+def corpus_model(
+    spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS
+) -> tuple[LDAModel, DataFrame, TfidfFeaturizer]:
+    """The ten-topic model of all speeches with the features it was fitted on; loaded if it was fitted before."""
+    features, featurizer = _corpus_features(spark, data_dir)
+    seen = features.agg(F.count("*"), F.sum(F.xxhash64("speech_id", "loaded_at", "speech_processed").cast("decimal(38,0)")))
+    name = hashlib.sha256(repr((*seen.first(), iterations, TOPICS, featurizer.terms)).encode()).hexdigest()[:24]
+    path = f"{checkpoint_root(spark)}/corpus-topics-{name}"
+    try:
+        return LocalLDAModel.load(path), features, featurizer
+    except PySparkException:  # not fitted yet
+        model = _fit(features, iterations)
+        model.write().overwrite().save(path)
+        return model, features, featurizer
+
+
+def _with_quality(df: DataFrame, model: LDAModel, features: DataFrame) -> DataFrame:
     log_likelihood, log_perplexity = quality(model, features)
     return df.withColumn("log_likelihood", F.lit(log_likelihood).cast("double")).withColumn(
         "log_perplexity", F.lit(log_perplexity).cast("double")
     )
 
 
-def corpus_topics(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS, optimizer: str = "em") -> DataFrame:
+def corpus_topics(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS) -> DataFrame:
     """Ten topics over all speeches with their top terms, plus the model's likelihood bounds."""
-    features, featurizer = _corpus_features(spark, data_dir)
-    model = fit_lda(features, max_iter=iterations, optimizer=optimizer)
+    model, features, featurizer = corpus_model(spark, data_dir, iterations)
     return _with_quality(describe_topics(model, featurizer, spark), model, features)
 
 
 def corpus_topics_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten corpus topics fitted with the online variational optimiser."""
-    return corpus_topics(spark, data_dir, iterations=20, optimizer="online")
+    """The corpus topics of a fit in small batches: each pass draws a quarter of the speeches.
+
+    Two hundred draws read every speech about fifty times, like the full
+    passes of :func:`corpus_topics`, at a fraction of the memory for each.
+    """
+    features, featurizer = _corpus_features(spark, data_dir)
+    model = _fit(features, LDA_ITERATIONS * 4, share=0.25)
+    return _with_quality(describe_topics(model, featurizer, spark), model, features)
 
 
 def topics_by_year(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS, parallel: int = 4) -> DataFrame:
@@ -61,33 +99,28 @@ def topics_by_year(spark: SparkSession, data_dir: str, iterations: int = LDA_ITE
     are fitted as concurrent Spark jobs.
     """
     features, featurizer = _corpus_features(spark, data_dir)
-    years = [r.year for r in features.where(F.col("year").isNotNull()).select("year").distinct().collect()]
+    features = features.select("year", "features").where(F.col("year").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    years = [r.year for r in features.select("year").distinct().collect()]
 
-    def fit_year(year: int) -> DataFrame:
-        model = fit_lda(features.where(F.col("year") == year), max_iter=iterations)
-        return describe_topics(model, featurizer, spark).withColumn("year", F.lit(year).cast("int"))
+    def fit_year(year: int) -> list[tuple]:
+        model = _fit(features.where(F.col("year") == year), iterations)
+        return [(year, *row) for row in describe_topics(model, featurizer, spark).collect()]
 
-    if not years:
-        return spark.createDataFrame([], "year int, topic int, rank int, term string, weight double")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        parts = list(pool.map(fit_year, sorted(years)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("year", "topic", "rank", "term", "weight")
+        rows = [row for part in pool.map(fit_year, sorted(years)) for row in part]
+    features.unpersist()
+    return spark.createDataFrame(rows, "year int, topic int, rank int, term string, weight double")
 
 
 def speech_topic_mixes(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS) -> DataFrame:
-    """Each speech row's distribution over the ten corpus topics."""
-    features, _ = _corpus_features(spark, data_dir)
-    model = fit_lda(features, max_iter=iterations)
+    """Each speech version's distribution over the ten corpus topics."""
+    model, features, _ = corpus_model(spark, data_dir, iterations)
     return topic_mixes(model, features.dropDuplicates(["speech_id", "loaded_at"]), ["speech_id", "loaded_at"])
 
 
 def lda_quality(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS) -> DataFrame:
     """Log-likelihood and log-perplexity bounds of the corpus topic model on its training corpus."""
-    features, featurizer = _corpus_features(spark, data_dir)
-    model = fit_lda(features, max_iter=iterations)
+    model, features, featurizer = corpus_model(spark, data_dir, iterations)
     log_likelihood, log_perplexity = quality(model, features)
     row = [(TOPICS, iterations, features.count(), len(featurizer.terms), log_likelihood, log_perplexity)]
     schema = "topics int, iterations int, documents long, vocabulary int, log_likelihood double, log_perplexity double"
@@ -95,8 +128,7 @@ def lda_quality(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERAT
 
 
 def _fitted_topic_terms(spark: SparkSession, data_dir: str, iterations: int) -> DataFrame:
-    features, featurizer = _corpus_features(spark, data_dir)
-    model = fit_lda(features, max_iter=iterations)
+    model, _, featurizer = corpus_model(spark, data_dir, iterations)
     return describe_topics(model, featurizer, spark).select("topic", "term")
 
 
@@ -117,16 +149,12 @@ def party_topic_usage(spark: SparkSession, data_dir: str, iterations: int = LDA_
 def sample_topic_mixes(spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS) -> DataFrame:
     """Ten topics of the sample export and each sample speech's topic mix, with likelihood bounds.
 
-    The sample has no id, so each row is numbered as it is read.
+    The sample has no id, so its rows are numbered in the order of date and text.
     """
-    rows = (
-        read_table(spark, data_dir, "speech_sample")
-        .where(F.col("speech_processed").isNotNull())
-        .withColumn("sample_row", F.monotonically_increasing_id())
-    )
+    rows = read_table(spark, data_dir, "speech_sample").where(F.col("speech_processed").isNotNull())
+    rows = dense_index(rows, ["sitting_date", "speech_processed"], "sample_row")
     rows = rows.withColumn("year", year_of("sitting_date"))
     featurizer = TfidfFeaturizer.from_vocabulary(corpus_vocabulary(rows, size=SAMPLE_VOCABULARY))
-    features = featurizer.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_lda(features, max_iter=iterations)
-    mixes = topic_mixes(model, features, ["sample_row", "year"])
-    return _with_quality(mixes, model, features)
+    features = featurizer.transform(rows)
+    model = _fit(features, iterations)
+    return _with_quality(topic_mixes(model, features, ["sample_row", "year"]), model, features)

@@ -133,9 +133,11 @@ def split_of(speech_id: str = "speech_id", seed: int = SPLIT_SEED, test_share: f
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train or test for every speech id, four to one, fixed by the id and the seed."""
+    """Train or test for every speech id, four to one, fixed by the id and the seed; written as a table."""
+    path = new_work_dir(spark, "assignment")
     ids = speeches(spark, data_dir, ["speech_id"]).distinct()
-    return ids.select("speech_id", split_of("speech_id").alias("split"))
+    ids.select("speech_id", split_of("speech_id").alias("split")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 DENSE_SPEECH_INDEX_SQL = """

@@ -64,9 +64,10 @@ def materialize(df: DataFrame) -> DataFrame:
     (postings feeding vocabulary, weights and norms): without it each branch
     would rescan and re-aggregate the speech table. The checkpoint is
     reliable, so it also cuts the lineage that a lost executor would
-    otherwise have to replay. Without a checkpoint folder the frame is
-    returned as it is.
+    otherwise have to replay. Without a checkpoint folder it fails, as
+    :func:`checkpoint_root` does.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

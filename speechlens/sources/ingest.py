@@ -15,12 +15,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from speechlens.functions.text import year_of
+from speechlens.session import materialize
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
+FILES_PER_YEAR = 8
 
 
 def latest_versions(df: DataFrame, columns: list[str] = SPEECH_COLUMNS) -> DataFrame:
@@ -53,8 +56,13 @@ def split_clean(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_tables(clean: DataFrame, quarantined: DataFrame, out_dir: str) -> None:
-    """Write the clean table (partitioned by year) and the quarantine; a rerun replaces both."""
-    clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/{CLEAN}")
+    """Write the clean table (partitioned by year) and the quarantine; a rerun replaces both.
+
+    Rows are dealt out by year and a part of the id, so each year has a few
+    files rather than one from every task.
+    """
+    dealt = clean.repartition("year", F.pmod("speech_id", F.lit(FILES_PER_YEAR)))
+    dealt.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/{CLEAN}")
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/{QUARANTINE}")
 
 
@@ -69,7 +77,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingest_speeches(raw: DataFrame, out_dir: str) -> None:
     """Validate the export, keep each speech's latest version, write clean and quarantined tables."""
-    clean, bad = split_clean(latest_versions(raw.select(*SPEECH_COLUMNS)))
+    clean, bad = split_clean(materialize(latest_versions(raw.select(*SPEECH_COLUMNS))))
     write_tables(clean, bad, out_dir)
 
 
@@ -103,9 +111,7 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
         .otherwise(F.lit("unchanged"))
         .alias("_outcome"),
     )
-    if spark.sparkContext.getCheckpointDir():
-        # Cut the lineage so the counts and the write share one computation.
-        outcome = outcome.checkpoint()
+    outcome = materialize(outcome)  # the counts and the write share one computation
     stats = {r["_outcome"]: r["count"] for r in outcome.groupBy("_outcome").count().collect()}
     clean, bad = split_clean(outcome.select(*SPEECH_COLUMNS))
     write_tables(clean, bad, out_dir)
@@ -113,11 +119,13 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write speech rows as headed CSV files into a new folder, quoting every value."""
+    """Write speech rows as headed CSV files into a new folder, quoting every value and trimming none."""
     (
         df.select(*SPEECH_COLUMNS)
         .write.option("header", True)
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
@@ -128,17 +136,21 @@ def read_csv_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """Read a headed CSV export with the declared speech schema and no inference.
 
     Records span lines where quoted values hold newlines. Returns ``(rows,
-    rejects)``: the records read, and those whose id or load time failed to
-    parse (the export always fills both, so a null there marks a bad record).
+    rejects)``: the records that fit the schema, and those that do not, with
+    the record as it stands in the file in ``record``. A record is rejected if
+    it has too few or too many fields, if a value does not parse, or if its id
+    or load time is missing, which the export always fills.
     """
     parsed = (
-        spark.read.schema(SPEECH_SCHEMA)
+        spark.read.schema(T.StructType([*SPEECH_SCHEMA, T.StructField("record", T.StringType())]))
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "record")
+        .option("columnPruning", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
-    rejects = parsed.where(F.col("speech_id").isNull() | F.col("loaded_at").isNull())
-    return parsed, rejects
+    bad = F.col("record").isNotNull() | F.col("speech_id").isNull() | F.col("loaded_at").isNull()
+    return parsed.where(~bad).drop("record"), parsed.where(bad)
