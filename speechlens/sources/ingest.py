@@ -24,6 +24,8 @@ from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 FILES_PER_YEAR = 8
+# Stands for a missing value in CSV exports, which tells it from an empty one.
+CSV_NULL = "\\N"
 
 
 def latest_versions(df: DataFrame, columns: list[str] = SPEECH_COLUMNS) -> DataFrame:
@@ -126,6 +128,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
@@ -149,6 +152,7 @@ def read_csv_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "record")
         .option("columnPruning", False)
+        .option("nullValue", CSV_NULL)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
