@@ -30,6 +30,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,13 +172,18 @@ def random_directions(vocab: DataFrame, tables: int, seed: int) -> DataFrame:
     return raw.join(norms, "table").select("table", "term", (F.col("g") / F.col("_n")).alias("r"))
 
 
-def projections(weights: DataFrame, docs: DataFrame, directions: DataFrame) -> DataFrame:
-    """``(doc, table, p)``: dot product of each document vector with each direction; 0 for empty docs."""
-    dots = weights.join(directions, "term").groupBy("doc", "table").agg(F.sum(F.col("weight") * F.col("r")).alias("p"))
-    # Every document gets every table, so empty documents project to 0.
-    table_ids = directions.select(F.sort_array(F.collect_set("table"))).scalar()
-    all_tables = docs.select("doc", F.explode(table_ids).alias("table"))
-    return all_tables.join(dots, ["doc", "table"], "left").select("doc", "table", F.coalesce("p", F.lit(0.0)).alias("p"))
+def projections(weights: DataFrame, docs: DataFrame, directions: DataFrame, tables: int) -> DataFrame:
+    """``(doc, table, p)``: dot product of each document vector with each of ``tables`` directions; 0 for empty docs.
+
+    A term's coefficients in all directions are one vector, so a posting stays
+    one row and each task forwards one weighted vector sum per document.
+    """
+    by_table = F.array_sort(F.collect_list(F.struct("table", "r")))
+    coefficients = directions.groupBy("term").agg(array_to_vector(F.transform(by_table, lambda x: x["r"])).alias("_r"))
+    dots = weights.join(coefficients, "term").groupBy("doc").agg(Summarizer.sum(F.col("_r"), F.col("weight")).alias("_p"))
+    dots = dots.select("doc", vector_to_array("_p").alias("_p"))
+    none = F.array_repeat(F.lit(0.0), tables)
+    return docs.select("doc").join(dots, "doc", "left").select("doc", F.posexplode(F.coalesce("_p", none)).alias("table", "p"))
 
 
 def euclidean_verify(candidates: DataFrame, weights: DataFrame) -> DataFrame:
@@ -212,7 +219,7 @@ def euclidean_join(weights: DataFrame, docs: DataFrame, vocab: DataFrame, radius
     each document probes its 27 neighbouring cells.
     """
     norms = squared_norms(weights, docs)
-    proj = projections(weights, docs, random_directions(vocab, 2, seed))
+    proj = projections(weights, docs, random_directions(vocab, 2, seed), 2)
     coords = (
         proj.groupBy("doc")
         .agg(F.map_from_entries(F.collect_list(F.struct("table", "p"))).alias("_m"))
@@ -254,7 +261,7 @@ def projection_buckets(
     weights: DataFrame, docs: DataFrame, vocab: DataFrame, tables: int = 300, bucket_length: float = 5.0, seed: int = 11
 ) -> DataFrame:
     """``(doc, table, bucket)``: ``floor((x . r_t + u_t) / bucket_length)`` for random unit r_t and offset u_t."""
-    proj = projections(weights, docs, random_directions(vocab, tables, seed))
+    proj = projections(weights, docs, random_directions(vocab, tables, seed), tables)
     offset = (F.pmod(F.xxhash64(F.lit(seed), F.col("table")), F.lit(1 << 30)) / float(1 << 30)) * bucket_length
     return proj.select("doc", "table", F.floor((F.col("p") + offset) / bucket_length).alias("bucket"))
 

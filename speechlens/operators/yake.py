@@ -3,12 +3,11 @@
 YAKE (Campos et al., Information Sciences 509, 2020) scores the words of one
 document from five local statistics and combines them into scores of short
 phrases; lower is better. Here every step is a DataFrame operation: sentences
-and tokens come from regular expressions, neighbours from ``lag``/``lead``
-over a window of one sentence, word statistics from a grouped aggregate per
-(document, word), document statistics from an aggregate per document, and
-phrase scores from a join of candidate phrases with word scores. Windows and
-groups never span more than one document, so a long speech costs no more
-than its own length.
+and tokens come from regular expressions, neighbours from shifted copies of a
+sentence's token array, and word statistics from a grouped aggregate per
+(document, word). That aggregate also keeps the phrases each word is part of,
+so phrase scores need no join. Groups never span more than one document, so a
+long speech costs no more than its own length.
 
 Per document and lower-cased word w (stop words and punctuation excluded from
 the statistics that average over words):
@@ -29,35 +28,78 @@ sentence that neither starts nor ends with a stop word; its score is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlens.functions.sentences import sentence_tokens, sentences
-from speechlens.session import materialize
+from speechlens.operators.relational import top_k_per_group
 
 MAX_WORDS = 3
 TOP_K = 10
 THRESHOLD = 0.5
 
 
-def document_tokens(docs: DataFrame, keys: Sequence[str], text: str, stop: Column) -> DataFrame:
-    """One row per token: ``(keys..., s, i, token, term, word, stop_word, capital, acronym)``."""
-    sents = docs.select(*keys, F.posexplode(sentences(F.col(text))).alias("s", "sentence"))
-    toks = sents.select(*keys, "s", F.posexplode(sentence_tokens(F.col("sentence"))).alias("i", "token"))
-    term = F.lower("token")
-    word = F.col("token").rlike(r"\p{L}")
-    letters = F.regexp_replace("token", r"[^\p{L}]", "")
-    return toks.select(
+_TOKEN = "struct<token:string, term:string, word:boolean, stop_word:boolean>"
+
+
+def sentence_words(docs: DataFrame, keys: Sequence[str], text: str, stop: Column) -> DataFrame:
+    """One row per sentence: ``(keys..., n_sentences, s, tokens)``, each token described in place."""
+    split = docs.select(*keys, stop.alias("_stop"), sentences(F.col(text)).alias("_all"))
+    each = split.select(*keys, "_stop", F.size("_all").alias("n_sentences"), F.posexplode("_all").alias("s", "sentence"))
+
+    def describe(token: Column) -> Column:
+        term = F.lower(token)
+        return F.struct(
+            token.alias("token"),
+            term.alias("term"),
+            token.rlike(r"\p{L}").alias("word"),
+            F.array_contains(F.col("_stop"), term).alias("stop_word"),
+        )
+
+    return each.select(*keys, "n_sentences", "s", F.transform(sentence_tokens(F.col("sentence")), describe).alias("tokens"))
+
+
+def content_words(sents: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
+    """One row per occurrence of a word that is no stop word, with its neighbours and the phrases it is part of.
+
+    ``left``/``right`` are the neighbouring words (null next to punctuation or
+    a sentence edge). ``phrases`` lists the runs of up to ``max_words`` words
+    around the place that neither start nor end with a stop word; ``first``
+    tells whether the run starts here. Neighbours come from shifted copies of
+    the sentence's token array.
+    """
+    reach = max(1, max_words - 1)
+    edge = F.array_repeat(F.lit(None).cast(_TOKEN), reach)
+    padded = sents.select(*keys, "n_sentences", "s", F.size("tokens").alias("n"), F.concat(edge, "tokens", edge).alias("padded"))
+    shifted = [F.slice("padded", F.lit(k + 1), F.col("n")).alias(f"t{k}") for k in range(2 * reach + 1)]
+    places = padded.select(*keys, "n_sentences", "s", F.explode(F.arrays_zip(*shifted)).alias("p"))
+
+    def at(k: int) -> Column:
+        return F.col("p").getField(f"t{reach + k}")
+
+    runs = []
+    for n in range(1, max_words + 1):
+        for before in range(n):
+            run = [at(k) for k in range(-before, n - before)]
+            fits = reduce(and_, [t["word"] for t in run]) & ~run[0]["stop_word"] & ~run[-1]["stop_word"]
+            phrase = F.concat_ws(" ", *[t["term"] for t in run])
+            runs.append(F.when(fits, F.struct(phrase.alias("phrase"), F.lit(before == 0).alias("first"))))
+    token = at(0)["token"]
+    letters = F.regexp_replace(token, r"[^\p{L}]", "")
+    return places.where(at(0)["word"] & ~at(0)["stop_word"]).select(
         *keys,
+        "n_sentences",
         "s",
-        "i",
-        "token",
-        term.alias("term"),
-        word.alias("word"),
-        F.array_contains(stop, term).alias("stop_word"),
-        (F.col("token").rlike(r"^\p{Lu}") & (F.col("i") > 0)).alias("capital"),
-        ((F.length(letters) > 1) & (letters == F.upper(letters)) & word).alias("acronym"),
+        at(0)["term"].alias("term"),
+        # The first word of a sentence is capitalised anyway.
+        (at(-1).isNotNull() & token.rlike(r"^\p{Lu}")).alias("capital"),
+        ((F.length(letters) > 1) & (letters == F.upper(letters))).alias("acronym"),
+        F.when(at(-1)["word"], at(-1)["term"]).alias("left"),
+        F.when(at(1)["word"], at(1)["term"]).alias("right"),
+        F.array_compact(F.array(*runs)).alias("phrases"),
     )
 
 
@@ -66,33 +108,11 @@ def _ratio(distinct: str, total: str) -> Column:
     return F.when(F.col(total) > 0, F.col(distinct) / F.col(total)).otherwise(F.lit(0.0))
 
 
-def with_context(tokens: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
-    """Add each token's word neighbours and the next ``max_words - 1`` tokens, in one window pass.
-
-    ``left``/``right`` are the neighbouring words (null next to punctuation or
-    a sentence edge); ``t{k}``, ``w{k}``, ``x{k}`` are the term, word flag and
-    stop-word flag of the token ``k`` places ahead.
-    """
-    sentence = Window.partitionBy(*keys, "s").orderBy("i")
-    cols = [
-        F.when(F.lag("word").over(sentence), F.lag("term").over(sentence)).alias("left"),
-        F.when(F.lead("word").over(sentence), F.lead("term").over(sentence)).alias("right"),
-    ]
-    for k in range(1, max_words):
-        cols += [
-            F.lead("term", k).over(sentence).alias(f"t{k}"),
-            F.coalesce(F.lead("word", k).over(sentence), F.lit(False)).alias(f"w{k}"),
-            F.lead("stop_word", k).over(sentence).alias(f"x{k}"),
-        ]
-    return tokens.select("*", *cols)
-
-
-def word_scores(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys..., term, stop_word, S)``: YAKE score of each word of each document (tokens with context)."""
-    words = tokens.where(F.col("word"))
+def word_scores(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., term, S, phrases)``: YAKE score of each content word of each document, with its phrases."""
     stats = words.groupBy(*keys, "term").agg(
+        F.first("n_sentences").alias("n_sentences"),
         F.count(F.lit(1)).alias("tf"),
-        F.first("stop_word").alias("stop_word"),
         F.count(F.when(F.col("acronym"), 1)).alias("tf_acronym"),
         F.count(F.when(F.col("capital") & ~F.col("acronym"), 1)).alias("tf_capital"),
         F.percentile(F.col("s").cast("double"), 0.5).alias("median_sentence"),
@@ -101,43 +121,23 @@ def word_scores(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("left").alias("left_count"),
         F.size(F.collect_set("right")).alias("right_distinct"),
         F.count("right").alias("right_count"),
+        F.flatten(F.collect_list("phrases")).alias("phrases"),
     )
-    n_sentences = tokens.groupBy(*keys).agg(F.size(F.collect_set("s")).alias("n_sentences"))
-    content = stats.where(~F.col("stop_word"))
-    doc = content.groupBy(*keys).agg(
-        F.avg("tf").alias("mean_tf"), F.stddev_pop("tf").alias("std_tf"), F.max("tf").alias("max_tf")
+    document = Window.partitionBy(*keys)
+    stats = stats.select(
+        "*",
+        F.avg("tf").over(document).alias("mean_tf"),
+        F.stddev_pop("tf").over(document).alias("std_tf"),
+        F.max("tf").over(document).alias("max_tf"),
     )
-    joined = stats.join(n_sentences, list(keys)).join(doc, list(keys), "left")
     tf = F.col("tf").cast("double")
     case = F.greatest("tf_acronym", "tf_capital") / (1 + F.ln(tf))
     pos = F.ln(F.ln(3 + F.col("median_sentence")))
-    freq = tf / (F.coalesce("mean_tf", F.lit(1.0)) + F.coalesce("std_tf", F.lit(0.0)))
-    rel = 1 + (_ratio("left_distinct", "left_count") + _ratio("right_distinct", "right_count")) * tf / F.coalesce(
-        "max_tf", tf
-    )
+    freq = tf / (F.col("mean_tf") + F.col("std_tf"))
+    rel = 1 + (_ratio("left_distinct", "left_count") + _ratio("right_distinct", "right_count")) * tf / F.col("max_tf")
     spread = F.col("sentences_with") / F.col("n_sentences")
     score = rel * pos / (case + freq / rel + spread / rel)
-    return joined.select(*keys, "term", "stop_word", score.alias("S"))
-
-
-def candidates(tokens: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
-    """``(keys..., phrase, words)``: every run of 1..max_words words inside a sentence.
-
-    ``tokens`` carries the look-ahead columns of :func:`with_context`. Runs
-    neither start nor end with a stop word; ``words`` lists the run's
-    lower-cased words. One row per occurrence.
-    """
-    starts = tokens.where(F.col("word") & ~F.col("stop_word"))
-    options = []
-    for n in range(1, max_words + 1):
-        all_words = F.lit(True)
-        for k in range(1, n):
-            all_words = all_words & F.col(f"w{k}")
-        last_stop = F.col("stop_word") if n == 1 else F.col(f"x{n - 1}")
-        terms = F.array(F.col("term"), *[F.col(f"t{k}") for k in range(1, n)])
-        options.append(F.when(all_words & ~F.coalesce(last_stop, F.lit(True)), terms))
-    exploded = starts.select(*keys, F.explode(F.array(*options)).alias("words")).where(F.col("words").isNotNull())
-    return exploded.select(*keys, F.array_join("words", " ").alias("phrase"), "words")
+    return stats.select(*keys, "term", score.alias("S"), "phrases")
 
 
 def keyphrases(
@@ -149,21 +149,22 @@ def keyphrases(
     threshold: float = THRESHOLD,
     max_words: int = MAX_WORDS,
 ) -> DataFrame:
-    """``(keys..., rank, keyphrase, score)``: each document's best ``k`` phrases scoring under ``threshold``."""
-    # Word statistics, sentence counts and candidates all read the tokens, so
-    # they are computed once and stored (the raw token is no longer needed).
-    toks = materialize(with_context(document_tokens(docs, keys, text, stop), keys, max_words).drop("token"))
-    scores = word_scores(toks, keys)
-    cands = candidates(toks, keys, max_words)
-    phrase_tf = cands.groupBy(*keys, "phrase", "words").agg(F.count(F.lit(1)).alias("ptf"))
-    parts = phrase_tf.select(*keys, "phrase", "ptf", F.explode("words").alias("term")).join(
-        scores.where(~F.col("stop_word")), list(keys) + ["term"]
-    )
-    scored = parts.groupBy(*keys, "phrase", "ptf").agg(
-        F.exp(F.sum(F.ln("S"))).alias("prod"), F.sum("S").alias("total")
+    """``(keys..., rank, keyphrase, score)``: each document's best ``k`` phrases scoring under ``threshold``.
+
+    ``keys`` must identify a row. Phrases rank by score rounded to 9 decimals,
+    then by phrase. All groups lie within one document, so if ``docs`` comes
+    partitioned by ``keys`` (as after dropping duplicates on them), nothing is
+    shuffled.
+    """
+    scores = word_scores(content_words(sentence_words(docs, keys, text, stop), keys, max_words), keys)
+    # Every occurrence of a phrase brings the score of each of its words, so sums over occurrences are that many
+    # times those of the phrase.
+    parts = scores.select(*keys, "S", F.inline("phrases"))
+    summed = parts.groupBy(*keys, "phrase").agg(
+        F.count(F.when(F.col("first"), 1)).alias("ptf"), F.sum(F.ln("S")).alias("logs"), F.sum("S").alias("total")
     )
-    result = scored.select(*keys, "phrase", (F.col("prod") / (F.col("ptf") * (1 + F.col("total")))).alias("score"))
-    result = result.where(F.col("score") < threshold)
-    w = Window.partitionBy(*keys).orderBy(F.asc("score"), F.asc("phrase"))
-    ranked = result.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    n = F.col("ptf")
+    scored = summed.select(*keys, "phrase", (F.exp(F.col("logs") / n) / (n * (1 + F.col("total") / n))).alias("score"))
+    order = [F.round("score", 9).asc(), F.asc("phrase")]
+    ranked = top_k_per_group(scored.where(F.col("score") < threshold), keys, order, k)
     return ranked.select(*keys, F.col("rank").cast("int"), F.col("phrase").alias("keyphrase"), "score")
