@@ -33,19 +33,21 @@ class PartyModel:
     labels: list[str]
 
     def predict(self, df: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(self.featurizer.transform(df, output="words"))
+        # The first stage codes the true label, which rows to be scored need not have.
+        scored = PipelineModel(self.pipeline.stages[1:]).transform(self.featurizer.transform(df, output="words"))
         decode = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=self.labels)
         return decode.transform(scored)
 
     def save(self, path: str) -> None:
         """Save the fitted pipeline and the training vocabulary with its IDF."""
         self.pipeline.write().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
-        vocab = spark.createDataFrame(
-            [(i, t, w) for i, (t, w) in enumerate(zip(self.featurizer.terms, self.featurizer.idf))],
-            "term_index int, term string, idf double",
-        )
-        vocab.write.parquet(f"{path}/vocabulary")
+        self.featurizer.save(SparkSession.getActiveSession(), f"{path}/vocabulary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PartyModel":
+        """A model that :meth:`save` wrote, ready to score speeches it has never seen."""
+        pipeline = PipelineModel.load(f"{path}/pipeline")
+        return cls(pipeline, TfidfFeaturizer.load(spark, f"{path}/vocabulary"), list(pipeline.stages[0].labels))
 
 
 def train_vocabulary(train: DataFrame, text: str = "speech_processed") -> TfidfFeaturizer:

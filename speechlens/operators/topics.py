@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import tokens
@@ -38,6 +38,14 @@ class TfidfFeaturizer:
         rows = vocab.orderBy("term_index").select("term", "idf").collect()
         return cls([r.term for r in rows], [float(r.idf) for r in rows])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(i, t, w) for i, (t, w) in enumerate(zip(self.terms, self.idf, strict=True))]
+        spark.createDataFrame(rows, "term_index int, term string, idf double").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TfidfFeaturizer":
+        return cls.from_vocabulary(spark.read.parquet(path))
+
     def transform(self, df: DataFrame, text: str = "speech_processed", output: str = "features") -> DataFrame:
         counts = CountVectorizerModel.from_vocabulary(self.terms, inputCol="_tokens", outputCol="_tf")
         weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol=output)

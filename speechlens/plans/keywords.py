@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from speechlens.operators.keywords import slice_tfidf_keywords
 from speechlens.plans.common import TOKENS_SQL, YEAR_SQL, speeches_with_year
+from speechlens.sources.ingest import ingest_speeches, read_clean, read_csv_export
+from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 
 def _slices(spark: SparkSession, data_dir: str, entity: str | None) -> DataFrame:
@@ -38,6 +40,26 @@ def year_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_tfidf_keywords(_slices(spark, data_dir, None), ["year"])
 
 
+def party_keywords_from_export(
+    spark: SparkSession, csv_path: str, out_dir: str, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """Top ten TF-IDF keywords of each party in each year, from a headed CSV export.
+
+    The export is first turned into a clean table by year below ``out_dir``,
+    with quarantined rows and malformed records beside it; empty values count
+    as missing. ``years`` (first, last) limits the report, and only those
+    years' files are read for it.
+    """
+    rows, rejects = read_csv_export(spark, csv_path)
+    rejects.write.parquet(f"{out_dir}/rejects")
+    texts = {f.name for f in SPEECH_SCHEMA if f.dataType.typeName() == "string"}
+    ingest_speeches(rows.select(*[F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in SPEECH_COLUMNS]), out_dir)
+    clean = read_clean(spark, out_dir).where("political_party IS NOT NULL")
+    if years:
+        clean = clean.where(F.col("year").between(*years))
+    return slice_tfidf_keywords(clean, ["political_party", "year"])
+
+
 def party_year_keywords_floor_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party-year keywords with the IDF ratio rounded down to a whole number.
 

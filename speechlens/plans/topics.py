@@ -39,7 +39,7 @@ def _corpus_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Tfi
     return featurizer.transform(rows), featurizer
 
 
-def _fit(features: DataFrame, iterations: int, share: float = 1.0) -> LDAModel:
+def fit_topics(features: DataFrame, iterations: int, share: float = 1.0) -> LDAModel:
     """Fit on the features, which are kept only while the passes over them last."""
     kept = features.select("features")
     cores = features.sparkSession.sparkContext.defaultParallelism
@@ -63,7 +63,7 @@ def corpus_model(
     try:
         return LocalLDAModel.load(path), features, featurizer
     except PySparkException:  # not fitted yet
-        model = _fit(features, iterations)
+        model = fit_topics(features, iterations)
         model.write().overwrite().save(path)
         return model, features, featurizer
 
@@ -88,7 +88,7 @@ def corpus_topics_online(spark: SparkSession, data_dir: str) -> DataFrame:
     passes of :func:`corpus_topics`, at a fraction of the memory for each.
     """
     features, featurizer = _corpus_features(spark, data_dir)
-    model = _fit(features, LDA_ITERATIONS * 4, share=0.25)
+    model = fit_topics(features, LDA_ITERATIONS * 4, share=0.25)
     return _with_quality(describe_topics(model, featurizer, spark), model, features)
 
 
@@ -103,7 +103,7 @@ def topics_by_year(spark: SparkSession, data_dir: str, iterations: int = LDA_ITE
     years = [r.year for r in features.select("year").distinct().collect()]
 
     def fit_year(year: int) -> list[tuple]:
-        model = _fit(features.where(F.col("year") == year), iterations)
+        model = fit_topics(features.where(F.col("year") == year), iterations)
         return [(year, *row) for row in describe_topics(model, featurizer, spark).collect()]
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -156,5 +156,5 @@ def sample_topic_mixes(spark: SparkSession, data_dir: str, iterations: int = LDA
     rows = rows.withColumn("year", year_of("sitting_date"))
     featurizer = TfidfFeaturizer.from_vocabulary(corpus_vocabulary(rows, size=SAMPLE_VOCABULARY))
     features = featurizer.transform(rows)
-    model = _fit(features, iterations)
+    model = fit_topics(features, iterations)
     return _with_quality(topic_mixes(model, features, ["sample_row", "year"]), model, features)

@@ -54,6 +54,10 @@ CASES = [
     ("phrases", "member_top_phrases_distinct", "MEMBER_TOP_PHRASES_DISTINCT_SQL"),
     ("phrases", "year_top_phrases", "YEAR_TOP_PHRASES_SQL"),
     ("phrases", "speech_trigrams", "SPEECH_TRIGRAMS_SQL"),
+    ("contrast", "party_distinctive_phrases", "PARTY_DISTINCTIVE_PHRASES_SQL"),
+    ("contrast", "monthly_term_surges", "MONTHLY_TERM_SURGES_SQL"),
+    ("search", "speech_search", "SPEECH_SEARCH_SQL"),
+    ("members", "member_party_history", "MEMBER_PARTY_HISTORY_SQL"),
 ]
 
 
