@@ -89,10 +89,17 @@ _SCORE_SQL = (
 )
 
 PARTY_DISTINCTIVE_PHRASES_SQL = f"""
-WITH t AS (SELECT political_party, {TOKENS_SQL} AS t FROM ({_LATEST_SQL}) WHERE political_party IS NOT NULL),
+WITH w AS (
+  SELECT speech_id, political_party, unnest({TOKENS_SQL}) AS a, generate_subscripts({TOKENS_SQL}, 1) AS i
+  FROM ({_LATEST_SQL}) WHERE political_party IS NOT NULL
+),
+x AS (
+  SELECT *, lead(a) OVER s AS b, lead(a, 2) OVER s AS c FROM w WINDOW s AS (PARTITION BY speech_id ORDER BY i)
+),
 g AS (
-  SELECT political_party, n, array_to_string(t[i:i + n - 1], ' ') AS phrase
-  FROM (SELECT political_party, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM t, (VALUES (1), (2), (3)) v(n))
+  SELECT political_party, 1 AS n, a AS phrase FROM x
+  UNION ALL SELECT political_party, 2, a || ' ' || b FROM x WHERE b IS NOT NULL
+  UNION ALL SELECT political_party, 3, a || ' ' || b || ' ' || c FROM x WHERE c IS NOT NULL
 ),
 k AS (SELECT political_party, n, phrase, count(*)::DOUBLE AS a FROM g GROUP BY ALL),
 s AS (
