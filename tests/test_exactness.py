@@ -60,6 +60,6 @@ def test_jaccard_join_finds_all_pairs_at_a_high_threshold(spark):
 def test_corpus_model_is_fitted_once(spark, monkeypatch):
     folder = data_dir("sf0.001")
     first = topics.corpus_topics(spark, folder).orderBy("topic", "rank").collect()
-    monkeypatch.setattr(topics, "_fit", None)
+    monkeypatch.setattr(topics, "fit_topics", None)
     assert topics.corpus_topics(spark, folder).orderBy("topic", "rank").collect() == first
     assert topics.lda_quality(spark, folder).first().iterations == 50
