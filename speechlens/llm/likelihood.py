@@ -1,12 +1,17 @@
 """Log probability of texts under a unigram language model over subword lattices.
 
 The pieces come from an existing vocabulary, whose frequency order gives their
-first scores; one pass of expectation over the training words turns them into
-probabilities of this corpus. A word's probability is the sum over all ways to
+first scores; one pass of expectation over the distinct training words turns
+them into probabilities of this corpus. A word's probability is the sum over all ways to
 build it from pieces, by forward recursion in log space. Words of the training
 texts are pieces, too, with their own frequency: they get the share of the
 probability that Good and Turing's estimate leaves for words seen before.
 
+A text repeats its own words far more than chance would have it. So its words
+are drawn from an urn that holds ``URN`` words in the corpus' proportions and
+gets every drawn word back twice. The probability of a whole text under the urn
+needs only how often each word occurs in it, not their order.
+
 Word counts are as large as the corpus is varied, so they stay in a table. Only
 words above a fixed share of all tokens, whose number that share bounds, are
 sent to the workers; for all others, documents and counts meet in a join.
@@ -29,6 +34,8 @@ from speechlens.llm.lattice import Lattice, read_pieces
 FREQUENT = 1_000_000
 # Texts whose words are counted together before they are handed on.
 COUNTED_TOGETHER = 4096
+# Words in the urn at the start. The more there are, the less a text's own words count.
+URN = 1000.0
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -52,8 +59,27 @@ def count_words(docs: DataFrame, text: str, held_out: str) -> DataFrame:
     return map_rows(docs.select(text, held_out), "word binary, n bigint", start, COUNTED_TOGETHER).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def log_gamma(x, on=np):
+    """Natural log of the gamma function for numbers from 1 on: arrays or, ``on`` Spark's functions, columns."""
+    z = x + 6.0
+    stirling = (z - 0.5) * on.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+    return stirling - on.log(x) - on.log((x + 1.0) * (x + 2.0) * (x + 3.0) * (x + 4.0) * (x + 5.0))
+
+
+def log_draws(log_held, times, on=np):
+    """Natural log of h (h + 1) (h + 2) ..., ``times`` factors (at least one), where log h is ``log_held``.
+
+    That is the weight of drawing a word so often that the urn holds h times.
+    """
+    held = on.exp(log_held)
+    return log_held + log_gamma(held + times, on) - log_gamma(held + 1.0, on)
+
+
 def fit_pieces(words: DataFrame, vocabulary: str) -> tuple[list[bytes], np.ndarray]:
-    """The vocabulary's pieces and the log probability of each, fitted on a table of words and their counts."""
+    """The vocabulary's pieces and the log probability of each, fitted on a table of words and their counts.
+
+    Pieces are for words that are new, so frequent words count no more than others.
+    """
     pieces = read_pieces(vocabulary)
     by_rank = 1 / np.arange(2.0, len(pieces) + 2)
     by_rank = np.concatenate([[by_rank.sum() / 4], by_rank])
@@ -63,7 +89,7 @@ def fit_pieces(words: DataFrame, vocabulary: str) -> tuple[list[bytes], np.ndarr
         lattice = Lattice(*known.value)
 
         def expect(rows):
-            counts = lattice.expected_counts(rows["word"].to_pylist(), rows["n"].to_numpy().astype(float))
+            counts = lattice.expected_counts(rows["word"].to_pylist(), np.ones(rows.num_rows))
             used = np.flatnonzero(counts)
             return {"piece": used.astype(np.int32), "n": counts[used]}
 
@@ -77,7 +103,12 @@ def fit_pieces(words: DataFrame, vocabulary: str) -> tuple[list[bytes], np.ndarr
 
 
 def score_texts(
-    docs: DataFrame, vocabulary_file: str, id: str = "doc_id", text: str = "text", held_out: str = "held_out"
+    docs: DataFrame,
+    vocabulary_file: str,
+    id: str = "doc_id",
+    text: str = "text",
+    held_out: str = "held_out",
+    urn: float = URN,
 ) -> DataFrame:
     """Log10 probability of every row's whole text; the model learns from rows that are not ``held_out``.
 
@@ -110,19 +141,19 @@ def score_texts(
             built = lattice.log_probabilities(rows["word"].to_pylist())
             with np.errstate(divide="ignore"):
                 remembered = np.log((1 - unseen) * times / max(1, seen))
-            score = np.logaddexp(remembered, built + math.log(unseen)) + math.log(1 - end)
-            return {"word": rows["word"], "n": rows["n"], "score": score / math.log(10)}
+            held = math.log(urn) + np.logaddexp(remembered, built + math.log(unseen))
+            return {"word": rows["word"], "n": rows["n"], "log_held": held}
 
         return score
 
-    scored = stored(map_rows(words, "word binary, n bigint, score double", start_words, rows_at_once=20_000), "word-scores")
+    scored = stored(map_rows(words, "word binary, n bigint, log_held double", start_words, rows_at_once=20_000), "word-scores")
     frequent = scored.where(F.col("n") * FREQUENT > n_tokens).toPandas()
     table = context.broadcast(
-        (dict(zip(frequent["word"], range(len(frequent)), strict=True)), frequent["n"].to_numpy(float), frequent["score"].to_numpy(float))
+        (dict(zip(frequent["word"], range(len(frequent)), strict=True)), frequent["n"].to_numpy(float), frequent["log_held"].to_numpy(float))
     )
 
     def start_texts():
-        places, times, scores = table.value
+        places, times, log_held = table.value
         base = np.log10((times + 0.5) / total)
 
         def score(rows):
@@ -135,7 +166,10 @@ def score_texts(
                 out["n_tokens"].append(len(found) + 1)
                 out["known"].append(len(at) + (n_docs > 0))
                 out["base"].append(float(base[at].sum()) + math.log10((n_docs + 0.5) / total))
-                out["score"].append(float(scores[at].sum()) + math.log10(end))
+                drawn, often = np.unique(at, return_counts=True)
+                # The urn grows by a word at each draw, and the text goes on after each word.
+                drawing = len(found) * math.log(1 - end) - (log_draws(math.log(urn), len(found)) if found else 0.0)
+                out["score"].append((log_draws(log_held[drawn], often).sum() + drawing + math.log(end)) / math.log(10))
                 out["rest"].append([{"word": w, "times": n} for w, n in rare.items()])
             return {id: rows[id], held_out: rows[held_out]} | out
 
@@ -156,7 +190,7 @@ def score_texts(
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rest_known"),
             F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(float(total)))).alias("rest_base"),
-            F.sum(F.col("times") * F.col("score")).alias("rest_score"),
+            (F.sum(log_draws(F.col("log_held"), F.col("times"), F)) / math.log(10)).alias("rest_score"),
         )
     )
     added = lambda own, more: F.col(own) + F.coalesce(F.col(more), F.lit(0))
