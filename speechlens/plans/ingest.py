@@ -26,8 +26,9 @@ def speech_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean latest-version table maintained from the export read as a stream."""
     out = new_work_dir(spark, "speech-stream")
     jobs.stream_ingest(spark, data_dir, out)
-    clean, _ = jobs.ingested(spark, out)
-    return clean
+    tables = new_work_dir(spark, "speech-stream-tables")
+    jobs.publish_ingested(spark, out, tables)
+    return read_clean(spark, tables)
 
 
 def streaming_party_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from speechlens.functions.text import sitting_day, tokens
 from speechlens.operators.relational import distinct_counts
-from speechlens.sources.ingest import latest_versions, split_clean
+from speechlens.sources.ingest import ingest_speeches, latest_versions, split_clean
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 
@@ -105,6 +105,15 @@ def ingested(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]
     return split_clean(latest_versions(versions.select(*SPEECH_COLUMNS)))
 
 
+def publish_ingested(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Write the current state of a streaming ingest: the clean table by year, and the quarantine with its reasons.
+
+    Batches only append what they carry, so a small batch never rewrites the
+    table; versions are brought together here, as often as readers need it.
+    """
+    ingest_speeches(spark.read.schema(VERSION_SCHEMA + ", batch long").parquet(f"{table_dir}/versions"), out_dir)
+
+
 # ------------------------------------------------------- party term counts
 
 _PARTY_VERSION = "speech_id long, loaded_at timestamp, political_party string, speech_processed string, bucket int"

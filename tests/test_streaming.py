@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from speechlens.sources.ingest import read_clean, read_quarantine
 from speechlens.streaming import jobs
 from tests.helpers import assert_same_rows, data_dir, duck_query
 from speechlens.plans import ingest
@@ -84,3 +85,14 @@ def test_replayed_batch_is_not_applied_twice(spark, name, run, result, sql):
     got = result(spark, out).toPandas()
     want = duck_query(sql, data_dir("odd"))
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_streamed_tables_are_written_with_their_quarantine(spark):
+    out, tables = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    jobs.stream_ingest(spark, data_dir("odd"), out)
+    jobs.publish_ingested(spark, out, tables)
+    bad = read_quarantine(spark, tables).select("speech_id", "reason").collect()
+    good = [r.speech_id for r in read_clean(spark, tables).select("speech_id").collect()]
+    known = {r.speech_id for r in spark.read.parquet(f"{data_dir('odd')}/speeches.parquet").select("speech_id").collect()}
+    assert bad and all(r.reason for r in bad)
+    assert sorted([*good, *(r.speech_id for r in bad)]) == sorted(known)
