@@ -2,9 +2,10 @@
 
 Licence phrases and notices are indexed by word and position. Which of their
 words are rare is decided by the corpus itself: a word's inverse document
-frequency over all files. A file is looked up by the rarest words only, and a
-notice is considered where several of them stand at the same distances as in
-the notice. Its mandatory phrases must then stand there, too.
+frequency over all files. A file is looked up by the rarest licence words that
+it has itself, by so many of each notice that none can be missed. Where one of
+them stands, enough of the notice's other words must stand in their places, and
+its mandatory phrases must stand there, too.
 """
 
 from __future__ import annotations
@@ -43,8 +44,6 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
 ]
 
-# Rarest words of a notice that are looked up, and how many of them must agree on where the notice begins.
-LOOKED_UP, AGREEING = 3, 2
 # Share of a notice's words that must stand in their places.
 MIN_ALIGNED = 0.6
 
@@ -67,7 +66,7 @@ _VOCABULARY = frozenset(w for text in [*PHRASES, *(n[1] for n in NOTICES)] for w
 
 
 class LicenceIndex:
-    """Postings of the rarest words of every phrase and notice."""
+    """Postings of every phrase's rarest word and of every word of every notice."""
 
     def __init__(self, idf: dict[bytes, float]):
         rarest = lambda words: sorted(range(len(words)), key=lambda i: (-idf.get(words[i], math.inf), i))
@@ -77,34 +76,46 @@ class LicenceIndex:
             at = rarest(words)[0]
             self.phrases.setdefault(words[at], []).append((at, words, label))
         self.notices = [(label, _split(text), [_split(k) for k in keys]) for label, text, keys in NOTICES]
-        self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        for i, (_, words, _) in enumerate(self.notices):
-            for at in rarest(words)[:LOOKED_UP]:
-                self.postings.setdefault(words[at], []).append((i, at))
-        self.rare = frozenset(self.phrases) | frozenset(self.postings)
+        # Of each notice: its places, rarest word first; the words of its mandatory phrases; how many words must be in place.
+        self.places = [
+            (rarest(words), {w for k in keys for w in k}, next(n for n in range(len(words) + 1) if n / len(words) >= MIN_ALIGNED))
+            for _, words, keys in self.notices
+        ]
+
+    def lookups(self, own: set[bytes]) -> dict[bytes, list[tuple[int, int]]]:
+        """The rarest of a file's own licence words, with the notices and the places in them where each stands."""
+        found: dict[bytes, list[tuple[int, int]]] = {}
+        for notice, ((_, words, _), (places, mandatory, needed)) in enumerate(zip(self.notices, self.places, strict=True)):
+            if not mandatory <= own:
+                continue
+            there = [at for at in places if words[at] in own]
+            # All but ``needed`` of these words may be out of place, so one more than that finds the notice.
+            for at in there[: max(0, len(there) - needed + 1)]:
+                found.setdefault(words[at], []).append((notice, at))
+        return found
 
     def scan(self, text: str | None) -> tuple[int, int, int | None, int | None, str, str, float]:
         """Word count, phrase count, first and last phrase position, phrase labels, all labels, score."""
         words = licence_words(text)
-        if self.rare.isdisjoint(words):
+        own = set(_VOCABULARY.intersection(words))
+        postings = self.lookups(own)
+        rare = postings.keys() | (self.phrases.keys() & own)
+        if not rare:
             return len(words), 0, None, None, "", "", 0.0
         places, named, labels = [], set(), set()
-        begins: Counter[tuple[int, int]] = Counter()
+        begins: set[tuple[int, int]] = set()
         for position, word in enumerate(words):
-            if word not in self.rare:
+            if word not in rare:
                 continue
             for at, phrase, label in self.phrases.get(word, ()):
                 start = position - at
                 if start >= 0 and words[start : start + len(phrase)] == phrase:
                     places.append(start)
                     named.add(label)
-            for notice, at in self.postings.get(word, ()):
-                begins[notice, position - at] += 1
+            begins.update((notice, position - at) for notice, at in postings.get(word, ()))
         score = 0.0
-        for (notice, start), agreeing in begins.items():
+        for notice, start in begins:
             label, wanted, keys = self.notices[notice]
-            if agreeing < AGREEING:
-                continue
             there = words[max(0, start) : max(0, start + len(wanted))]
             shifted = wanted[max(0, -start) :]
             aligned = sum(a == b for a, b in zip(there, shifted, strict=False)) / len(wanted)
