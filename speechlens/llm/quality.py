@@ -1,6 +1,7 @@
 """Quality rules that work on lines first and on documents second.
 
-Every line is held against rules for punctuation, navigation and boilerplate.
+Every line is held against rules for punctuation, navigation and boilerplate;
+menus show in several short lines after each other that no punctuation closes.
 Lines that fail are removed, and a document that loses too much of its text
 this way is rejected, as are very short documents and those that mostly repeat
 themselves.
@@ -28,6 +29,11 @@ MAX_STUTTERS = 0.3
 # Shorter lines are titles, signatures and the like; the marks of a single word prove nothing.
 MIN_LINE_WORDS = 3
 
+# So many consecutive entries make a menu; fewer may be a title, a signature or an address.
+MENU_LINES = 5
+# An entry has no more words and characters. Lines of scripts without spaces have few words, but more characters.
+ENTRY_WORDS, ENTRY_CHARS = 3, 40
+
 WINDOW = 5
 _WHITE = " \t\n\r\x0b\x0c"
 _MARKS = re.compile(r"[#*$%&|<>]+|!!+")
@@ -44,6 +50,9 @@ BOILERPLATE = (
     "uses cookies",
 )
 _BOILERPLATE = re.compile("|".join(BOILERPLATE))
+# What closes a sentence or a line of verse, and what may stand behind it.
+_CLOSING = tuple(".,;:!?…–—。，、；：！？।؟،")
+_BEHIND = _WHITE + "\"')]”’»“」』）"
 
 
 def line_fails(line: str) -> bool:
@@ -57,6 +66,24 @@ def line_fails(line: str) -> bool:
     return stutters > MAX_STUTTERS * len(words) or len(_MARKS.findall(line)) > MAX_MARKS_PER_WORD * len(words)
 
 
+def is_entry(line: str) -> bool:
+    """Whether a line is short and ends without punctuation, like the entries of a menu."""
+    line = line.strip(_WHITE)
+    return len(line) <= ENTRY_CHARS and len(line.split()) <= ENTRY_WORDS and not line.rstrip(_BEHIND).endswith(_CLOSING)
+
+
+def failing_lines(lines: list[str]) -> list[bool]:
+    """Which of a text's lines fail, by themselves or as part of a menu. Lines of white space must be left out."""
+    failing = [line_fails(line) for line in lines]
+    begin = 0
+    for end, entry in enumerate([*map(is_entry, lines), False]):
+        if not entry:
+            if end - begin >= MENU_LINES:
+                failing[begin:end] = [True] * (end - begin)
+            begin = end + 1
+    return failing
+
+
 def repeated_words(words: list[bytes]) -> int:
     """How many words stand in a window of five words that occurs at least twice, the first occurrence included."""
     n = len(words) - WINDOW + 1
@@ -83,12 +110,13 @@ def _judge(text: str | None) -> tuple:
     words = data.split()
     lines = [line for line in text.split("\n") if line.strip(_WHITE)]
     word_chars = len(text) - sum(map(text.count, _WHITE))
-    failing = [line_fails(line) for line in lines]
+    failing = failing_lines(lines)
     lost = sum(len(x) - sum(map(x.count, _WHITE)) for x, bad in zip(lines, failing, strict=True) if bad)
     repeated = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     kept = not base_failed and lost <= MAX_LOST * word_chars
-    cleaned = text if not any(failing) else "\n".join(x for x in text.split("\n") if not x.strip(_WHITE) or not line_fails(x))
+    fails = iter(failing)
+    cleaned = text if not any(failing) else "\n".join(x for x in text.split("\n") if not x.strip(_WHITE) or not next(fails))
     return (
         len(words), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated,
         sum(failing), lost / max(1, word_chars), base_failed, kept, cleaned,
