@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from speechlens.llm.common import stored
 
 WINDOW = 3
+WHITE = " \t\r\f\v"
 
 
 def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -29,8 +30,8 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """
     version = F.xxhash64(F.col(text))
     lines = F.filter(
-        F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
-        lambda s: F.length(F.regexp_replace(s["line"], r"\s+", "")) > 0,
+        F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(WHITE)).alias("line"))),
+        lambda s: F.length(s["line"]) > 0,
     )
     hashed = F.transform(lines, lambda s: F.struct(s["at"].alias("at"), F.md5(s["line"]).alias("hash")))
     several = docs.select(F.col(id).alias("id"), version.alias("version"), hashed.alias("l")).where(F.size("l") >= WINDOW)

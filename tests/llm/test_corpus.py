@@ -97,6 +97,12 @@ def test_repeated_passages_stay_in_their_first_place(spark):
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_match_whatever_white_space_surrounds_their_lines(spark):
+    rows = [(1, "one\ntwo\n\nthree\nown"), (2, "start\r\none\r\ntwo\r\n\r\nthree\r\n"), (3, "\tone\n\ttwo \v\n\f\n\t three\nend")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [1, 2, 3, 4], 3: [0, 1, 2, 3]}
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = [f"q{i}" for i in range(40)]
     swapped = " ".join(["intro", *item[20:], "between", *item[:20], "outro"])
