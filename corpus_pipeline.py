@@ -25,6 +25,15 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, made of id and text, so that a decision meets only the rows that it was made on.
+
+    Keys with an id sort before those without. Null ids are equal inside a key.
+    """
+    version = F.xxhash64("text").alias("version")
+    return docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", version))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; the others go on without their failing lines."""
     judged = judge_documents(docs).where("kept")
@@ -39,20 +48,23 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id. A row without id stays."""
-    groups = stored(near_duplicate_groups(docs), "groups")
+    keyed = _keyed(docs)
+    groups = stored(near_duplicate_groups(keyed, id="_key"), "groups").where("NOT _key.unnamed")
     # Stored, so Spark knows its size and moves the documents' texts only if it is large.
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "others")
-    left = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    # A row that the table has twice is in its own group twice; ids on several rows are few or none.
-    twice = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "twice")
-    once = left.join(twice, "doc_id", "left_anti").select(*docs.columns)
-    return once.union(left.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    others = stored(groups.where("_key <> component_id").select("_key").distinct(), "others")
+    left = keyed.join(others, "_key", "left_anti")
+    # A row that the table has twice is in its own group twice; such rows are few or none.
+    twice = stored(groups.groupBy("_key").count().where("count > 1").select("_key"), "twice")
+    once = left.join(twice, "_key", "left_anti").select(*docs.columns)
+    return once.union(left.join(twice, "_key", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = stored(find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = find_contamination(keyed, read_table(spark, data_dir, "benchmark"), id="_key")
+    leaks = stored(found.select("_key").distinct(), "leaks")
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from speechlens.llm import decontamination, lines, simhash, urls
 from speechlens.llm.graph import connected_components
 
@@ -114,6 +115,19 @@ def test_reordered_benchmark_items_are_found(spark):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_decisions_meet_only_the_rows_they_were_made_on(spark, tmp_path):
+    copied, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    item = " ".join(f"q{i}" for i in range(40))
+    rows = [(1, copied), (5, copied), (5, other), (7, item), (7, "clean"), (None, item), (None, "also clean"), (8, "twice"), (8, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.near_duplicates(spark, docs.where(F.col("text") != item), "")
+    want = [(1, copied), (5, other), (7, "clean"), (None, "also clean"), (8, "twice")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted((r for r in rows if r[1] != item), key=str)
+
+
 def test_tiles_do_not_overlap():
     index = decontamination.BenchmarkIndex([(1, "a b c d e f g h")])
     # The item's words stand in the text twice, but each of them is covered once.
