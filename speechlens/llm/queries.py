@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlens.llm import bpe, decontamination, language, licences, likelihood, lines, quality, secrets, simhash, urls
+from speechlens.llm import (
+    audit,
+    bpe,
+    clusters,
+    decontamination,
+    language,
+    licences,
+    likelihood,
+    lines,
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    urls,
+)
 from speechlens.llm.common import fold_of
 from speechlens.sources.tables import read_table
 
@@ -111,3 +125,21 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     docs = docs.withColumn("held_out", fold_of(F.col("doc_id"), 5) == 1)
     return likelihood.score_texts(docs, vocabulary_path(PIECES_FILE))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, at every place in every order of the filters."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    return audit.filter_interactions(docs, read_table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with a digest of the cluster's centre."""
+    found = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
