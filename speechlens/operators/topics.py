@@ -10,15 +10,19 @@ IDF vector are bounded, which is what lets them travel with the model.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from speechlens.functions.text import tokens
 
@@ -59,23 +63,20 @@ def fit_lda(
     max_iter: int = 50,
     seed: int = 0,
     share: float = 1.0,
-) -> LDAModel:
+    optimizer: str = "online",
+) -> LocalLDAModel:
     """Fit LDA on the ``features`` column by ``max_iter`` passes over a ``share`` of the documents, by default all.
 
-    The variational optimiser keeps only topics by terms in memory, whatever
-    the number of documents. With a smaller share, choose enough passes to
-    reach every document.
+    The variational optimiser ("online") keeps only topics by terms in memory,
+    whatever the number of documents. With a smaller share, choose enough
+    passes to reach every document. Expectation maximisation ("em") always
+    reads all documents and keeps one vector of topic weights for each
+    document and term on the cluster, so it suits smaller collections.
     """
-    lda = LDA(
-        k=k,
-        maxIter=max_iter,
-        optimizer="online",
-        subsamplingRate=share,
-        learningOffset=10.0,
-        seed=seed,
-        featuresCol="features",
-    )
-    return lda.fit(features)
+    lda = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features")
+    if optimizer == "em":
+        return lda.fit(features).toLocal()
+    return lda.setSubsamplingRate(share).setLearningOffset(10.0).fit(features)
 
 
 def describe_topics(model: LDAModel, featurizer: TfidfFeaturizer, spark, terms: int = TERMS_PER_TOPIC) -> DataFrame:
@@ -114,3 +115,82 @@ def quality(model: LDAModel, features: DataFrame) -> tuple[float, float | None]:
     if not tokens_total:
         return log_likelihood, None
     return log_likelihood, -log_likelihood / float(tokens_total)
+
+
+def term_coherence(docs: DataFrame, topic_terms: DataFrame, keys: list[str], text: str = "speech_processed") -> DataFrame:
+    """``(keys..., coherence)``: how well the terms of each topic belong together, by the documents that they share.
+
+    ``topic_terms`` holds the few top ``term`` values of each topic. The
+    coherence is the mean over all pairs of a topic's terms of their normalised
+    pointwise mutual information: 1 if two terms always occur together, 0 if
+    independently, -1 if never together. A topic with fewer than two terms has
+    none. Every document adds the pairs that it holds, at most as many as the
+    topics have, so only counts are shuffled.
+    """
+    terms = topic_terms.groupBy(*keys).agg(F.array_sort(F.collect_set("term")).alias("terms")).collect()
+    if not terms:
+        return topic_terms.select(*keys, F.lit(None).cast("double").alias("coherence")).limit(0)
+    topics = F.array(*[F.struct(F.lit(i).alias("number"), F.lit(r["terms"]).alias("terms")) for i, r in enumerate(terms)])
+    used = F.array_intersect(tokens(text), F.lit(sorted({t for r in terms for t in r["terms"]})))
+    found = docs.select(used.alias("used")).where(F.size("used") > 0).select("used", F.inline(topics))
+    found = found.select("number", F.array_sort(F.array_intersect("terms", "used")).alias("t"))
+    # Every term is paired with itself, too; that counts its documents.
+    pairs = found.select("number", "t", F.explode("t").alias("a")).select("number", "a", F.explode("t").alias("b")).where("a <= b")
+    counted = {(r["number"], r["a"], r["b"]): r["count"] for r in pairs.groupBy("number", "a", "b").count().collect()}
+    n = docs.where(F.col(text).isNotNull()).count()
+    rows = []
+    for number, row in enumerate(terms):
+        scores = [
+            _npmi(*(counted.get((number, *pair), 0) / n for pair in ((a, a), (b, b), (a, b))))
+            for a, b in combinations(row["terms"], 2)
+        ]
+        rows.append((*[row[k] for k in keys], sum(scores) / len(scores) if scores else None))
+    fields = [topic_terms.schema[k] for k in keys]
+    return docs.sparkSession.createDataFrame(rows, StructType([*fields, StructField("coherence", DoubleType())]))
+
+
+def _npmi(p1: float, p2: float, p12: float) -> float:
+    """Normalised pointwise mutual information of two terms with these shares of the documents."""
+    if p12 in (0, 1):
+        return 2.0 * p12 - 1
+    return math.log(p12 / (p1 * p2)) / -math.log(p12)
+
+
+def best_links(shared: Sequence[Sequence[int]], least: int) -> list[tuple[int, int]]:
+    """Pairs (row, column), each used at most once, whose values are ``least`` or more and have the greatest sum.
+
+    Works through the rows and keeps the best sum for every set of columns
+    used so far, so it is exact; meant for the ten or so topics of a year.
+    """
+    best: dict[int, tuple[int, list[tuple[int, int]]]] = {0: (0, [])}
+    for i, row in enumerate(shared):
+        following = dict(best)
+        for used, (total, links) in best.items():
+            for j, value in enumerate(row):
+                if value >= least and not used >> j & 1 and total + value > following.get(used | 1 << j, (0,))[0]:
+                    following[used | 1 << j] = total + value, [*links, (i, j)]
+        best = following
+    return max(best.values(), key=lambda x: x[0])[1]
+
+
+def topic_threads(terms: dict[int, list[set[str]]], least: int = 3) -> dict[tuple[int, int], tuple[int, int | None]]:
+    """Follow topics from year to year: (year, topic) to its thread and the terms it shares with the year before.
+
+    ``terms`` has the top terms of each year's topics. Topics of a year and of
+    the calendar year before it are linked one to one so that they share as
+    many terms as possible, ``least`` or more in each link. A topic without
+    link to the year before begins a thread.
+    """
+    threads: dict[tuple[int, int], tuple[int, int | None]] = {}
+    begun = 0
+    for year in sorted(terms):
+        before = terms.get(year - 1, [])
+        shared = [[len(old & new) for new in terms[year]] for old in before]
+        linked = {new: old for old, new in best_links(shared, least)}
+        for topic in range(len(terms[year])):
+            if topic in linked:
+                threads[year, topic] = threads[year - 1, linked[topic]][0], shared[linked[topic]][topic]
+            else:
+                threads[year, topic] = begun, None
+                begun += 1
+    return threads

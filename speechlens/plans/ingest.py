@@ -41,14 +41,14 @@ def streaming_party_term_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_daily_speech_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeches and speakers per sitting day, late rows counted on their own day."""
     out = new_work_dir(spark, "daily-counts")
-    jobs.stream_seen_rows(spark, data_dir, out)
+    jobs.stream_daily_counts(spark, data_dir, out)
     return jobs.daily_counts(spark, out)
 
 
 def streaming_member_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each member first spoke and first appeared in the export."""
     out = new_work_dir(spark, "first-seen")
-    jobs.stream_seen_rows(spark, data_dir, out)
+    jobs.stream_first_seen(spark, data_dir, out)
     return jobs.member_first_seen(spark, out)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import ngrams, tokens
+from speechlens.operators.common_phrases import common_phrases as mined
 from speechlens.operators.relational import top_k_per_group
 from speechlens.operators.sketches import heavy_hitters
 from speechlens.plans.common import TOKENS_SQL, YEAR_SQL, speeches_with_year
+from speechlens.sources.ingest import latest_versions
 from speechlens.sources.tables import distinct_versions, speeches
 
 TOP_PHRASES = 10
@@ -31,13 +33,15 @@ def phrase_counts(rows: DataFrame, key: str, n: int = 3) -> DataFrame:
     )
 
 
-def top_phrases(rows: DataFrame, key: str, k: int = TOP_PHRASES, denominator: str = "occurrences") -> DataFrame:
-    """``(key, rank, phrase, count, frequency)``: the ``k`` commonest trigrams per key.
+def top_phrases(
+    rows: DataFrame, key: str, k: int = TOP_PHRASES, denominator: str = "occurrences", n: int = 3
+) -> DataFrame:
+    """``(key, rank, phrase, count, frequency)``: the ``k`` commonest phrases of ``n`` words per key.
 
-    ``frequency`` divides the count by the key's trigram occurrences, or with
-    ``denominator='distinct'`` by its number of distinct trigrams.
+    ``frequency`` divides the count by the key's phrase occurrences, or with
+    ``denominator='distinct'`` by its number of distinct phrases.
     """
-    counts = phrase_counts(rows, key)
+    counts = phrase_counts(rows, key, n)
     if denominator == "distinct":
         totals = counts.groupBy(key).agg(F.count(F.lit(1)).alias("_total"))
     else:
@@ -52,9 +56,19 @@ def top_phrases(rows: DataFrame, key: str, k: int = TOP_PHRASES, denominator: st
     )
 
 
-def member_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten commonest trigrams of each member with their share of the member's trigrams."""
-    return top_phrases(speeches(spark, data_dir, ["member_name", "speech_processed"]), "member_name")
+def member_top_phrases(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Ten commonest phrases of ``n`` words of each member with their share of the member's phrases."""
+    return top_phrases(speeches(spark, data_dir, ["member_name", "speech_processed"]), "member_name", n=n)
+
+
+def common_phrases(spark: SparkSession, data_dir: str, least: int = 3, share: float = 0.001) -> DataFrame:
+    """Common phrases of any length in the latest version of every speech.
+
+    Phrases that only occur as part of a longer one are left out.
+    """
+    columns = ["speech_id", "loaded_at", "speech_processed"]
+    rows = latest_versions(speeches(spark, data_dir, columns), columns)
+    return mined(rows, "speech_id", "speech_processed", least, share).withColumnRenamed("documents", "speeches")
 
 
 def member_top_phrases_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

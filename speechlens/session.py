@@ -71,3 +71,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def rewrite(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint folder and continue from the written table.
+
+    For loops: unlike a checkpoint, the table does not carry the estimates of
+    the plan behind it, which multiply from join to join.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,7 +23,6 @@ from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
-FILES_PER_YEAR = 8
 # Stands for a missing value in CSV exports, which tells it from an empty one.
 CSV_NULL = "\\N"
 
@@ -60,11 +59,11 @@ def split_clean(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_tables(clean: DataFrame, quarantined: DataFrame, out_dir: str) -> None:
     """Write the clean table (partitioned by year) and the quarantine; a rerun replaces both.
 
-    Rows are dealt out by year and a part of the id, so each year has a few
-    files rather than one from every task.
+    Rows are brought together by year, and a large year is dealt out to as many
+    tasks as its size needs (``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    each), so neither many small files nor a few huge ones arise.
     """
-    dealt = clean.repartition("year", F.pmod("speech_id", F.lit(FILES_PER_YEAR)))
-    dealt.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/{CLEAN}")
+    clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/{CLEAN}")
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/{QUARANTINE}")
 
 

@@ -1,28 +1,29 @@
 """Structured Streaming jobs over the speech export.
 
-The export is read as a file stream. Each job either keeps its state in
-Spark's state store (the late-arrival monitor, a plain streaming aggregate in
-update mode) or writes each micro-batch's contribution to a log folder named
-by the batch id from ``foreachBatch``. A replayed batch after a failure gets
-the same id and the same input files, and its folder is overwritten, so no
-batch is applied twice; the streaming checkpoint records which batches are
-done, so a restarted job continues where it stopped. Results are read from
-the log and do not depend on how the rows were cut into batches.
-
-Revisions are handled as deltas: when a newer version of a speech arrives,
-its counts are added and those of the version it replaces are subtracted.
+The export is read as a file stream. What a job must remember is kept by key in
+Spark's state store: the latest version of each speech, the values that a day
+or member was seen with, and running totals. So a batch costs what it carries,
+and old speeches are never read again. For many keys, keep the state on disk by
+``spark.sql.streaming.stateStore.providerClass`` (the RocksDB provider).
+
+The streaming checkpoint records which batches are done, and a stopped job
+continues where it was. A batch that is run again after a failure starts from
+the same state and replaces its own output, so nothing counts twice and results
+do not depend on how the rows were cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from speechlens.functions.text import sitting_day, tokens
-from speechlens.operators.relational import distinct_counts
-from speechlens.sources.ingest import ingest_speeches, latest_versions, split_clean
+from speechlens.sources.ingest import split_clean, write_tables
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 
@@ -56,187 +57,177 @@ def run_batches(
     query.awaitTermination()
 
 
-# Buckets of the speech-version log; a batch reads only the buckets its speeches fall in.
-VERSION_BUCKETS = 64
+def _write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
 
-def version_bucket(speech_id: str = "speech_id") -> Column:
-    return F.pmod(F.xxhash64(F.col(speech_id)), F.lit(VERSION_BUCKETS)).cast("int")
+# ------------------------------------------------------- latest versions
 
 
-def _log_before(spark: SparkSession, log_dir: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of the log written by batches before ``batch_id`` (an empty frame if none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema + ", batch long")
-    return spark.read.schema(schema + ", batch long").parquet(log_dir).where(F.col("batch") < batch_id)
-
-
-def _write_batch(df: DataFrame, log_dir: str, batch_id: int, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{log_dir}/batch={batch_id}")
+def version_changes(stream: DataFrame, remembered: Sequence[str] = ()) -> DataFrame:
+    """The changes that a stream of speech versions makes to the table of latest versions.
 
+    A version that is newer than the known one of its speech is passed on with
+    ``sign`` 1, and the one it replaces with ``sign`` -1, of which only
+    ``speech_id``, ``loaded_at`` and the ``remembered`` columns are filled.
+    Older versions and repeated rows change nothing. What is known of each
+    speech stands in Spark's state store, by id, so a batch costs what it
+    carries, however many speeches there are.
+    """
+    rows = stream.withColumn("loaded_at", F.unix_micros("loaded_at"))
+    state = ["loaded_at", *remembered]
+    columns = rows.columns
+
+    def newest(key: tuple, parts: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for part in parts:
+            row = part.iloc[part["loaded_at"].argmax()]
+            if best is None or row["loaded_at"] > best["loaded_at"]:
+                best = row
+        old = dict(zip(state, known.get, strict=True)) if known.exists else None
+        if old and best["loaded_at"] <= old["loaded_at"]:
+            return
+        known.update(tuple(int(best[c]) if c == "loaded_at" else best[c] for c in state))
+        changes = [{**best, "sign": 1}]
+        if old:
+            changes.append({"speech_id": key[0], **old, "sign": -1})
+        yield pd.DataFrame(changes, columns=[*columns, "sign"]).astype({c: object for c in columns if c not in ("speech_id", "loaded_at")})
+
+    changed = rows.groupBy("speech_id").applyInPandasWithState(
+        newest,
+        StructType([*rows.schema, StructField("sign", IntegerType())]),
+        StructType([rows.schema[c] for c in state]),
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return changed.withColumn("loaded_at", F.timestamp_micros("loaded_at"))
 
-# --------------------------------------------------------------- ingest
 
-VERSION_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SPEECH_SCHEMA.fields)
+def _append(changes: DataFrame, folder: str) -> None:
+    """Add everything available to a folder of Parquet files; a batch that is run again adds nothing twice."""
+    query = changes.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
+    query.trigger(availableNow=True).start(f"{folder}/changes").awaitTermination()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, table_dir: str, files_per_batch: int | None = None) -> None:
     """Upsert the export, batch by batch, into a table of latest versions keyed by ``speech_id``.
 
-    Each batch writes the newest version per speech it carries; the table is
-    the newest version per speech over all batches (see :func:`ingested`).
+    A batch adds its newer versions and marks those that they replace, so the
+    table is current after every batch (see :func:`ingested`) and no batch
+    rewrites or reads what others wrote.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_versions(batch.select(*SPEECH_COLUMNS)), f"{table_dir}/versions", batch_id)
-
-    run_batches(speech_stream(spark, data_dir, files_per_batch), f"{table_dir}/_checkpoint", handle)
+    _append(version_changes(speech_stream(spark, data_dir, files_per_batch)), table_dir)
 
 
 def ingested(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantined)``: the current table of a streaming ingest."""
-    versions = spark.read.schema(VERSION_SCHEMA + ", batch long").parquet(f"{table_dir}/versions")
-    return split_clean(latest_versions(versions.select(*SPEECH_COLUMNS)))
+    return split_clean(_current(spark, table_dir))
+
+
+def _current(spark: SparkSession, table_dir: str) -> DataFrame:
+    changes = spark.read.schema(StructType([*SPEECH_SCHEMA, StructField("sign", IntegerType())])).parquet(f"{table_dir}/changes")
+    replaced = changes.where("sign = -1").select("speech_id", "loaded_at")
+    return changes.where("sign = 1").join(replaced, ["speech_id", "loaded_at"], "left_anti").select(*SPEECH_COLUMNS)
 
 
 def publish_ingested(spark: SparkSession, table_dir: str, out_dir: str) -> None:
-    """Write the current state of a streaming ingest: the clean table by year, and the quarantine with its reasons.
+    """Write the current state of a streaming ingest: the clean table by year, and the quarantine with its reasons."""
+    write_tables(*ingested(spark, table_dir), out_dir)
+
+
+# ------------------------------------------------------- running totals
 
-    Batches only append what they carry, so a small batch never rewrites the
-    table; versions are brought together here, as often as readers need it.
-    """
-    ingest_speeches(spark.read.schema(VERSION_SCHEMA + ", batch long").parquet(f"{table_dir}/versions"), out_dir)
 
+def _run_totals(totals: DataFrame, out_dir: str) -> None:
+    """Write, for each batch, the full new totals of the keys that it changed; Spark's state store keeps them."""
+    run_batches(totals, f"{out_dir}/_totals", lambda batch, id: _write_batch(batch, f"{out_dir}/totals", id), "update")
 
-# ------------------------------------------------------- party term counts
 
-_PARTY_VERSION = "speech_id long, loaded_at timestamp, political_party string, speech_processed string, bucket int"
+def _latest_totals(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest total of every key."""
+    rows = spark.read.schema(f"{schema}, batch long").parquet(f"{out_dir}/totals")
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_total")).select(*keys, "_total.*")
 
 
 def stream_party_term_counts(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
     """Running word counts per party over the latest version of each speech.
 
-    A batch compares its newest versions with the newest stored version of
-    the same speeches; for each speech that got newer it emits +1 per token of
-    the new version and -1 per token of the replaced one.
+    A newer version adds its words and takes back those of the version that it
+    replaces, which the state store remembers; no stored text is read again.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        incoming = latest_versions(batch.select("speech_id", "loaded_at", "political_party", "speech_processed"),
-                                   ["speech_id", "loaded_at", "political_party", "speech_processed"])
-        # Only the stored versions of this batch's speeches matter: the log is
-        # read for the buckets they fall in (partition pruning on a list of at
-        # most VERSION_BUCKETS values), and a semi join keeps the aggregation
-        # and its shuffle the size of the batch.
-        touched = [r.bucket for r in incoming.select(version_bucket().alias("bucket")).distinct().collect()]
-        earlier = (
-            _log_before(session, f"{out_dir}/versions", batch_id, _PARTY_VERSION)
-            .where(F.col("bucket").isin(touched))
-            .drop("batch", "bucket")
-        )
-        stored = latest_versions(
-            earlier.join(incoming.select("speech_id"), "speech_id", "left_semi"),
-            ["speech_id", "loaded_at", "political_party", "speech_processed"],
-        )
-        old = stored.select(*[F.col(c).alias(f"old_{c}") for c in stored.columns])
-        newer = incoming.join(old, incoming.speech_id == old.old_speech_id, "left").where(
-            F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at"))
-        )
-        plus = newer.select("political_party", F.explode(tokens("speech_processed")).alias("term"), F.lit(1).alias("d"))
-        minus = newer.where(F.col("old_speech_id").isNotNull()).select(
-            F.col("old_political_party").alias("political_party"),
-            F.explode(tokens("old_speech_processed")).alias("term"),
-            F.lit(-1).alias("d"),
-        )
-        deltas = (
-            plus.unionByName(minus)
-            .where(F.col("political_party").isNotNull())
-            .groupBy("political_party", "term")
-            .agg(F.sum("d").cast("long").alias("delta"))
-            .where(F.col("delta") != 0)
-        )
-        _write_batch(deltas, f"{out_dir}/deltas", batch_id)
-        stored_now = newer.select("speech_id", "loaded_at", "political_party", "speech_processed").withColumn(
-            "bucket", version_bucket()
-        )
-        _write_batch(stored_now, f"{out_dir}/versions", batch_id, partition_by="bucket")
-
-    run_batches(speech_stream(spark, data_dir, files_per_batch), f"{out_dir}/_checkpoint", handle)
+    remembered = ["political_party", "speech_processed"]
+    stream = speech_stream(spark, data_dir, files_per_batch).select("speech_id", "loaded_at", *remembered)
+    changes = version_changes(stream, remembered)
+    _append(changes, out_dir)
+    words = (
+        spark.readStream.schema(changes.schema)
+        .parquet(f"{out_dir}/changes")
+        .where(F.col("political_party").isNotNull())
+        .select("political_party", "sign", F.explode(tokens("speech_processed")).alias("term"))
+    )
+    _run_totals(words.groupBy("political_party", "term").agg(F.sum("sign").alias("count")), out_dir)
 
 
 def party_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.schema("political_party string, term string, delta long, batch long").parquet(f"{out_dir}/deltas")
-    counts = deltas.groupBy("political_party", "term").agg(F.sum("delta").cast("long").alias("count"))
+    counts = _latest_totals(spark, out_dir, ["political_party", "term"], "political_party string, term string, count long")
     return counts.where(F.col("count") > 0)
 
 
-# ---------------------------------------------------- day and member logs
-
-_SEEN_SCHEMA = "sitting_day date, speech_id long, member_name string, loaded_at timestamp"
+def _distinct_facts(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
+    """``(key, fact, value)``: every value that a key was seen with, passed on once over the whole stream."""
+    values = [F.struct(F.lit(name).alias("fact"), value.cast("string").alias("value")) for name, value in facts.items()]
+    return rows.select(key, F.inline(F.array(*values))).where("value IS NOT NULL").dropDuplicates([key, "fact", "value"])
 
 
-def stream_seen_rows(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
-    """Log, per batch, the distinct (sitting day, speech, member) sightings with their load times.
+def _of(fact: str) -> Column:
+    return F.when(F.col("fact") == fact, F.col("value"))
 
-    Daily counts and members' first appearances are aggregates over this log;
-    each batch also writes the recomputed rows of the days it touched.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select(
-            sitting_day("sitting_date").alias("sitting_day"), "speech_id", "member_name", "loaded_at"
-        ).groupBy("sitting_day", "speech_id", "member_name").agg(
-            F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("loaded_at")
-        )
-        _write_batch(seen, f"{out_dir}/seen", batch_id)
-        session = batch.sparkSession
-        touched = seen.where(F.col("sitting_day").isNotNull()).select("sitting_day").distinct()
-        upto = _seen(session, out_dir).where(F.col("batch") <= batch_id).join(touched, "sitting_day", "left_semi")
-        _write_batch(_day_counts(upto), f"{out_dir}/changed_days", batch_id)
 
-    run_batches(speech_stream(spark, data_dir, files_per_batch), f"{out_dir}/_checkpoint", handle)
-
-
-def _seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "sitting_day date, speech_id long, member_name string, first_loaded_at timestamp, loaded_at timestamp, batch long"
-    return spark.read.schema(schema).parquet(f"{out_dir}/seen")
+def stream_daily_counts(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
+    """Speeches, speakers and the last arrival of each sitting day; late rows count for their own day."""
+    rows = speech_stream(spark, data_dir, files_per_batch).withColumn("sitting_day", sitting_day("sitting_date"))
+    facts = _distinct_facts(
+        rows.where(F.col("sitting_day").isNotNull()),
+        "sitting_day",
+        speech=F.col("speech_id"),
+        member=F.col("member_name"),
+        loaded=F.unix_micros("loaded_at"),
+    )
+    totals = facts.groupBy("sitting_day").agg(
+        F.count(_of("speech")).alias("speeches"),
+        F.count(_of("member")).alias("members"),
+        F.timestamp_micros(F.max(_of("loaded").cast("long"))).alias("last_loaded_at"),
+    )
+    _run_totals(totals, out_dir)
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _day_counts(_seen(spark, out_dir))
-
-
-def _day_counts(seen: DataFrame) -> DataFrame:
-    seen = seen.where(F.col("sitting_day").isNotNull())
-    last = seen.groupBy("sitting_day").agg(F.max("loaded_at").alias("last_loaded_at"))
-    speeches = distinct_counts(seen, ["sitting_day"], "speech_id", "speeches")
-    members = distinct_counts(seen, ["sitting_day"], "member_name", "members")
-    return (
-        last.join(speeches, "sitting_day", "left")
-        .join(members, "sitting_day", "left")
-        .select(
-            "sitting_day",
-            F.coalesce("speeches", F.lit(0)).cast("long").alias("speeches"),
-            F.coalesce("members", F.lit(0)).cast("long").alias("members"),
-            "last_loaded_at",
-        )
+    schema = "sitting_day date, speeches long, members long, last_loaded_at timestamp"
+    return _latest_totals(spark, out_dir, ["sitting_day"], schema)
+
+
+def stream_first_seen(spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = None) -> None:
+    """When each member first spoke and first appeared in the export, and the number of the member's speeches."""
+    rows = speech_stream(spark, data_dir, files_per_batch).where(F.col("member_name").isNotNull())
+    facts = _distinct_facts(
+        rows,
+        "member_name",
+        speech=F.col("speech_id"),
+        day=F.unix_date(sitting_day("sitting_date")),
+        loaded=F.unix_micros("loaded_at"),
+    )
+    totals = facts.groupBy("member_name").agg(
+        F.date_from_unix_date(F.min(_of("day").cast("int"))).alias("first_sitting_day"),
+        F.timestamp_micros(F.min(_of("loaded").cast("long"))).alias("first_loaded_at"),
+        F.count(_of("speech")).alias("speeches"),
     )
+    _run_totals(totals, out_dir)
 
 
 def member_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    seen = _seen(spark, out_dir).where(F.col("member_name").isNotNull())
-    firsts = seen.groupBy("member_name").agg(
-        F.min("sitting_day").alias("first_sitting_day"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-    )
-    return firsts.join(distinct_counts(seen, ["member_name"], "speech_id", "speeches"), "member_name")
+    schema = "member_name string, first_sitting_day date, first_loaded_at timestamp, speeches long"
+    return _latest_totals(spark, out_dir, ["member_name"], schema)
 
 
 # ------------------------------------------------------------ late rows

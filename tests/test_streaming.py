@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from speechlens.sources.ingest import read_clean, read_quarantine
+from speechlens.sources.ingest import read_clean, read_quarantine, write_tables
+from speechlens.sources.tables import SPEECH_SCHEMA
 from speechlens.streaming import jobs
 from tests.helpers import assert_same_rows, data_dir, duck_query
 from speechlens.plans import ingest
@@ -41,8 +42,8 @@ def _publish(piece, root, n):
 CASES = [
     ("ingest", lambda s, d, o, k: jobs.stream_ingest(s, d, o, k), lambda s, o: jobs.ingested(s, o)[0], ingest.SPEECH_STREAM_INGEST_SQL),
     ("terms", jobs.stream_party_term_counts, jobs.party_term_counts, ingest.STREAMING_PARTY_TERM_COUNTS_SQL),
-    ("days", jobs.stream_seen_rows, jobs.daily_counts, ingest.STREAMING_DAILY_SPEECH_COUNTS_SQL),
-    ("members", jobs.stream_seen_rows, jobs.member_first_seen, ingest.STREAMING_MEMBER_FIRST_SEEN_SQL),
+    ("days", jobs.stream_daily_counts, jobs.daily_counts, ingest.STREAMING_DAILY_SPEECH_COUNTS_SQL),
+    ("members", jobs.stream_first_seen, jobs.member_first_seen, ingest.STREAMING_MEMBER_FIRST_SEEN_SQL),
     ("late", jobs.stream_late_arrivals, jobs.late_arrivals, ingest.STREAMING_LATE_ARRIVALS_SQL),
 ]
 
@@ -75,11 +76,12 @@ def test_replayed_batch_is_not_applied_twice(spark, name, run, result, sql):
     run(spark, root, out, 1)
     # Forget that the last batch was committed, as if the job died after
     # writing its output: the restarted job runs that batch again.
-    commits = os.path.join(out, "_checkpoint", "commits")
-    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-    for leftover in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, leftover)):
-            os.remove(os.path.join(commits, leftover))
+    for commits in (os.path.join(out, job, "commits") for job in ("_checkpoint", "_totals")):
+        if os.path.exists(commits):
+            last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+            for leftover in (str(last), f".{last}.crc"):
+                if os.path.exists(os.path.join(commits, leftover)):
+                    os.remove(os.path.join(commits, leftover))
     _publish(pieces[2], root, 2)
     run(spark, root, out, 1)
     got = result(spark, out).toPandas()
@@ -96,3 +98,37 @@ def test_streamed_tables_are_written_with_their_quarantine(spark):
     known = {r.speech_id for r in spark.read.parquet(f"{data_dir('odd')}/speeches.parquet").select("speech_id").collect()}
     assert bad and all(r.reason for r in bad)
     assert sorted([*good, *(r.speech_id for r in bad)]) == sorted(known)
+
+
+def test_every_batch_gives_full_new_counts(spark):
+    root, out = tempfile.mkdtemp(prefix="stream-counts-"), tempfile.mkdtemp(prefix="stream-counts-out-")
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SPEECH_SCHEMA)
+    row = lambda id, day, party, text: (
+        spark.sql(f"SELECT {columns}")
+        .withColumns({"speech_id": F.lit(id).cast("long"), "political_party": F.lit(party), "speech_processed": F.lit(text)})
+        .withColumn("loaded_at", F.make_timestamp(*map(F.lit, (2010, 1, day, 0, 0, 0))))
+    )
+    _publish(row(1, 5, "x", "a a b").union(row(3, 5, "x", "d")), root, 0)
+    jobs.stream_party_term_counts(spark, root, out, 1)
+    # A revision, a new speech, and a version older than the known one.
+    _publish(row(1, 6, "y", "a c").union(row(2, 6, "x", "a")).union(row(3, 4, "x", "e")), root, 1)
+    jobs.stream_party_term_counts(spark, root, out, 1)
+    batches = [
+        {(r.political_party, r.term): r["count"] for r in spark.read.parquet(f"{out}/totals/batch={i}").collect()} for i in (0, 1)
+    ]
+    assert batches[0] == {("x", "a"): 2, ("x", "b"): 1, ("x", "d"): 1}
+    assert batches[1] == {("x", "a"): 1, ("x", "b"): 0, ("y", "a"): 1, ("y", "c"): 1}
+
+
+def test_a_large_year_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id AS speech_id", "IF(id % 8 = 0, 2001, 2002) AS year", "repeat(sha2(string(id), 512), 2) AS speech")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    files = {}
+    try:
+        for limit in ("64m", "64k"):
+            spark.conf.set(size, limit)
+            write_tables(rows, rows.limit(0), f"{tmp_path}/{limit}")
+            files[limit] = [len(list((tmp_path / limit / "clean" / f"year={y}").glob("*.parquet"))) for y in (2001, 2002)]
+    finally:
+        spark.conf.unset(size)
+    assert files["64m"] == [1, 1] and files["64k"][1] > 4 > files["64k"][0]
