@@ -71,6 +71,17 @@ def add_columns(df: DataFrame, new: str, start: Callable[[], Callable[[pa.Record
     return map_rows(df, fields, begin)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key written as text, modulo ``folds``. A null key counts as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

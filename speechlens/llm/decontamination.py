@@ -97,9 +97,14 @@ class BenchmarkIndex:
         self.hashes = hashes[order]
         self.owners = np.concatenate([np.zeros(0, np.int64), *owners])[order]
         self.places = np.concatenate([np.zeros(0, np.int64), *places])[order]
+        self.lengths = np.array([size for _, size in self.sizes], np.int64)
 
-    def coverage(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(item id, covered words, words) of every item that shares a run of words with the text."""
+    def coverage(self, text: str | None, least: float = 0.0) -> list[tuple[int, int, int]]:
+        """(item id, covered words, words) of every item that shares runs of words with the text.
+
+        Items whose shared runs could not cover the share ``least`` of them,
+        even if they stood apart, are left out before any tile is laid.
+        """
         words = plain_words(text)
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         hashes = _rolling(ids, self.width)
@@ -109,9 +114,14 @@ class BenchmarkIndex:
         known = np.flatnonzero(foreign[self.width :] == foreign[: -self.width])
         low = np.searchsorted(self.hashes, hashes[known], "left")
         high = np.searchsorted(self.hashes, hashes[known], "right")
+        shared = np.unique(np.stack([low, high])[:, high > low], axis=1)
+        entries = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in shared.T)])
+        runs = np.bincount(self.owners[entries], minlength=len(self.sizes))
+        entries = entries[(runs * self.width >= least * self.lengths)[self.owners[entries]]]
+        low, high = np.searchsorted(entries, low), np.searchsorted(entries, high)
         seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for at, a, b in zip(known[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
-            for k in range(a, b):
+            for k in entries[a:b].tolist():
                 seeds[int(self.owners[k])].append((at, int(self.places[k])))
         return [(*self.sizes[o][:1], tile(pairs, self.width), self.sizes[o][1]) for o, pairs in seeds.items()]
 
@@ -127,6 +137,8 @@ def find_contamination(
 ) -> DataFrame:
     """(id, item id, ``covered_words``, ``item_words``, ``coverage``) of every text that holds most of an item.
 
+    If both id columns have the same name, that of the items comes out with "item_" before it.
+
     The benchmark is sent to the workers in blocks of bounded size, and each
     block is held against all texts, so either table may grow. Case and
     punctuation do not count. Items of fewer than five words are too short to
@@ -137,7 +149,8 @@ def find_contamination(
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + chars // BLOCK_CHARS
     kinds = docs.schema[id].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
-    schema = f"`{id}` {kinds[0]}, `{item_id}` {kinds[1]}, covered_words bigint, item_words bigint, coverage double"
+    item_name = item_id if item_id.lower() != id.lower() else f"item_{item_id}"
+    schema = f"`{id}` {kinds[0]}, `{item_name}` {kinds[1]}, covered_words bigint, item_words bigint, coverage double"
     found = None
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
@@ -148,10 +161,10 @@ def find_contamination(
                 hits = [
                     (doc, item, covered, size, covered / size)
                     for doc, text_ in zip(rows[id].to_pylist(), rows[text].to_pylist(), strict=True)
-                    for item, covered, size in index.value.coverage(text_)
+                    for item, covered, size in index.value.coverage(text_, min_coverage)
                     if covered >= min_coverage * size
                 ]
-                names = (id, item_id, "covered_words", "item_words", "coverage")
+                names = (id, item_name, "covered_words", "item_words", "coverage")
                 return dict(zip(names, list(zip(*hits, strict=True)) or [[]] * 5, strict=True))
 
             return search

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +13,6 @@ BUCKETS = 1 << 15
 # Documents that are read for each language at most, chosen by a hash of their text.
 TRAINING_DOCS = 2000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters count as a space.
 _PLAIN = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
@@ -42,7 +39,7 @@ class LanguageModel:
         """The most probable language of each text and its posterior probability."""
         names, scores = [], []
         for text in texts:
-            if not self.languages or not text or not _LETTER.search(text):
+            if not self.languages or not text or not any(map(str.isalpha, text)):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

@@ -11,6 +11,7 @@ its mandatory phrases must stand there, too.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -34,8 +35,22 @@ NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0", ["apache license", "version 2"]),
     ("gpl-2.0", "licensed under the gnu general public license version 2", ["general public license version 2"]),
     ("gpl-3.0", "licensed under the gnu general public license version 3", ["general public license version 3"]),
-    ("gpl-later", "either version 3 of the license or at your option any later version",
-     ["at your option", "any later version"]),
+    ("gpl-later", "the gnu general public license as published by the free software foundation either version 3 of the "
+     "license or at your option any later version", ["gnu general public license as published", "any later version"]),
+    ("lgpl-later", "the gnu lesser general public license as published by the free software foundation either version 3 "
+     "of the license or at your option any later version",
+     ["gnu lesser general public license as published", "any later version"]),
+    ("agpl-later", "the gnu affero general public license as published by the free software foundation either version 3 "
+     "of the license or at your option any later version",
+     ["gnu affero general public license as published", "any later version"]),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+     "granted provided that the above copyright notice and this permission notice appear in all copies",
+     ["with or without fee is hereby granted"]),
+    ("unlicense", "this is free and unencumbered software released into the public domain",
+     ["unencumbered software", "public domain"]),
+    ("cc-zero", "to the extent possible under law the author has waived all copyright and related or neighboring rights to "
+     "this work", ["waived all copyright"]),
+    ("epl-2.0", "made available under the terms of the eclipse public license 2 0", ["eclipse public license"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
      "that the following conditions are met", ["source and binary forms", "following conditions are met"]),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -44,6 +59,13 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
 ]
 
+# Tags and links that name a licence by its identifier. A word tells where they can be.
+TAGS = [
+    (b"spdx", re.compile(r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+)", re.I), ""),
+    (b"creativecommons", re.compile(r"creativecommons\.org/licenses/([a-z-]+)", re.I), "cc-"),
+    (b"creativecommons", re.compile(r"creativecommons\.org/publicdomain/(zero)\b", re.I), "cc-"),
+]
+
 # Share of a notice's words that must stand in their places.
 MIN_ALIGNED = 0.6
 
@@ -62,7 +84,7 @@ def _split(phrase: str) -> list[bytes]:
     return phrase.encode().split()
 
 
-_VOCABULARY = frozenset(w for text in [*PHRASES, *(n[1] for n in NOTICES)] for w in _split(text))
+_VOCABULARY = frozenset(word for word, *_ in TAGS) | frozenset(w for text in [*PHRASES, *(n[1] for n in NOTICES)] for w in _split(text))
 
 
 class LicenceIndex:
@@ -100,7 +122,8 @@ class LicenceIndex:
         own = set(_VOCABULARY.intersection(words))
         postings = self.lookups(own)
         rare = postings.keys() | (self.phrases.keys() & own)
-        if not rare:
+        tagged = {start + m[1].lower() for word, tag, start in TAGS if word in own for m in tag.finditer(text)}
+        if not rare and not tagged:
             return len(words), 0, None, None, "", "", 0.0
         places, named, labels = [], set(), set()
         begins: set[tuple[int, int]] = set()
@@ -113,7 +136,8 @@ class LicenceIndex:
                     places.append(start)
                     named.add(label)
             begins.update((notice, position - at) for notice, at in postings.get(word, ()))
-        score = 0.0
+        labels |= tagged
+        score = 1.0 if tagged else 0.0
         for notice, start in begins:
             label, wanted, keys = self.notices[notice]
             there = words[max(0, start) : max(0, start + len(wanted))]
@@ -158,8 +182,9 @@ def detect_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     the text; ``first_word`` and ``last_word``, where the first and last of
     them begin (words from 0, else null); ``base_labels`` and ``labels``,
     distinct, sorted and joined by commas, without and with those of quoted
-    notices; ``score``, the best share of a notice's words found in place, at
-    least 0.5 where a phrase names a licence, else 0. Null counts as empty
+    notices, tags and links; ``score``, the best share of a notice's words
+    found in place, 1 for a tag or link, at least 0.5 where a phrase names a
+    licence, else 0. Null counts as empty
     text. All rows are kept, repeated ones included, and columns named like a
     new one are replaced.
     """

@@ -1,14 +1,15 @@
 """Log probability of texts under a unigram language model over subword lattices.
 
 The pieces come from an existing vocabulary, whose frequency order gives their
-first scores; one pass of expectation over the distinct training words turns
-them into probabilities of this corpus. A word's probability is the sum over all ways to
-build it from pieces, by forward recursion in log space. Words of the training
-texts are pieces, too, with their own frequency: they get the share of the
-probability that Good and Turing's estimate leaves for words seen before.
-
-A text repeats its own words far more than chance would have it. So its words
-are drawn from an urn that holds ``URN`` words in the corpus' proportions and
+first scores; one pass of expectation over the training words turns them into
+probabilities of this corpus. A word's probability is the sum over all ways to
+build it from pieces, by forward recursion in log space, and a text's is the
+product over its words and its end. That is the score.
+
+A second score knows whole words as well: those of the training texts get the
+share of the probability that Good and Turing's estimate leaves for words seen
+before. As a text repeats its own words far more than chance would have it, its
+words are then drawn from an urn that holds ``URN`` words in the corpus' proportions and
 gets every drawn word back twice. The probability of a whole text under the urn
 needs only how often each word occurs in it, not their order.
 
@@ -76,10 +77,7 @@ def log_draws(log_held, times, on=np):
 
 
 def fit_pieces(words: DataFrame, vocabulary: str) -> tuple[list[bytes], np.ndarray]:
-    """The vocabulary's pieces and the log probability of each, fitted on a table of words and their counts.
-
-    Pieces are for words that are new, so frequent words count no more than others.
-    """
+    """The vocabulary's pieces and the log probability of each, fitted on a table of words and their counts."""
     pieces = read_pieces(vocabulary)
     by_rank = 1 / np.arange(2.0, len(pieces) + 2)
     by_rank = np.concatenate([[by_rank.sum() / 4], by_rank])
@@ -89,7 +87,7 @@ def fit_pieces(words: DataFrame, vocabulary: str) -> tuple[list[bytes], np.ndarr
         lattice = Lattice(*known.value)
 
         def expect(rows):
-            counts = lattice.expected_counts(rows["word"].to_pylist(), np.ones(rows.num_rows))
+            counts = lattice.expected_counts(rows["word"].to_pylist(), rows["n"].to_numpy().astype(float))
             used = np.flatnonzero(counts)
             return {"piece": used.astype(np.int32), "n": counts[used]}
 
@@ -113,7 +111,9 @@ def score_texts(
     """Log10 probability of every row's whole text; the model learns from rows that are not ``held_out``.
 
     Returns (id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
-    ``base_score``, ``score``) for every row. Tokens are the words and one end
+    ``base_score``, ``score``, ``repeat_score``) for every row. ``score`` sums
+    over all ways to build the text from pieces; ``repeat_score`` also knows
+    whole words and expects a text to repeat its own. Tokens are the words and one end
     for each text; ``n_known`` counts those seen in training. ``base_score``
     is that of a plain word model with 0.5 added to every count, for
     comparison. Null counts as empty text, which is one end. Repeated rows are
@@ -142,22 +142,22 @@ def score_texts(
             with np.errstate(divide="ignore"):
                 remembered = np.log((1 - unseen) * times / max(1, seen))
             held = math.log(urn) + np.logaddexp(remembered, built + math.log(unseen))
-            return {"word": rows["word"], "n": rows["n"], "log_held": held}
+            return {"word": rows["word"], "n": rows["n"], "log_held": held, "built": built}
 
         return score
 
-    scored = stored(map_rows(words, "word binary, n bigint, log_held double", start_words, rows_at_once=20_000), "word-scores")
+    scored = stored(map_rows(words, "word binary, n bigint, log_held double, built double", start_words, rows_at_once=20_000), "word-scores")
     frequent = scored.where(F.col("n") * FREQUENT > n_tokens).toPandas()
     table = context.broadcast(
-        (dict(zip(frequent["word"], range(len(frequent)), strict=True)), frequent["n"].to_numpy(float), frequent["log_held"].to_numpy(float))
+        (dict(zip(frequent["word"], range(len(frequent)), strict=True)), *(frequent[c].to_numpy(float) for c in ("n", "log_held", "built")))
     )
 
     def start_texts():
-        places, times, log_held = table.value
+        places, times, log_held, built = table.value
         base = np.log10((times + 0.5) / total)
 
         def score(rows):
-            out = {"n_tokens": [], "known": [], "base": [], "score": [], "rest": []}
+            out = {"n_tokens": [], "known": [], "base": [], "score": [], "repeat": [], "rest": []}
             for t in rows[text].to_pylist():
                 found = text_words(t)
                 at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
@@ -167,9 +167,11 @@ def score_texts(
                 out["known"].append(len(at) + (n_docs > 0))
                 out["base"].append(float(base[at].sum()) + math.log10((n_docs + 0.5) / total))
                 drawn, often = np.unique(at, return_counts=True)
-                # The urn grows by a word at each draw, and the text goes on after each word.
-                drawing = len(found) * math.log(1 - end) - (log_draws(math.log(urn), len(found)) if found else 0.0)
-                out["score"].append((log_draws(log_held[drawn], often).sum() + drawing + math.log(end)) / math.log(10))
+                # The text goes on after each word, and the urn grows by a word at each draw.
+                going_on = len(found) * math.log(1 - end) + math.log(end)
+                drawing = going_on - (log_draws(math.log(urn), len(found)) if found else 0.0)
+                out["score"].append((float(built[at].sum()) + going_on) / math.log(10))
+                out["repeat"].append((log_draws(log_held[drawn], often).sum() + drawing) / math.log(10))
                 out["rest"].append([{"word": w, "times": n} for w, n in rare.items()])
             return {id: rows[id], held_out: rows[held_out]} | out
 
@@ -177,7 +179,7 @@ def score_texts(
 
     kind = docs.schema[id].dataType.simpleString()
     schema = (
-        f"`{id}` {kind}, `{held_out}` boolean, n_tokens bigint, known bigint, base double, score double, "
+        f"`{id}` {kind}, `{held_out}` boolean, n_tokens bigint, known bigint, base double, score double, repeat double, "
         "rest array<struct<word:binary,times:bigint>>"
     )
     partly = map_rows(docs.select(id, held_out, text), schema, start_texts)
@@ -190,7 +192,8 @@ def score_texts(
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rest_known"),
             F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / F.lit(float(total)))).alias("rest_base"),
-            (F.sum(log_draws(F.col("log_held"), F.col("times"), F)) / math.log(10)).alias("rest_score"),
+            (F.sum(F.col("times") * F.col("built")) / math.log(10)).alias("rest_score"),
+            (F.sum(log_draws(F.col("log_held"), F.col("times"), F)) / math.log(10)).alias("rest_repeat"),
         )
     )
     added = lambda own, more: F.col(own) + F.coalesce(F.col(more), F.lit(0))
@@ -202,4 +205,5 @@ def score_texts(
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         added("base", "rest_base").alias("base_score"),
         added("score", "rest_score").alias("score"),
+        added("repeat", "rest_repeat").alias("repeat_score"),
     )

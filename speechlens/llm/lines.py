@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlens.llm.common import stored
+from speechlens.llm.common import stored, unused
 
 WINDOW = 3
 WHITE = " \t\r\f\v"
@@ -20,7 +20,8 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """Remove every three-line passage from all places but its first.
 
     The first place is the one with the smallest id and then the smallest line
-    number; a null id comes before all others. Lines are compared without the
+    number; a null id comes before all others. Where a later place overlaps the
+    first, only the lines after it are removed. Lines are compared without the
     white space around them, and lines of white space are passed over. The
     text is replaced, ``removed_lines`` lists the numbers (from 0) of the lines
     taken out, and all rows and other columns are kept, also where no text is
@@ -45,22 +46,26 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     )
     windows = stored(windows.distinct(), "windows")
     repeated = windows.groupBy("window").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    same_text = F.col("place.id").eqNullSafe(F.col("kept.id")) & (F.col("place.version") == F.col("kept.version"))
     covered = (
         windows.join(repeated, "window")
         .where("place <> kept")
-        .select("place.id", "place.version", F.explode(F.sequence("place.first", "place.last")).alias("line"))
+        .select("place.*", F.when(same_text, F.greatest("place.first", F.col("kept.last") + 1)).otherwise(F.col("place.first")).alias("begin"))
+        .where("begin <= last")
+        .select("id", "version", F.explode(F.sequence("begin", "last")).alias("line"))
         .groupBy("id", "version")
         .agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
     )
     covered = stored(covered, "covered")
+    other_id, other_version = unused(docs, "_id", "_version")
     everything = F.split(text, "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(everything) - 1), F.col("removed_lines"))
     return (
         docs.drop("removed_lines")
         .join(
             # Never broadcast: what is removed grows with the corpus, so the join is the same at every size.
-            covered.withColumnsRenamed({"id": "_id", "version": "_version"}).hint("merge"),
-            F.col(id).eqNullSafe(F.col("_id")) & (version == F.col("_version")),
+            covered.withColumnsRenamed({"id": other_id, "version": other_version}).hint("merge"),
+            F.col(id).eqNullSafe(F.col(other_id)) & (version == F.col(other_version)),
             "left",
         )
         .withColumn(

@@ -1,7 +1,8 @@
 """Quality rules that work on lines first and on documents second.
 
 Every line is held against rules for punctuation, navigation and boilerplate;
-menus show in several short lines after each other that no punctuation closes.
+menus show in several short lines after each other that no punctuation closes
+and some of which are typical of menus.
 Lines that fail are removed, and a document that loses too much of its text
 this way is rejected, as are very short documents and those that mostly repeat
 themselves.
@@ -29,15 +30,25 @@ MAX_STUTTERS = 0.3
 # Shorter lines are titles, signatures and the like; the marks of a single word prove nothing.
 MIN_LINE_WORDS = 3
 
-# So many consecutive entries make a menu; fewer may be a title, a signature or an address.
+# So many consecutive entries can make a menu; fewer may be a title, a signature or an address.
 MENU_LINES = 5
+# Lists of ingredients, names or places look the same, so a menu has two or more of these entries, lower case.
+MENU_ENTRIES = frozenset((
+    "home", "homepage", "about", "about us", "contact", "contact us", "log in", "login", "sign in", "sign up",
+    "register", "my account", "search", "menu", "site map", "sitemap", "help", "faq", "news", "blog", "press", "jobs",
+    "careers", "shop", "cart", "products", "services", "privacy", "terms", "cookies", "next", "previous", "share",
+    "startseite", "über uns", "kontakt", "impressum", "anmelden", "suche", "warenkorb", "datenschutz",
+    "accueil", "à propos", "connexion", "recherche", "panier", "mentions légales",
+    "inicio", "sobre nosotros", "contacto", "iniciar sesión", "buscar", "carrito", "aviso legal",
+))
 # An entry has no more words and characters. Lines of scripts without spaces have few words, but more characters.
 ENTRY_WORDS, ENTRY_CHARS = 3, 40
 
 WINDOW = 5
 _WHITE = " \t\n\r\x0b\x0c"
 _MARKS = re.compile(r"[#*$%&|<>]+|!!+")
-# Phrases of page furniture, lower case.
+# Phrases of page furniture, lower case. A line fails if they have at least this share of its words; prose may name them.
+MIN_BOILERPLATE = 0.25
 BOILERPLATE = (
     "accept all cookies",
     "all rights reserved",
@@ -57,9 +68,10 @@ _BEHIND = _WHITE + "\"')]”’»“」』）"
 
 def line_fails(line: str) -> bool:
     """Whether a line is navigation, decoration or boilerplate rather than prose."""
-    if _BOILERPLATE.search(line.lower()):
-        return True
     words = line.split()
+    furniture = sum(len(phrase.split()) for phrase in _BOILERPLATE.findall(line.lower()))
+    if furniture and furniture >= MIN_BOILERPLATE * len(words):
+        return True
     if len(words) < MIN_LINE_WORDS:
         return False
     stutters = sum(map(eq, words, words[1:]))
@@ -78,7 +90,7 @@ def failing_lines(lines: list[str]) -> list[bool]:
     begin = 0
     for end, entry in enumerate([*map(is_entry, lines), False]):
         if not entry:
-            if end - begin >= MENU_LINES:
+            if end - begin >= MENU_LINES and sum(x.strip(_WHITE).lower() in MENU_ENTRIES for x in lines[begin:end]) > 1:
                 failing[begin:end] = [True] * (end - begin)
             begin = end + 1
     return failing

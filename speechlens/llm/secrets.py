@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlens.llm.common import add_columns, stored
+from speechlens.llm.common import add_columns, stored, unused
 
 # Kind, pattern, group that holds the secret, least length of the secret. Matches that are too short are dropped
 # after matching, so they still use up their text.
@@ -82,35 +82,36 @@ def scan_secrets(
             F.substring(F.sha2(s["secret"], 256), 1, 32).alias("hash"),
         ),
     )
-    found = stored(found.drop(text).withColumn("secrets", hashed).withColumn("_row", F.monotonically_increasing_id()), "secrets")
+    row, known_here = unused(docs, "_row", "_known")
+    found = stored(found.drop(text).withColumn("secrets", hashed).withColumn(row, F.monotonically_increasing_id()), "secrets")
     each = found.select(
-        "_row",
+        row,
         F.col(owner).alias("owner"),
         F.col(repository).alias("repository"),
         F.posexplode("secrets").alias("_at", "s"),
-    ).select("_row", "_at", "owner", "repository", "s.hash")
+    ).select(row, "_at", "owner", "repository", "s.hash")
 
     def spread(of: str, name: str) -> DataFrame:
         return each.groupBy("hash", of).agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("*").alias(name))
 
     known = spread("owner", "owners").join(spread("repository", "repositories"), "hash")
     judged = (
-        each.select("_row", "_at", "hash")
+        each.select(row, "_at", "hash")
         .join(known, "hash")
-        .groupBy("_row")
-        .agg(F.array_sort(F.collect_list(F.struct("_at", "owners", "repositories"))).alias("_known"))
+        .groupBy(row)
+        .agg(F.array_sort(F.collect_list(F.struct("_at", "owners", "repositories"))).alias(known_here))
     )
     merged = F.zip_with(
         "secrets",
-        "_known",
+        known_here,
         lambda s, k: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), k["owners"].alias("owners"),
             k["repositories"].alias("repositories"), (k["owners"] < shared_owners).alias("live"),
         ),
     )
     return (
-        found.join(judged, "_row", "left")
-        .withColumn("_known", F.coalesce("_known", F.array().cast("array<struct<_at:int,owners:bigint,repositories:bigint>>")))
+        found.join(judged, row, "left")
+        .withColumn(known_here, F.coalesce(known_here, F.array().cast("array<struct<_at:int,owners:bigint,repositories:bigint>>")))
         .withColumn("secrets", merged)
-        .drop("_row", "_known")
+        .drop(row, known_here)
     )

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechlens.llm.common import stored
+from speechlens.llm.common import stored, unused
 
 DAMPING = 0.85
 STEPS = 20
@@ -105,10 +105,11 @@ def filter_urls(
     """
     new = ("host", "path", "rule", "verdict", "trust", "distrust")
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in (*new, html)]
+    fitting, other = unused(pages, "_rule", "_host")
     judged = pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    judged = judged.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn(fitting, fitting_rule(F.col("host"), F.col("path"), rules))
 
-    counted = judged.where("_rule IS NOT NULL").groupBy("host", F.col("_rule.verdict").alias("verdict")).agg(F.count("*").alias("n"))
+    counted = judged.where(F.col(fitting).isNotNull()).groupBy("host", F.col(f"{fitting}.verdict").alias("verdict")).agg(F.count("*").alias("n"))
     counted = stored(counted, "settled")
     links = stored(host_links(pages, url, html), "links")
     ranks = []
@@ -121,14 +122,14 @@ def filter_urls(
         rank = personalised_rank(own.select("host", (F.col("n") / total).alias("mass")), edges)
         ranks.append(rank.withColumnRenamed("rank", name))
     hosts = ranks[0].join(ranks[1], "host", "full").fillna(0.0, ["trust", "distrust"])
-    hosts = stored(hosts, "host-ranks").withColumnRenamed("host", "_host")
+    hosts = stored(hosts, "host-ranks").withColumnRenamed("host", other)
     by_host = F.when(F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust")), "block").otherwise("allow")
-    return judged.join(hosts, F.col("host") == F.col("_host"), "left").select(
+    return judged.join(hosts, F.col("host") == F.col(other), "left").select(
         *kept,
         "host",
         "path",
-        F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", by_host).alias("verdict"),
+        F.col(f"{fitting}.rule").alias("rule"),
+        F.coalesce(f"{fitting}.verdict", by_host).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"),
         F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
     )

@@ -75,6 +75,25 @@ def test_near_duplicate_groups_of_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_several_fingerprints_find_near_copies(spark):
+    picked = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [picked.choices(words, k=picked.randrange(150, 900)) for _ in range(120)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    for i, text in enumerate(texts):
+        changed = list(text)
+        for at in picked.sample(range(len(text)), max(1, len(text) // 100)):
+            changed[at] = picked.choice(words)
+        rows.append((1000 + i, " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs, prints=20).collect()}
+    assert all(found[i] == i for i in range(120)), "texts that are no copies are kept apart"
+    assert all(found[1000 + i] in (i, 1000 + i) for i in range(120))
+    assert sum(found[1000 + i] == i for i in range(120)) >= 0.9 * 120
+    one = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    assert all(found[i] == found[c] for i, c in one.items())
+
+
 def test_repeated_passages_stay_in_their_first_place(spark):
     passage = "first line of it\n  second line\n\nthird line"
     rows = [
@@ -86,13 +105,15 @@ def test_repeated_passages_stay_in_their_first_place(spark):
         (6, ""),
         (7, "a\nb\nc\nd"),
         (8, "x\nb\nc\nd\ny"),
+        (9, "ha\nha\nha\nha\n\nha\nend"),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed_lines", F.lit("clash"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({c: F.lit("clash") for c in ("removed_lines", "_id", "_version", "line")})
     found = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
     assert len(found) == len(rows)
     assert {k: r.text for k, r in found.items()} == {
         1: passage, 2: "own start\nown end", 3: "fourth", 4: "second line\nthird line", 5: None, 6: "",
-        7: "a\nb\nc\nd", 8: "x\ny",
+        7: "a\nb\nc\nd", 8: "x\ny", 9: "ha\nha\nha\nend",
     }
     assert found[8].removed_lines == [1, 2, 3] and found[1].removed_lines == []
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
@@ -113,6 +134,19 @@ def test_reordered_benchmark_items_are_found(spark):
     found = decontamination.find_contamination(docs, benchmark).collect()
     assert sorted((str(r.doc_id), r.item_id, r.covered_words) for r in found) == [("1", 7, 40), ("1", 7, 40), ("None", 7, 40)]
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
+    same_names = decontamination.find_contamination(docs, benchmark.withColumnRenamed("item_id", "doc_id"), item_id="doc_id")
+    assert same_names.columns[:2] == ["doc_id", "item_doc_id"] and same_names.count() == 3
+
+
+def test_items_that_share_a_common_phrase_cost_no_tiles(monkeypatch):
+    begin = "which of the following statements is"
+    items = [(i, f"{begin} " + " ".join(f"w{i}x{j}" for j in range(12))) for i in range(500)]
+    index = decontamination.BenchmarkIndex(items)
+    laid = []
+    tile = decontamination.tile
+    monkeypatch.setattr(decontamination, "tile", lambda *args: laid.append(args) or tile(*args))
+    assert index.coverage(f"{begin} it {items[3][1]} {begin}", 0.6) == [(3, 18, 18)] and len(laid) == 1
+    assert len(index.coverage(begin)) == 500
 
 
 def test_decisions_meet_only_the_rows_they_were_made_on(spark, tmp_path):
