@@ -46,10 +46,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return _with_text(left, docs.columns)
 
 
+# By one fingerprint, most copies with a hundredth of their words changed would stay.
+FINGERPRINTS = 20
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id. A row without id stays."""
     keyed = _keyed(docs)
-    groups = stored(near_duplicate_groups(keyed, id="_key"), "groups").where("NOT _key.unnamed")
+    groups = stored(near_duplicate_groups(keyed, id="_key", prints=FINGERPRINTS), "groups").where("NOT _key.unnamed")
     # Stored, so Spark knows its size and moves the documents' texts only if it is large.
     others = stored(groups.where("_key <> component_id").select("_key").distinct(), "others")
     left = keyed.join(others, "_key", "left_anti")
