@@ -18,13 +18,14 @@ CLOSING_MARKS = ".!?;;…"
 SPLIT_OFF = "()?!.,"
 
 _MARKS = "[" + "".join("\\" + c if c in ".?" else c for c in CLOSING_MARKS) + "]"
-SENTENCE_BREAK = f"(?<={_MARKS})(?=\\s)|\\r\\n|\\n|\\r"
+# (?U): all Unicode white space, such as the no-break space, counts.
+SENTENCE_BREAK = f"(?U)(?<={_MARKS})(?=\\s)|\\r\\n|\\n|\\r"
 _SPLIT = "[" + "".join("\\" + c for c in SPLIT_OFF) + "]"
-TOKEN_PATTERN = f"{_SPLIT}|[^\\s{''.join(chr(92) + c for c in SPLIT_OFF)}]+"
+TOKEN_PATTERN = f"(?U){_SPLIT}|[^\\s{''.join(chr(92) + c for c in SPLIT_OFF)}]+"
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def sentences(text: Column) -> Column:

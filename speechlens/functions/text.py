@@ -20,15 +20,15 @@ def _col(c: Column | str) -> Column:
 def year_of(sitting_date: Column | str) -> Column:
     """Year of a sitting: the third ``/``-separated field as an integer.
 
-    White space around the field is ignored. Null when the date is null, has
+    White space around the field, of whatever Unicode kind, is ignored. Null when the date is null, has
     fewer than three fields, or the field is not a whole number, so
     ``'12/03/2008'``, ``' 12/03/2008'`` and ``'2/3/2008'`` give 2008 while
     ``'2008'`` and ``'2008-03-12'`` give null.
     """
     field = F.get(F.split(_col(sitting_date), "/"), 2)
     return F.when(
-        field.rlike(r"^\s*[+-]?[0-9]+\s*$"),
-        F.regexp_replace(field, r"\s", "").try_cast("int"),
+        field.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"),
+        F.regexp_replace(field, r"(?U)\s", "").try_cast("int"),
     ).cast("int")
 
 
@@ -44,7 +44,7 @@ def sitting_day(sitting_date: Column | str) -> Column:
     Day and month take one or two digits, the year four; white space around the
     value is ignored. Any other form, or an impossible date, gives null.
     """
-    trimmed = F.regexp_replace(_col(sitting_date), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_col(sitting_date), r"(?U)^\s+|\s+$", "")
     return F.when(
         trimmed.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
         F.try_to_date(trimmed, "d/M/yyyy"),
