@@ -176,6 +176,8 @@ def near_duplicate_groups(
     members = owners.join(
         connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
     ).withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored on both sides, so that Spark can split the join where one group has very many fingerprints.
+    members = stored(members, "members")
+    smallest = stored(members.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
     groups = members.join(smallest, "component").select("fingerprint", "component_id")
     return found.join(groups, "fingerprint").select(id, "fingerprint", "component_id")
