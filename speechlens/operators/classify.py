@@ -9,6 +9,7 @@ the same split and all rows of a speech land on one side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +18,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechlens.operators.relational import dense_index
 from speechlens.operators.topics import TfidfFeaturizer
 from speechlens.operators.weights import fit_vocabulary, slice_term_stats
 
@@ -56,8 +58,8 @@ def train_vocabulary(train: DataFrame, text: str = "speech_processed") -> TfidfF
     return TfidfFeaturizer.from_vocabulary(fit_vocabulary(slice_term_stats(docs, [], text), n_docs))
 
 
-def fit_party_forest(train: DataFrame, categorical: list[str]) -> PartyModel:
-    """Random forest on indexed categorical columns plus TF-IDF words, all fitted on ``train``.
+def fit_party_forest(train: DataFrame, categorical: list[str], numeric: Sequence[str] = ()) -> PartyModel:
+    """Random forest on indexed categorical and plain numeric columns plus TF-IDF words, all fitted on ``train``.
 
     ``maxBins`` is derived from the largest number of codes among the
     categorical columns, so every category can get its own bin.
@@ -72,7 +74,7 @@ def fit_party_forest(train: DataFrame, categorical: list[str]) -> PartyModel:
     )
     widest = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
     max_bins = max(32, max(widest) + 2)
-    assembler = VectorAssembler(inputCols=[f"{c}_code" for c in categorical] + ["words"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*(f"{c}_code" for c in categorical), *numeric, "words"], outputCol="features")
     forest = RandomForestClassifier(
         numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, maxBins=max_bins, seed=FOREST_SEED, labelCol="label"
     )
@@ -94,3 +96,33 @@ def fit_text_classifier(train: DataFrame) -> PartyModel:
 def majority_label(train: DataFrame) -> str:
     """The most frequent training party; ties go to the first in binary string order."""
     return train.groupBy(LABEL).count().orderBy(F.desc("count"), F.asc(LABEL)).first()[LABEL]
+
+
+def shuffled_accuracy(model: PartyModel, test: DataFrame, features: Sequence[str], id: str, rounds: int = 5) -> DataFrame:
+    """``(feature, accuracy, shuffled_accuracy, loss)``: what the model's accuracy on ``test`` owes to each feature.
+
+    In every round the test rows stand in a random order, and each takes the
+    feature's value from the row before it (the first from the last). What is
+    lost without the feature's own values, on average, is its loss. All rounds
+    and features are predicted in one pass; ``id`` must name the rows.
+    """
+    accuracy = F.avg((F.col(LABEL) == F.col("predicted_party")).cast("double"))
+    whole = model.predict(test).agg(accuracy).first()[0]
+    columns = [id, *features]
+    mixed = None
+    for turn in range(rounds):
+        order = test.select(*columns, LABEL, F.xxhash64(F.lit(turn), id).alias("_order"))
+        order = dense_index(order, ["_order", id], "_place")
+        n = order.select(F.count(F.lit(1))).scalar()
+        donors = order.select(((F.col("_place") + 1) % n).alias("_place"), F.struct(*features).alias("_donor"))
+        each = order.join(donors, "_place").select("*", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+        own = [F.when(F.col("feature") == c, F.col(f"_donor.{c}")).otherwise(F.col(c)).alias(c) for c in features]
+        each = each.select("feature", LABEL, *own)
+        mixed = each if mixed is None else mixed.union(each)
+    found = model.predict(mixed).groupBy("feature").agg(accuracy.alias("shuffled_accuracy"))
+    return found.select(
+        "feature",
+        F.lit(whole).cast("double").alias("accuracy"),
+        "shuffled_accuracy",
+        (F.lit(whole) - F.col("shuffled_accuracy")).alias("loss"),
+    )

@@ -140,6 +140,23 @@ def word_scores(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stats.select(*keys, "term", score.alias("S"), "phrases")
 
 
+def without_variants(best: Column, k: int, likeness: float) -> Column:
+    """The first ``k`` structs (``order``, ``phrase``, ``score``) of a sorted array that are no variants of earlier ones."""
+
+    def variant(a: Column, b: Column) -> Column:
+        longer = F.greatest(F.length(a["phrase"]), F.length(b["phrase"]))
+        return F.levenshtein(a["phrase"], b["phrase"]) <= (1 - likeness) * longer
+
+    none = F.array().cast("array<struct<order:double, phrase:string, score:double>>")
+    return F.aggregate(
+        best,
+        none,
+        lambda kept, new: F.when(
+            (F.size(kept) < k) & ~F.exists(kept, lambda old: variant(old, new)), F.array_append(kept, new)
+        ).otherwise(kept),
+    )
+
+
 def keyphrases(
     docs: DataFrame,
     keys: Sequence[str],
@@ -148,9 +165,13 @@ def keyphrases(
     k: int = TOP_K,
     threshold: float = THRESHOLD,
     max_words: int = MAX_WORDS,
+    likeness: float | None = None,
 ) -> DataFrame:
     """``(keys..., rank, keyphrase, score)``: each document's best ``k`` phrases scoring under ``threshold``.
 
+    With a ``likeness``, phrases of which a better one is at least so like (by
+    the share of letters that need no edit) are variants of it and left out.
+
     ``keys`` must identify a row. Phrases rank by score rounded to 9 decimals,
     then by phrase. All groups lie within one document, so if ``docs`` comes
     partitioned by ``keys`` (as after dropping duplicates on them), nothing is
@@ -166,5 +187,9 @@ def keyphrases(
     n = F.col("ptf")
     scored = summed.select(*keys, "phrase", (F.exp(F.col("logs") / n) / (n * (1 + F.col("total") / n))).alias("score"))
     order = [F.round("score", 9).asc(), F.asc("phrase")]
-    ranked = top_k_per_group(scored.where(F.col("score") < threshold), keys, order, k)
+    scored = scored.where(F.col("score") < threshold)
+    if likeness is not None:
+        best = F.array_sort(F.collect_list(F.struct(F.round("score", 9).alias("order"), "phrase", "score")))
+        scored = scored.groupBy(*keys).agg(best.alias("best")).select(*keys, F.inline(without_variants(F.col("best"), k, likeness)))
+    ranked = top_k_per_group(scored, keys, order, k)
     return ranked.select(*keys, F.col("rank").cast("int"), F.col("phrase").alias("keyphrase"), "score")

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlens.operators.classify import LABEL, fit_party_forest, fit_text_classifier, majority_label
+from speechlens.operators.classify import (
+    LABEL,
+    fit_party_forest,
+    fit_text_classifier,
+    majority_label,
+    shuffled_accuracy,
+)
 from speechlens.plans.vectors import split_of
 from speechlens.session import materialize, new_work_dir
 from speechlens.sources.ingest import latest_versions
@@ -70,6 +76,20 @@ def party_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def party_prediction_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the party prediction rests on: the held-out accuracy lost when one feature's values are shuffled.
+
+    ``noise`` is a column of random numbers; what it seems to lose shows how
+    far the others' losses can be due to chance.
+    """
+    rows = _complete_latest(spark, data_dir)
+    noise = F.pmod(F.xxhash64(F.lit("noise"), "speech_id"), F.lit(1 << 20)).cast("double")
+    rows = rows.withColumn("noise", noise)
+    model = fit_party_forest(rows.where(F.col("split") == "train"), FEATURE_COLUMNS, ["noise"])
+    features = [*FEATURE_COLUMNS, "speech_processed", "noise"]
+    return shuffled_accuracy(model, rows.where(F.col("split") == "test"), features, "speech_id")
+
+
 def predict_party_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party predicted from the cleaned words alone, for each held-out speech."""
     out = new_work_dir(spark, "party-text")

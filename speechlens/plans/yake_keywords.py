@@ -35,6 +35,17 @@ def speech_yake_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _speech_keyphrases(spark, data_dir, versions)
 
 
+def merged_speech_keyphrases(spark: SparkSession, data_dir: str, likeness: float = 0.85) -> DataFrame:
+    """Each speech version's ten best YAKE keyphrases, near-equal variants merged into the better one.
+
+    So "budget law" and "budget laws" take one place. Two phrases are variants
+    if at most 15 % of the longer one's letters must change to get the other.
+    """
+    versions = distinct_versions(speeches(spark, data_dir, VERSION + ["speech"]))
+    stop = stop_word_array(read_table(spark, data_dir, "stopwords"), fold=False)
+    return keyphrases(versions, VERSION, stop, likeness=likeness)
+
+
 COMBINE = {"sum": F.sum, "min": F.min, "avg": F.avg}
 
 

@@ -23,6 +23,7 @@ from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
+MERGE_REPORT = "merge-report"
 # Stands for a missing value in CSV exports, which tells it from an empty one.
 CSV_NULL = "\\N"
 
@@ -88,8 +89,8 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
     The newest version of each speech wins over both parts; stale rows (older
     than what is stored) and repeats change nothing, so merging the same batch
     twice gives the same tables. Quarantined versions take part, so a bad
-    newest version still hides an older good one. Returns, over the
-    speeches the batch carries, how many were inserted, updated or left
+    newest version still hides an older good one. Returns, and writes beside
+    the tables, how many of the batch's speeches were inserted, updated or left
     unchanged (stale or repeated rows).
     """
     stored = read_clean(spark, current_dir).select(*SPEECH_COLUMNS).unionByName(
@@ -116,7 +117,9 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
     stats = {r["_outcome"]: r["count"] for r in outcome.groupBy("_outcome").count().collect()}
     clean, bad = split_clean(outcome.select(*SPEECH_COLUMNS))
     write_tables(clean, bad, out_dir)
-    return {k: int(stats.get(k, 0)) for k in ("inserted", "updated", "unchanged")}
+    report = {k: int(stats.get(k, 0)) for k in ("inserted", "updated", "unchanged")}
+    spark.createDataFrame(list(report.items()), "outcome string, speeches long").write.mode("overwrite").parquet(f"{out_dir}/{MERGE_REPORT}")
+    return report
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
