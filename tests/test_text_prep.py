@@ -5,7 +5,10 @@ import unicodedata
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from speechlens.functions.sentences import sentence_tokens, sentences
+from speechlens.functions.text import sitting_day, year_of
 from speechlens.plans import text_prep
 from tests.helpers import data_dir
 
@@ -121,3 +124,11 @@ def test_preprocess_ignores_case_accents_and_form(spark):
     rows = {r.speech_id: r.processed for r in text_prep.clean_transcripts(df, stop).collect()}
     assert rows[1] == rows[2] == "καλημερα νομος ψηφοι"
     assert rows[3] is None
+
+
+def test_unicode_white_space_counts(spark):
+    nbsp = " "
+    df = spark.createDataFrame([(f"12/03/2008{nbsp}", f"One.{nbsp}Two three.{nbsp}")], "sitting_date string, speech string")
+    found = df.select(year_of("sitting_date"), sitting_day("sitting_date").cast("string"), sentences(F.col("speech"))).first()
+    assert tuple(found) == (2008, "2008-03-12", ["One.", "Two three."])
+    assert df.select(sentence_tokens(F.lit(f"Two{nbsp}three."))).first()[0] == ["Two", "three", "."]
