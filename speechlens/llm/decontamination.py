@@ -114,13 +114,20 @@ class BenchmarkIndex:
         known = np.flatnonzero(foreign[self.width :] == foreign[: -self.width])
         low = np.searchsorted(self.hashes, hashes[known], "left")
         high = np.searchsorted(self.hashes, hashes[known], "right")
-        shared = np.unique(np.stack([low, high])[:, high > low], axis=1)
-        entries = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in shared.T)])
+        hit = high > low
+        if not hit.any():
+            return []
+        known, low, high = known[hit], low[hit], high[hit]
+        # Each run that the text has, once.
+        begins, at = np.unique(low, return_index=True)
+        entries = np.concatenate([np.arange(a, b) for a, b in zip(begins.tolist(), high[at].tolist(), strict=True)])
         runs = np.bincount(self.owners[entries], minlength=len(self.sizes))
         entries = entries[(runs * self.width >= least * self.lengths)[self.owners[entries]]]
+        if not len(entries):
+            return []
         low, high = np.searchsorted(entries, low), np.searchsorted(entries, high)
         seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for at, a, b in zip(known[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist(), strict=True):
+        for at, a, b in zip(known.tolist(), low.tolist(), high.tolist(), strict=True):
             for k in entries[a:b].tolist():
                 seeds[int(self.owners[k])].append((at, int(self.places[k])))
         return [(*self.sizes[o][:1], tile(pairs, self.width), self.sizes[o][1]) for o, pairs in seeds.items()]
