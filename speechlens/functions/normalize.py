@@ -13,8 +13,10 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 @lru_cache(maxsize=1)
@@ -33,6 +35,12 @@ def accent_folding_table() -> tuple[str, str]:
     return "".join(sources), "".join(targets)
 
 
+@F.pandas_udf(StringType())
+def decomposed(text: pd.Series) -> pd.Series:
+    """Text in decomposed Unicode form, letters that fall into several letters included (null stays null)."""
+    return text.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
+
+
 def fold_accents(text: Column) -> Column:
     """Text with accents removed: precomposed letters folded, combining marks deleted."""
     sources, targets = accent_folding_table()

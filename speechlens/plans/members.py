@@ -32,6 +32,18 @@ def member_spellings(rows: DataFrame) -> DataFrame:
     return names.select("member_name", F.trim(spaced).alias("member")).where("member <> ''")
 
 
+def with_members(rows: DataFrame) -> DataFrame:
+    """Add ``member``, the one name that ``member_name`` stands for; null where it names nobody.
+
+    The spellings are written beside the checkpoints of the session, so that
+    Spark knows their size when it joins them.
+    """
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "member-spellings")
+    member_spellings(rows).write.parquet(path)
+    return rows.join(spark.read.parquet(path), "member_name", "left")
+
+
 def _runs(rows: DataFrame, value: str, within: list[str], order: list[str], name: str) -> DataFrame:
     """Number the runs of equal ``value`` of each group in ``name``, from 1."""
     group = Window.partitionBy(*within).orderBy(*order)
@@ -45,17 +57,14 @@ def member_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Speeches are first reduced to runs within a member's day and those are
     then joined across days, so no task sees more than one day's speeches or
-    one row per day and run, however much a member speaks. The spellings are
-    written beside the checkpoints of the session.
+    one row per day and run, however much a member speaks.
     """
     columns = ["speech_id", "loaded_at", "member_name", "sitting_date", "political_party"]
     rows = latest_versions(speeches(spark, data_dir, columns), columns)
-    path = new_work_dir(spark, "member-spellings")
-    member_spellings(rows).write.parquet(path)
     rows = (
-        rows.join(spark.read.parquet(path), "member_name")
+        with_members(rows)
         .withColumn("day", sitting_day("sitting_date"))
-        .where("political_party IS NOT NULL AND day IS NOT NULL")
+        .where("member IS NOT NULL AND political_party IS NOT NULL AND day IS NOT NULL")
         .select("member", "day", "speech_id", "political_party")
     )
     in_day = _runs(rows, "political_party", ["member", "day"], ["speech_id"], "run")
@@ -68,10 +77,16 @@ def member_party_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB expression for the one name that a stored spelling stands for.
+MEMBER_SQL = (
+    "trim(regexp_replace(nfc_normalize(member_name), "
+    "'[\\s\\x{85}\\x{a0}\\x{2000}-\\x{200a}\\x{202f}\\x{3000}]+', ' ', 'g'))"
+)
+
 MEMBER_PARTY_HISTORY_SQL = f"""
 WITH l AS (SELECT * FROM speeches QUALIFY row_number() OVER (PARTITION BY speech_id ORDER BY loaded_at DESC) = 1),
 r AS (
-  SELECT trim(regexp_replace(nfc_normalize(member_name), '[\\s\\x{{85}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{202f}}\\x{{3000}}]+', ' ', 'g')) AS member,
+  SELECT {MEMBER_SQL} AS member,
     {SITTING_DAY_SQL} AS day, speech_id, political_party
   FROM l WHERE political_party IS NOT NULL
 ),

@@ -26,6 +26,16 @@ QUARANTINE = "quarantine"
 MERGE_REPORT = "merge-report"
 # Stands for a missing value in CSV exports, which tells it from an empty one.
 CSV_NULL = "\\N"
+# CSV whose values read back as they were written: quotes, line ends and white space at the edges included.
+CSV_FORMAT = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "nullValue": CSV_NULL,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def latest_versions(df: DataFrame, columns: list[str] = SPEECH_COLUMNS) -> DataFrame:
@@ -124,17 +134,7 @@ def merge_speeches(spark: SparkSession, current_dir: str, batch: DataFrame, out_
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write speech rows as headed CSV files into a new folder, quoting every value and trimming none."""
-    (
-        df.select(*SPEECH_COLUMNS)
-        .write.option("header", True)
-        .option("quoteAll", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", CSV_NULL)
-        .option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+    df.select(*SPEECH_COLUMNS).write.options(**CSV_FORMAT).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -148,14 +148,11 @@ def read_csv_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """
     parsed = (
         spark.read.schema(T.StructType([*SPEECH_SCHEMA, T.StructField("record", T.StringType())]))
-        .option("header", True)
+        .options(**CSV_FORMAT)
         .option("multiLine", True)
-        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "record")
         .option("columnPruning", False)
-        .option("nullValue", CSV_NULL)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
     bad = F.col("record").isNotNull() | F.col("speech_id").isNull() | F.col("loaded_at").isNull()

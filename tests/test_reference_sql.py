@@ -58,6 +58,7 @@ CASES = [
     ("contrast", "monthly_term_surges", "MONTHLY_TERM_SURGES_SQL"),
     ("search", "speech_search", "SPEECH_SEARCH_SQL"),
     ("members", "member_party_history", "MEMBER_PARTY_HISTORY_SQL"),
+    ("reuse", "reused_passages", "REUSED_PASSAGES_SQL"),
 ]
 
 
