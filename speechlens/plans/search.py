@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from speechlens.functions.text import tokens
 from speechlens.operators.relational import top_k_per_group
 from speechlens.plans.common import TOKENS_SQL
+from speechlens.plans.text_prep import stop_word_array
 from speechlens.session import materialize
 from speechlens.sources.ingest import latest_versions
 from speechlens.sources.tables import read_table, speeches
@@ -24,12 +25,20 @@ def search(docs: DataFrame, queries: DataFrame, id: str, query: str, text: str =
     answered in one pass: tokens that no query asks for are dropped by the
     join with the terms before anything is shuffled.
     """
-    docs = docs.select(id, tokens(text).alias("_t")).where(F.size("_t") > 0)
+    docs = docs.select(id, tokens(text).alias("_t"))
+    return search_tokens(docs.select(id, F.size("_t").alias("len"), "_t"), queries, id, query, k)
+
+
+def search_tokens(docs: DataFrame, queries: DataFrame, id: str, query: str, k: int = 10) -> DataFrame:
+    """As :func:`search`, over documents of (``id``, ``len`` in tokens, array ``_t``).
+
+    The array may lack tokens that no query asks for.
+    """
+    docs = docs.where("len > 0")
     asked = queries.select(query, "term").distinct()
-    corpus = docs.agg(F.count("*").alias("_n"), F.avg(F.size("_t")).alias("_avg"))
-    n, average = corpus.first()
+    n, average = docs.agg(F.count("*"), F.avg("len")).first()
     hits = (
-        docs.select(id, F.size("_t").alias("len"), F.explode("_t").alias("term"))
+        docs.select(id, "len", F.explode("_t").alias("term"))
         .join(asked.select("term").distinct(), "term")
         .groupBy(id, "len", "term")
         .agg(F.count("*").alias("tf"))
@@ -45,10 +54,20 @@ def search(docs: DataFrame, queries: DataFrame, id: str, query: str, text: str =
 
 
 def speech_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten speeches most relevant to each topic of the curated dictionary."""
-    columns = ["speech_id", "loaded_at", "member_name", "sitting_date", "speech_processed"]
-    docs = materialize(latest_versions(speeches(spark, data_dir, columns), columns))
-    found = search(docs, read_table(spark, data_dir, "topic_terms"), "speech_id", "topic")
+    """The ten speeches most relevant to each topic of the curated dictionary.
+
+    Texts are reduced to the dictionary's words as they are read, so choosing
+    each speech's latest version moves and stores those words only.
+    """
+    columns = ["speech_id", "loaded_at", "member_name", "sitting_date"]
+    topics = read_table(spark, data_dir, "topic_terms")
+    # Counted first and refused if it is no curated list: the words travel with every task.
+    words = stop_word_array(topics.select(F.col("term").alias("word")), fold=False)
+    rows = speeches(spark, data_dir, [*columns, "speech_processed"]).withColumn("_all", tokens("speech_processed"))
+    rows = rows.withColumn("len", F.size("_all")).withColumn("_words", words)
+    rows = rows.withColumn("_t", F.filter("_all", lambda t: F.array_contains("_words", t)))
+    docs = materialize(latest_versions(rows, [*columns, "len", "_t"]))
+    found = search_tokens(docs, topics, "speech_id", "topic")
     return found.join(docs, "speech_id").select("topic", "rank", "speech_id", "member_name", "sitting_date", "score")
 
 
