@@ -158,8 +158,10 @@ def cosine_for_pairs(
         cols += [F.col(s).alias(t) for s, t in extra.items()]
         return frame.select(*cols)
 
-    wa = renamed(weights, keys_a, {"term": "term", "weight": "_wa"})
-    wb = renamed(weights, keys_b, {"term": "term", "weight": "_wb"})
+    # Weights have many rows for each document, which their estimated size does not show. The hint keeps them from
+    # being broadcast.
+    wa = renamed(weights, keys_a, {"term": "term", "weight": "_wa"}).hint("merge")
+    wb = renamed(weights, keys_b, {"term": "term", "weight": "_wb"}).hint("merge")
     pair_keys = list(dict.fromkeys(list(keys_a) + list(keys_b)))
     dots = (
         pairs.select(*pair_keys)

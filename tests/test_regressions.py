@@ -43,3 +43,11 @@ def test_divergent_years_put_nulls_last_and_skip_null_keys(spark):
     }
     nulls = [i for i, s in enumerate(sims) if s is None]
     assert all(i >= len(sims) - len(nulls) for i in nulls)
+
+
+def test_cosines_never_broadcast_the_weights(spark, capsys):
+    weights = spark.createDataFrame([(1, "a", 1.0), (2, "a", 2.0)], "doc long, term string, weight double")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    cosine_for_pairs(weights, pairs, ["doc"], ["a"], ["b"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 2, plan
