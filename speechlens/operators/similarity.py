@@ -1,7 +1,7 @@
 """Similarity joins over sets and vectors without comparing all pairs.
 
-Documents are identified by one key column ``doc`` (a scalar or a struct, so a
-member-party profile with a null party is still a single, comparable key).
+Documents are identified by one key column ``doc``, a number or a string. Rows
+of pairs outnumber all others, so the key should be short.
 
 * Exact Jaccard join: prefix filtering. Terms are ordered rarest first; two
   sets with similarity at least t must share a term among the first
@@ -27,6 +27,7 @@ pair is false and every distance is exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -37,32 +38,94 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from speechlens.operators.relational import dense_index
+from speechlens.session import materialize
+
+# From candidate pairs, their documents, the numbers of each document's terms and the number of terms to a value for each pair.
+Measure = Callable[[pd.DataFrame, pd.DataFrame, list[np.ndarray], int], np.ndarray]
+SKETCH_WORDS = 8
 
 # ---------------------------------------------------------------- set joins
 
 
-def _set_sizes(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("doc").agg(F.count(F.lit(1)).alias("size"))
+def _measured(candidates: DataFrame, vectors: DataFrame, measure: Measure, name: str, block_size: int = 500) -> DataFrame:
+    """``(doc_a, doc_b, <name>)``: ``measure`` of each candidate pair, with one row of ``vectors`` for each document.
+
+    Documents are cut into blocks, and a group compares the candidates between
+    two blocks. A document is sent to each block that it has candidates in,
+    not to each candidate, so many similar documents cost little more than few.
+    """
+    candidates = materialize(candidates.select("doc_a", "doc_b"))
+    each = F.explode(F.array("doc_a", "doc_b")).alias("doc")
+    blocks = max(8, -(-candidates.select(each).distinct().count() // block_size))
+    a, b = (F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("doc_a", "doc_b"))
+    keyed = candidates.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"), "doc_a", "doc_b")
+    needed = keyed.select(F.col("low").alias("one"), F.col("high").alias("other"), each).distinct()
+    needed = needed.join(vectors.hint("merge"), "doc")
+
+    def run(pairs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        terms, numbers = np.unique(np.concatenate([np.empty(0, np.int64), *held["terms"]]), return_inverse=True)
+        columns = np.split(numbers, np.cumsum(held["terms"].map(len).to_numpy(dtype=int)))[:-1]
+        return pairs[["doc_a", "doc_b"]].assign(**{name: measure(pairs, held, columns, len(terms))})
+
+    schema = T.StructType([*candidates.schema.fields, T.StructField(name, T.DoubleType())])
+    return keyed.groupBy("low", "high").cogroup(needed.groupBy("one", "other")).applyInPandas(run, schema)
+
+
+def _jaccard() -> Measure:
+    def measure(pairs: pd.DataFrame, held: pd.DataFrame, columns: list[np.ndarray], n_terms: int) -> np.ndarray:
+        sets = dict(zip(held["doc"], columns, strict=True))
+        marked = np.zeros(n_terms, dtype=bool)
+        out = np.zeros(len(pairs))
+        others = pairs["doc_b"].to_numpy()
+        for doc, places in pairs.groupby("doc_a").indices.items():
+            marked[sets[doc]] = True
+            for i in places:
+                other = sets[others[i]]
+                shared = np.count_nonzero(marked[other])
+                out[i] = shared / (len(sets[doc]) + len(other) - shared)
+            marked[sets[doc]] = False
+        return out
+
+    return measure
+
+
+def _euclidean() -> Measure:
+    def measure(pairs: pd.DataFrame, held: pd.DataFrame, columns: list[np.ndarray], n_terms: int) -> np.ndarray:
+        place = {doc: i for i, doc in enumerate(held["doc"])}
+        # The last row is that of documents without terms.
+        dense = np.zeros((len(held) + 1, n_terms))
+        for i, (at, weights) in enumerate(zip(columns, held["weights"], strict=True)):
+            dense[i, at] = weights
+        out = np.zeros(len(pairs))
+        others = np.array([place.get(doc, -1) for doc in pairs["doc_b"]], dtype=int)
+        for doc, places in pairs.groupby("doc_a").indices.items():
+            apart = dense[others[places]] - dense[place.get(doc, -1)]
+            out[places] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+        return out
+
+    return measure
 
 
 def verify_jaccard(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(doc_a, doc_b, similarity)`` exact Jaccard similarity of candidate pairs."""
-    sizes = _set_sizes(sets)
-    inter = (
-        candidates.join(sets.select(F.col("doc").alias("doc_a"), "term"), "doc_a")
-        .join(sets.select(F.col("doc").alias("doc_b"), "term"), ["doc_b", "term"])
-        .groupBy("doc_a", "doc_b")
-        .agg(F.count(F.lit(1)).alias("_i"))
-    )
-    return (
-        inter.join(sizes.select(F.col("doc").alias("doc_a"), F.col("size").alias("_sa")), "doc_a")
-        .join(sizes.select(F.col("doc").alias("doc_b"), F.col("size").alias("_sb")), "doc_b")
-        .select(
-            "doc_a",
-            "doc_b",
-            (F.col("_i") / (F.col("_sa") + F.col("_sb") - F.col("_i"))).alias("similarity"),
-        )
-    )
+    """``(doc_a, doc_b, similarity)`` exact Jaccard similarity of candidate pairs that share a term.
+
+    Terms are compared by a 64-bit hash.
+    """
+    vectors = sets.groupBy("doc").agg(F.collect_list(F.xxhash64("term")).alias("terms"))
+    return _measured(candidates, vectors, _jaccard(), "similarity").where(F.col("similarity") > 0)
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``(doc, size, sketch)``: a set's size and 512 bits, each the parity of the number of terms that hash to it.
+
+    A term that only one of two sets has flips one bit, so two sketches never
+    differ in more bits than the sets differ in terms.
+    """
+    h = F.xxhash64(F.lit(3), "term")
+    bit = F.expr("shiftleft(1L, cast(pmod(_h, 64) AS int))")
+    word = F.pmod(F.shiftright("_h", 6), F.lit(SKETCH_WORDS))
+    words = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(SKETCH_WORDS)]
+    return sets.select("doc", h.alias("_h")).groupBy("doc").agg(F.count(F.lit(1)).alias("size"), F.array(*words).alias("sketch"))
 
 
 def prefix_candidates(sets: DataFrame, min_similarity: float, pair_filter: Column | None = None) -> DataFrame:
@@ -75,13 +138,13 @@ def prefix_candidates(sets: DataFrame, min_similarity: float, pair_filter: Colum
     ranked = sets.join(doc_freq, "term").withColumn(
         "_pos", F.row_number().over(Window.partitionBy("doc").orderBy("_df", "term"))
     )
-    sized = ranked.join(_set_sizes(sets), "doc")
+    sized = ranked.join(_sketches(sets), "doc")
     # The prefix is made one term longer than the bound whenever floating point
     # could round ceil(t * size) up, which can only add candidates.
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(min_similarity) - F.lit(1e-9)) + 1
     prefix = sized.where(F.col("_pos") <= prefix_len)
-    a = prefix.select(F.col("doc").alias("doc_a"), "term", F.col("size").alias("_sa"), F.col("_pos").alias("_pa"))
-    b = prefix.select(F.col("doc").alias("doc_b"), "term", F.col("size").alias("_sb"), F.col("_pos").alias("_pb"))
+    a = prefix.select(F.col("doc").alias("doc_a"), "term", F.col("size").alias("_sa"), F.col("_pos").alias("_pa"), F.col("sketch").alias("_ka"))
+    b = prefix.select(F.col("doc").alias("doc_b"), "term", F.col("size").alias("_sb"), F.col("_pos").alias("_pb"), F.col("sketch").alias("_kb"))
     cand = a.join(b, "term").where(F.col("doc_a") < F.col("doc_b"))
     # Positional filter: at the first term two sets share, they can share no
     # more than that term and what follows it in either set.
@@ -187,23 +250,14 @@ def projections(weights: DataFrame, docs: DataFrame, directions: DataFrame, tabl
 
 
 def euclidean_verify(candidates: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(doc_a, doc_b, distance)``: exact Euclidean distance of candidate pairs.
+    """``(doc_a, doc_b, distance)``: exact Euclidean distance of candidate pairs over a bounded vocabulary.
 
     Differences are taken term by term, so equal vectors have distance 0;
     subtracting a dot product from the norms would leave rounding errors.
     """
-    a = candidates.join(weights.select(F.col("doc").alias("doc_a"), "term", F.col("weight").alias("_w")), "doc_a")
-    b = candidates.join(weights.select(F.col("doc").alias("doc_b"), "term", (-F.col("weight")).alias("_w")), "doc_b")
-    squares = (
-        a.unionByName(b)
-        .groupBy("doc_a", "doc_b", "term")
-        .agg(F.sum("_w").alias("_d"))
-        .groupBy("doc_a", "doc_b")
-        .agg(F.sum(F.col("_d") * F.col("_d")).alias("_sq"))
-    )
-    return candidates.join(squares, ["doc_a", "doc_b"], "left").select(
-        "doc_a", "doc_b", F.sqrt(F.coalesce("_sq", F.lit(0.0))).alias("distance")
-    )
+    entry = F.collect_list(F.struct(F.xxhash64("term").alias("term"), F.col("weight").cast("double").alias("weight")))
+    vectors = weights.groupBy("doc").agg(entry.alias("_v")).select("doc", F.col("_v.term").alias("terms"), F.col("_v.weight").alias("weights"))
+    return _measured(candidates, vectors, _euclidean(), "distance")
 
 
 def squared_norms(weights: DataFrame, docs: DataFrame) -> DataFrame:

@@ -54,12 +54,22 @@ def profile_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     )
 
 
+def _numbered(weights: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(weights, profiles)`` with profiles numbered in their order, so that rows of pairs hold two numbers, not names."""
+    profiles = materialize(dense_index(docs, ["doc"], "i"))
+    numbered = weights.hint("merge").join(profiles, "doc").select(F.col("i").alias("doc"), "term", "weight")
+    return materialize(numbered), profiles
+
+
 def _profile_sets(weights: DataFrame) -> DataFrame:
     return weights.where(F.col("weight") > 0).select("doc", "term")
 
 
-def _named_pairs(pairs: DataFrame, value: str) -> DataFrame:
-    return pairs.select(
+def _named_pairs(pairs: DataFrame, profiles: DataFrame, value: str) -> DataFrame:
+    first = profiles.select(F.col("i").alias("a"), F.col("doc").alias("doc_a"))
+    second = profiles.select(F.col("i").alias("b"), F.col("doc").alias("doc_b"))
+    numbers = pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), value)
+    return numbers.join(first, "a").join(second, "b").select(
         F.col("doc_a.member_name").alias("member_a"),
         F.col("doc_a.political_party").alias("party_a"),
         F.col("doc_b.member_name").alias("member_b"),
@@ -75,49 +85,55 @@ def _jaccard_distance_pairs(pairs: DataFrame, max_distance: float) -> DataFrame:
 
 def similar_members_jaccard(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Profile pairs whose sets of weighted terms lie within Jaccard distance 0.1 (exact)."""
-    weights, _, _ = profile_vectors(spark, data_dir)
+    weights, docs, _ = profile_vectors(spark, data_dir)
+    weights, profiles = _numbered(weights, docs)
     # The candidate bound sits a hair below 1 - max_distance so that a pair
     # just inside the distance after floating-point subtraction is never pruned.
     pairs = jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9)
-    return _named_pairs(_jaccard_distance_pairs(pairs, max_distance), "distance")
+    return _named_pairs(_jaccard_distance_pairs(pairs, max_distance), profiles, "distance")
 
 
 def similar_members_euclidean(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Profile pairs whose TF-IDF vectors lie within Euclidean distance 1 (exact)."""
     weights, docs, vocab = profile_vectors(spark, data_dir)
-    return _named_pairs(euclidean_join(weights, docs, vocab, max_distance), "distance")
+    weights, profiles = _numbered(weights, docs)
+    numbers = profiles.select(F.col("i").alias("doc"))
+    return _named_pairs(euclidean_join(weights, numbers, vocab, max_distance), profiles, "distance")
 
 
 def similar_members_halves(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Jaccard-similar pairs between the first and the second half of the ordered profile list only."""
     weights, docs, _ = profile_vectors(spark, data_dir)
-    halves = half_split(dense_index(docs, ["doc"], "i"), "i")
+    weights, profiles = _numbered(weights, docs)
+    halves = half_split(profiles, "i")
     pairs = _jaccard_distance_pairs(jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9), max_distance)
     # doc_a < doc_b in the same order as the index, so doc_a is the first-half side.
     cross = (
-        pairs.join(halves.select(F.col("doc").alias("doc_a"), F.col("half").alias("_ha")), "doc_a")
-        .join(halves.select(F.col("doc").alias("doc_b"), F.col("half").alias("_hb")), "doc_b")
+        pairs.join(halves.select(F.col("i").alias("doc_a"), F.col("half").alias("_ha")), "doc_a")
+        .join(halves.select(F.col("i").alias("doc_b"), F.col("half").alias("_hb")), "doc_b")
         .where((F.col("_ha") == "A") & (F.col("_hb") == "B"))
     )
-    return _named_pairs(cross, "distance")
+    return _named_pairs(cross, profiles, "distance")
 
 
 def similar_members_minhash(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Approximate Jaccard join: MinHash band collisions, verified exactly."""
-    weights, _, _ = profile_vectors(spark, data_dir)
+    weights, docs, _ = profile_vectors(spark, data_dir)
+    weights, profiles = _numbered(weights, docs)
     sets = _profile_sets(weights)
     bands, rows = band_shape(1 - max_distance, 100)
     candidates = minhash_candidates(signatures_of(sets, 100), bands, rows)
-    return _named_pairs(_jaccard_distance_pairs(verify_jaccard(candidates, sets), max_distance), "distance")
+    return _named_pairs(_jaccard_distance_pairs(verify_jaccard(candidates, sets), max_distance), profiles, "distance")
 
 
 def similar_members_projection(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Approximate Euclidean join: random-projection bucket collisions, verified exactly."""
     weights, docs, vocab = profile_vectors(spark, data_dir)
-    buckets = buckets_of(weights, docs, vocab, tables=60, bucket_length=5.0)
+    weights, profiles = _numbered(weights, docs)
+    buckets = buckets_of(weights, profiles.select(F.col("i").alias("doc")), vocab, tables=60, bucket_length=5.0)
     candidates = projection_candidates(buckets, bands=20, rows=3)
     verified = euclidean_verify(candidates, weights)
-    return _named_pairs(verified.where(F.col("distance") < max_distance), "distance")
+    return _named_pairs(verified.where(F.col("distance") < max_distance), profiles, "distance")
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +160,7 @@ def near_duplicate_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The join runs over distinct word sets, not speeches: speeches with the
     same set (copies under other ids, repeated procedural texts) are one
-    document there, keyed by two independent 64-bit hashes of the sorted set,
+    document there, keyed by a 128-bit hash of the sorted set,
     so each set comparison is made once however many speeches share it.
     Speech pairs are expanded only at the end; speeches sharing a set pair at
     similarity 1.
@@ -153,7 +169,7 @@ def near_duplicate_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = (
         versions.select("speech_id", F.array_sort(F.array_distinct(tokens("speech_processed"))).alias("words"))
         .where(F.size("words") >= MIN_DISTINCT_TOKENS)
-        .withColumn("doc", F.struct(F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(7919), "words").alias("h2")))
+        .withColumn("doc", F.md5(F.array_join("words", " ")))
     )
     keyed = materialize(keyed)
     members = keyed.select("doc", "speech_id").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from speechlens.operators.relational import dense_index
-from speechlens.operators.similarity import euclidean_verify, jaccard_join
+from speechlens.operators.similarity import euclidean_verify, jaccard_join, verify_jaccard
 from speechlens.plans import topics
 from speechlens.sources.ingest import read_csv_export, write_csv_export
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
@@ -63,3 +63,14 @@ def test_corpus_model_is_fitted_once(spark, monkeypatch):
     monkeypatch.setattr(topics, "fit_topics", None)
     assert topics.corpus_topics(spark, folder).orderBy("topic", "rank").collect() == first
     assert topics.lda_quality(spark, folder).first().iterations == 50
+
+
+def test_documents_are_sent_to_blocks_not_to_each_candidate(spark, capsys):
+    # Forty sets, each lacking one of forty words: every two share 38 of 40.
+    sets = spark.createDataFrame([(d, f"w{i}") for d in range(40) for i in range(40) if i != d], "doc long, term string")
+    pairs = spark.createDataFrame([(a, b) for a in range(40) for b in range(a + 1, 40)], "doc_a long, doc_b long")
+    found = verify_jaccard(pairs, sets)
+    assert {r.similarity for r in found.collect()} == {38 / 40}
+    assert found.count() == 780
+    found.explain()
+    assert "FlatMapCoGroupsInPandas" in capsys.readouterr().out
