@@ -155,6 +155,10 @@ def prefix_candidates(sets: DataFrame, min_similarity: float, pair_filter: Colum
     cand = cand.where(
         F.least("_sa", "_sb") >= F.lit(min_similarity) * F.greatest("_sa", "_sb") - F.lit(1e-9)
     )
+    # Sketch filter: similar sets differ in few terms, so their sketches differ in few bits.
+    apart = sum(F.bit_count(F.col("_ka")[i].bitwiseXOR(F.col("_kb")[i])) for i in range(SKETCH_WORDS))
+    most = F.lit((1 - min_similarity) / (1 + min_similarity)) * (F.col("_sa") + F.col("_sb"))
+    cand = cand.where(apart <= most + F.lit(1e-6))
     if pair_filter is not None:
         cand = cand.where(pair_filter)
     return cand.select("doc_a", "doc_b").distinct()

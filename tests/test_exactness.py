@@ -1,9 +1,11 @@
 """Values that must survive exactly: CSV round trips, distances of equal vectors, indices of wide tables."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from speechlens.operators.relational import dense_index
-from speechlens.operators.similarity import euclidean_verify, jaccard_join, verify_jaccard
+from speechlens.operators.similarity import euclidean_verify, jaccard_join, prefix_candidates, verify_jaccard
 from speechlens.plans import topics
 from speechlens.sources.ingest import read_csv_export, write_csv_export
 from speechlens.sources.tables import SPEECH_COLUMNS, SPEECH_SCHEMA
@@ -74,3 +76,11 @@ def test_documents_are_sent_to_blocks_not_to_each_candidate(spark, capsys):
     assert found.count() == 780
     found.explain()
     assert "FlatMapCoGroupsInPandas" in capsys.readouterr().out
+
+
+def test_unlike_sets_that_share_rare_words_are_no_candidates(spark):
+    random = Random(5)
+    docs = {d: random.sample(range(300), 30) for d in range(200)}
+    docs[200] = [*docs[0][1:], 300]
+    sets = spark.createDataFrame([(d, f"w{i}") for d, words in docs.items() for i in words], "doc long, term string")
+    assert [tuple(r) for r in prefix_candidates(sets, 0.8).collect()] == [(0, 200)]
