@@ -78,6 +78,19 @@ def test_documents_are_sent_to_blocks_not_to_each_candidate(spark, capsys):
     assert "FlatMapCoGroupsInPandas" in capsys.readouterr().out
 
 
+def test_distances_of_many_close_vectors_come_from_blocks(spark, capsys):
+    # Thirty vectors along one axis, and one without terms.
+    weights = spark.createDataFrame([(d, t, float(d if t == "x" else 1)) for d in range(30) for t in "xyz"], "doc long, term string, weight double")
+    pairs = spark.createDataFrame([(a, b) for a in range(30) for b in range(a + 1, 31)], "doc_a long, doc_b long")
+    found = euclidean_verify(pairs, weights)
+    for r in found.collect():
+        want = r.doc_b - r.doc_a if r.doc_b < 30 else (r.doc_a**2 + 2) ** 0.5
+        assert abs(r.distance - want) < 1e-12
+    assert found.count() == 465
+    found.explain()
+    assert "FlatMapCoGroupsInPandas" in capsys.readouterr().out
+
+
 def test_unlike_sets_that_share_rare_words_are_no_candidates(spark):
     random = Random(5)
     docs = {d: random.sample(range(300), 30) for d in range(200)}
