@@ -71,6 +71,18 @@ def dense_index(
     )
 
 
+def spread_by_size(df: DataFrame, keys: Sequence[str], text: str, chars: int = 2_000_000) -> DataFrame:
+    """Partition by ``keys`` into parts of about ``chars`` characters of ``text`` each.
+
+    For steps that turn a text into many wide rows: with a fixed number of
+    partitions these rows outgrow a task's memory as the table grows. Later
+    groupings by the same keys need no further shuffle.
+    """
+    total = df.agg(F.sum(F.length(text))).first()[0] or 0
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // chars))
+    return df.repartition(parts, *keys)
+
+
 def half_split(indexed: DataFrame, index_col: str = "row_index") -> DataFrame:
     """Tag rows of a densely indexed table ``'A'`` (index < n div 2) or ``'B'`` (the rest)."""
     n = indexed.select(F.count(F.lit(1))).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.operators.keywords import slice_tfidf_keywords
-from speechlens.operators.relational import top_k_per_group
+from speechlens.operators.relational import spread_by_size, top_k_per_group
 from speechlens.operators.yake import keyphrases
 from speechlens.plans.common import speeches_with_year
 from speechlens.plans.drift import _entity_rows, divergent_entity_years
@@ -24,6 +24,11 @@ from speechlens.sources.tables import distinct_versions, read_table, speeches
 VERSION = ["speech_id", "loaded_at"]
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """Each speech version once, in partitions small enough for the words and phrases of their texts."""
+    return distinct_versions(spread_by_size(rows.select(*VERSION, "speech"), VERSION, "speech"))
+
+
 def _speech_keyphrases(spark: SparkSession, data_dir: str, versions: DataFrame) -> DataFrame:
     stop = stop_word_array(read_table(spark, data_dir, "stopwords"), fold=False)
     return keyphrases(versions, VERSION, stop)
@@ -41,7 +46,7 @@ def merged_speech_keyphrases(spark: SparkSession, data_dir: str, likeness: float
     So "budget law" and "budget laws" take one place. Two phrases are variants
     if at most 15 % of the longer one's letters must change to get the other.
     """
-    versions = distinct_versions(speeches(spark, data_dir, VERSION + ["speech"]))
+    versions = _versions(speeches(spark, data_dir))
     stop = stop_word_array(read_table(spark, data_dir, "stopwords"), fold=False)
     return keyphrases(versions, VERSION, stop, likeness=likeness)
 

@@ -78,3 +78,17 @@ def test_matches_plain_python(spark):
         mine = [(r.score, r.keyphrase) for r in got if r.doc == doc]
         assert [p for _, p in mine] == [p for _, p in want]
         assert all(abs(a - b) < 1e-9 for (a, _), (b, _) in zip(mine, want))
+
+
+def test_more_text_makes_more_partitions_not_larger_ones(spark):
+    from pyspark.sql import functions as F
+
+    from speechlens.plans.yake_keywords import VERSION, _versions
+
+    # Made-up speeches for the test, 400,000 letters each.
+    rows = spark.range(200).select(
+        F.col("id").alias("speech_id"), F.lit(0).cast("timestamp").alias("loaded_at"), F.repeat(F.lit("word "), 80_000).alias("speech")
+    )
+    versions = _versions(rows)
+    assert versions.rdd.getNumPartitions() == 40
+    assert versions.select(*VERSION).count() == 200
