@@ -19,6 +19,7 @@ from speechlens.operators.yake import keyphrases
 from speechlens.plans.common import speeches_with_year
 from speechlens.plans.drift import _entity_rows, divergent_entity_years
 from speechlens.plans.text_prep import stop_word_array
+from speechlens.session import materialize
 from speechlens.sources.tables import distinct_versions, read_table, speeches
 
 VERSION = ["speech_id", "loaded_at"]
@@ -105,7 +106,7 @@ def keyword_evolution(spark: SparkSession, data_dir: str, entity: str) -> DataFr
     the 50 pairs and are broadcast into semi joins.
     """
     rows = _entity_rows(spark, data_dir, entity)
-    divergent = divergent_entity_years(rows, entity)
+    divergent = materialize(divergent_entity_years(rows, entity))
     entities = divergent.select(entity).distinct()
     years = divergent.select(F.col("year_a").alias("year")).union(divergent.select(F.col("year_b").alias("year"))).distinct()
     cells = _slice_rows(spark, data_dir, entity).join(F.broadcast(entities), entity, "left_semi").join(
