@@ -87,7 +87,7 @@ def test_more_text_makes_more_partitions_not_larger_ones(spark):
 
     # Made-up speeches for the test, 400,000 letters each.
     rows = spark.range(200).select(
-        F.col("id").alias("speech_id"), F.lit(0).cast("timestamp").alias("loaded_at"), F.repeat(F.lit("word "), 80_000).alias("speech")
+        F.col("id").alias("speech_id"), F.timestamp_seconds("id").alias("loaded_at"), F.repeat(F.lit("word "), 80_000).alias("speech")
     )
     versions = _versions(rows)
     assert versions.rdd.getNumPartitions() == 40
