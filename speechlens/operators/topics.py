@@ -1,4 +1,4 @@
-"""Topic models: LDA over TF-IDF weighted speeches, with MLlib doing the fitting.
+"""Topic models: LDA over TF-IDF weighted speeches.
 
 The vocabulary (top terms by count among terms in at least ``min_df``
 documents, ties by term) and the IDF come from the deterministic DataFrame
@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
+import numpy as np
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from speechlens.functions.text import tokens
+from speechlens.operators import lda
+from speechlens.operators.lda import TopicModel
 
 TOPICS = 10
 TERMS_PER_TOPIC = 10
@@ -64,44 +66,39 @@ def fit_lda(
     seed: int = 0,
     share: float = 1.0,
     optimizer: str = "online",
-) -> LocalLDAModel:
+) -> TopicModel:
     """Fit LDA on the ``features`` column by ``max_iter`` passes over a ``share`` of the documents, by default all.
 
-    The variational optimiser ("online") keeps only topics by terms in memory,
-    whatever the number of documents. With a smaller share, choose enough
-    passes to reach every document. Expectation maximisation ("em") always
+    The variational optimiser ("online") keeps only topics by terms in one
+    place, whatever the number of documents. With a smaller share, choose
+    enough passes to reach every document. Expectation maximisation ("em") always
     reads all documents and keeps one vector of topic weights for each
     document and term on the cluster, so it suits smaller collections.
     """
-    lda = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features")
     if optimizer == "em":
-        return lda.fit(features).toLocal()
-    return lda.setSubsamplingRate(share).setLearningOffset(10.0).fit(features)
+        fitted = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed, featuresCol="features").fit(features).toLocal()
+        return TopicModel(fitted.topicsMatrix().toArray().T, fitted.estimatedDocConcentration().toArray())
+    return lda.fit(features, k, max_iter, seed, share)
 
 
-def describe_topics(model: LDAModel, featurizer: TfidfFeaturizer, spark, terms: int = TERMS_PER_TOPIC) -> DataFrame:
+def describe_topics(model: TopicModel, featurizer: TfidfFeaturizer, spark, terms: int = TERMS_PER_TOPIC) -> DataFrame:
     """``(topic, rank, term, weight)``: each topic's top terms, rank from 1."""
-    vocab = spark.createDataFrame(list(enumerate(featurizer.terms)), "term_index int, term string")
-    described = model.describeTopics(terms).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t")
-    )
-    return described.select(
-        F.col("topic").cast("int"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("t.termIndices").cast("int").alias("term_index"),
-        F.col("t.termWeights").alias("weight"),
-    ).join(F.broadcast(vocab), "term_index").select("topic", "rank", "term", "weight")
+    rows = []
+    for topic, weights in enumerate(model.weights / model.weights.sum(axis=1)[:, None]):
+        top = np.argsort(-weights, kind="stable")[:terms]
+        rows += [(topic, rank, featurizer.terms[i], float(weights[i])) for rank, i in enumerate(top, 1)]
+    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
 
 
-def topic_mixes(model: LDAModel, features: DataFrame, keys: list[str]) -> DataFrame:
+def topic_mixes(model: TopicModel, features: DataFrame, keys: list[str]) -> DataFrame:
     """``(keys..., topic, weight)``: each document's distribution over the topics."""
-    mixed = model.transform(features).select(*keys, vector_to_array("topicDistribution").alias("_mix"))
+    mixed = features.select(*keys, lda.mix(model).alias("_mix"))
     return mixed.select(*keys, F.posexplode("_mix").alias("topic", "weight")).withColumn(
         "topic", F.col("topic").cast("int")
     )
 
 
-def quality(model: LDAModel, features: DataFrame) -> tuple[float, float | None]:
+def quality(model: TopicModel, features: DataFrame) -> tuple[float, float | None]:
     """Log-likelihood and log-perplexity bounds of the model on ``features``.
 
     The perplexity bound is the negative log-likelihood bound per corpus
@@ -109,7 +106,8 @@ def quality(model: LDAModel, features: DataFrame) -> tuple[float, float | None]:
     cheap sum give both. A corpus without weight (no vocabulary term in any
     document) has no perplexity, and None is returned for it.
     """
-    log_likelihood = float(model.logLikelihood(features))
+    bounds = features.select(lda.document_bound(model).alias("bound")).agg(F.sum("bound")).first()[0]
+    log_likelihood = (bounds or 0.0) + lda.topic_bound(model)
     by_term = features.select(Summarizer.sum(F.col("features"))).first()[0]
     tokens_total = by_term.toArray().sum() if by_term is not None else 0
     if not tokens_total:

@@ -8,12 +8,12 @@ fifth of its rows plays the part of the new arrivals.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechlens.operators.classify import LABEL, PartyModel, fit_text_classifier
+from speechlens.operators.lda import TopicModel
 from speechlens.operators.topics import TfidfFeaturizer, describe_topics, topic_mixes
 from speechlens.plans.topics import LDA_ITERATIONS, fit_topics
 from speechlens.plans.vectors import corpus_vocabulary
@@ -54,14 +54,14 @@ def history_and_arrivals(rows: DataFrame, share: float = HISTORY_SHARE) -> tuple
 def save_topics(history: DataFrame, path: str, iterations: int = LDA_ITERATIONS) -> None:
     """Fit ten topics on speeches with cleaned text and save the model with its vocabulary and IDF."""
     featurizer = TfidfFeaturizer.from_vocabulary(corpus_vocabulary(history))
-    fit_topics(featurizer.transform(history), iterations).save(f"{path}/topics")
+    fit_topics(featurizer.transform(history), iterations).save(history.sparkSession, f"{path}/topics")
     featurizer.save(history.sparkSession, f"{path}/vocabulary")
 
 
 def score_topics(new: DataFrame, path: str) -> DataFrame:
     """``(speech_id, topic, weight, terms)`` of new speeches under a saved model; none for speeches it has no word of."""
     spark = new.sparkSession
-    model, featurizer = LocalLDAModel.load(f"{path}/topics"), TfidfFeaturizer.load(spark, f"{path}/vocabulary")
+    model, featurizer = TopicModel.load(spark, f"{path}/topics"), TfidfFeaturizer.load(spark, f"{path}/vocabulary")
     features = featurizer.transform(new).where(F.exists(vector_to_array("features"), lambda x: x > 0))
     ranked = F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda t: t["term"])
     terms = describe_topics(model, featurizer, spark).groupBy("topic").agg(F.array_join(ranked, " ").alias("terms"))

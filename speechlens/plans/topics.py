@@ -16,11 +16,11 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
-from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import year_of
+from speechlens.operators.lda import TopicModel
 from speechlens.operators.relational import dense_index
 from speechlens.operators.topics import (
     TOPICS,
@@ -67,7 +67,7 @@ def _kept(features: DataFrame) -> Iterator[DataFrame]:
 
 def fit_topics(
     features: DataFrame, iterations: int, share: float = 1.0, k: int = TOPICS, optimizer: str = "online"
-) -> LDAModel:
+) -> TopicModel:
     """Fit on the features, which are kept only while the passes over them last."""
     with _kept(features) as kept:
         return fit_lda(kept, k=k, max_iter=iterations, share=share, optimizer=optimizer)
@@ -75,21 +75,21 @@ def fit_topics(
 
 def corpus_model(
     spark: SparkSession, data_dir: str, iterations: int = LDA_ITERATIONS, optimizer: str = "online"
-) -> tuple[LDAModel, DataFrame, TfidfFeaturizer]:
+) -> tuple[TopicModel, DataFrame, TfidfFeaturizer]:
     """The ten-topic model of all speeches with the features it was fitted on; loaded if it was fitted before."""
     features, featurizer = _corpus_features(spark, data_dir)
     seen = features.agg(F.count("*"), F.sum(F.xxhash64("speech_id", "loaded_at", "speech_processed").cast("decimal(38,0)")))
     name = hashlib.sha256(repr((*seen.first(), iterations, optimizer, TOPICS, featurizer.terms)).encode()).hexdigest()[:24]
-    path = f"{checkpoint_root(spark)}/corpus-topics-{name}"
+    path = f"{checkpoint_root(spark)}/corpus-topic-model-{name}"
     try:
-        return LocalLDAModel.load(path), features, featurizer
+        return TopicModel.load(spark, path), features, featurizer
     except PySparkException:  # not fitted yet
         model = fit_topics(features, iterations, optimizer=optimizer)
-        model.write().overwrite().save(path)
+        model.save(spark, path)
         return model, features, featurizer
 
 
-def _with_quality(df: DataFrame, model: LDAModel, features: DataFrame) -> DataFrame:
+def _with_quality(df: DataFrame, model: TopicModel, features: DataFrame) -> DataFrame:
     log_likelihood, log_perplexity = quality(model, features)
     return df.withColumn("log_likelihood", F.lit(log_likelihood).cast("double")).withColumn(
         "log_perplexity", F.lit(log_perplexity).cast("double")
