@@ -105,9 +105,9 @@ def corpus_topics(
 
 
 def corpus_topics_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus topics of a fit in small batches: each pass draws a quarter of the speeches.
+    """The corpus topics of a fit in small batches: each pass reads a quarter of the speeches.
 
-    Two hundred draws read every speech about fifty times, like the full
+    Two hundred passes take turns, so every speech is read fifty times, like the full
     passes of :func:`corpus_topics`, at a fraction of the memory for each.
     """
     features, featurizer = _corpus_features(spark, data_dir)
