@@ -54,11 +54,26 @@ def profile_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     )
 
 
-def _numbered(weights: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(weights, profiles)`` with profiles numbered in their order, so that rows of pairs hold two numbers, not names."""
-    profiles = materialize(dense_index(docs, ["doc"], "i"))
-    numbered = weights.hint("merge").join(profiles, "doc").select(F.col("i").alias("doc"), "term", "weight")
-    return materialize(numbered), profiles
+def numbered_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(weights, profiles, vocab)`` with profiles numbered in their order and terms by their place in the vocabulary.
+
+    Speeches take their profile's number before their words are counted, so
+    neither words nor pairs carry names. There is one profile for each member
+    and party, so the table of numbers is sent to the speeches.
+    """
+    rows = speeches(spark, data_dir, ["member_name", "political_party", "speech_processed"]).where(
+        F.col("member_name").isNotNull()
+    )
+    profiles = materialize(dense_index(rows.select(F.struct(*PROFILE).alias("doc")).distinct(), ["doc"], "i"))
+    numbered = rows.select(F.struct(*PROFILE).alias("doc"), "speech_processed").join(F.broadcast(profiles), "doc")
+    weights, vocab = document_tfidf(numbered.select("i", "speech_processed"), ["i"])
+    vocab = materialize(vocab)
+    weights = weights.join(F.broadcast(vocab.select("term", "term_index")), "term")
+    return (
+        weights.select(F.col("i").alias("doc"), F.col("term_index").alias("term"), "weight"),
+        profiles,
+        vocab.select(F.col("term_index").alias("term")),
+    )
 
 
 def _profile_sets(weights: DataFrame) -> DataFrame:
@@ -85,8 +100,7 @@ def _jaccard_distance_pairs(pairs: DataFrame, max_distance: float) -> DataFrame:
 
 def similar_members_jaccard(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Profile pairs whose sets of weighted terms lie within Jaccard distance 0.1 (exact)."""
-    weights, docs, _ = profile_vectors(spark, data_dir)
-    weights, profiles = _numbered(weights, docs)
+    weights, profiles, _ = numbered_vectors(spark, data_dir)
     # The candidate bound sits a hair below 1 - max_distance so that a pair
     # just inside the distance after floating-point subtraction is never pruned.
     pairs = jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9)
@@ -95,16 +109,14 @@ def similar_members_jaccard(spark: SparkSession, data_dir: str, max_distance: fl
 
 def similar_members_euclidean(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Profile pairs whose TF-IDF vectors lie within Euclidean distance 1 (exact)."""
-    weights, docs, vocab = profile_vectors(spark, data_dir)
-    weights, profiles = _numbered(weights, docs)
+    weights, profiles, vocab = numbered_vectors(spark, data_dir)
     numbers = profiles.select(F.col("i").alias("doc"))
     return _named_pairs(euclidean_join(weights, numbers, vocab, max_distance), profiles, "distance")
 
 
 def similar_members_halves(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Jaccard-similar pairs between the first and the second half of the ordered profile list only."""
-    weights, docs, _ = profile_vectors(spark, data_dir)
-    weights, profiles = _numbered(weights, docs)
+    weights, profiles, _ = numbered_vectors(spark, data_dir)
     halves = half_split(profiles, "i")
     pairs = _jaccard_distance_pairs(jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9), max_distance)
     # doc_a < doc_b in the same order as the index, so doc_a is the first-half side.
@@ -118,8 +130,7 @@ def similar_members_halves(spark: SparkSession, data_dir: str, max_distance: flo
 
 def similar_members_minhash(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Approximate Jaccard join: MinHash band collisions, verified exactly."""
-    weights, docs, _ = profile_vectors(spark, data_dir)
-    weights, profiles = _numbered(weights, docs)
+    weights, profiles, _ = numbered_vectors(spark, data_dir)
     sets = _profile_sets(weights)
     bands, rows = band_shape(1 - max_distance, 100)
     candidates = minhash_candidates(signatures_of(sets, 100), bands, rows)
@@ -128,9 +139,9 @@ def similar_members_minhash(spark: SparkSession, data_dir: str, max_distance: fl
 
 def similar_members_projection(spark: SparkSession, data_dir: str, max_distance: float = EUCLIDEAN_DISTANCE) -> DataFrame:
     """Approximate Euclidean join: random-projection bucket collisions, verified exactly."""
-    weights, docs, vocab = profile_vectors(spark, data_dir)
-    weights, profiles = _numbered(weights, docs)
-    buckets = buckets_of(weights, profiles.select(F.col("i").alias("doc")), vocab, tables=60, bucket_length=5.0)
+    weights, profiles, vocab = numbered_vectors(spark, data_dir)
+    numbers = profiles.select(F.col("i").alias("doc"))
+    buckets = buckets_of(weights, numbers, vocab, tables=60, bucket_length=5.0)
     candidates = projection_candidates(buckets, bands=20, rows=3)
     verified = euclidean_verify(candidates, weights)
     return _named_pairs(verified.where(F.col("distance") < max_distance), profiles, "distance")
