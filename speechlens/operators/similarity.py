@@ -43,6 +43,7 @@ from speechlens.session import materialize
 # From candidate pairs, their documents, the numbers of each document's terms and the number of terms to a value for each pair.
 Measure = Callable[[pd.DataFrame, pd.DataFrame, list[np.ndarray], int], np.ndarray]
 SKETCH_WORDS = 8
+NORM_PARTS = 16
 
 # ---------------------------------------------------------------- set joins
 
@@ -324,22 +325,42 @@ def projection_buckets(
     return proj.select("doc", "table", F.floor((F.col("p") + offset) / bucket_length).alias("bucket"))
 
 
-def projection_candidates(buckets: DataFrame, bands: int = 20, rows: int = 3) -> DataFrame:
+def part_norms(weights: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc, norms)``: the lengths of 16 pieces of each vector, whose terms are dealt out by a hash.
+
+    Seen as vectors themselves, they are never further apart than the documents.
+    """
+    part, square = F.pmod(F.xxhash64("term"), F.lit(NORM_PARTS)), F.col("weight") * F.col("weight")
+    lengths = [F.sqrt(F.sum(F.when(part == i, square).otherwise(0.0))) for i in range(NORM_PARTS)]
+    found = weights.groupBy("doc").agg(F.array(*lengths).alias("norms"))
+    none = F.array_repeat(F.lit(0.0), NORM_PARTS)
+    return docs.select("doc").join(found, "doc", "left").select("doc", F.coalesce("norms", none).alias("norms"))
+
+
+def projection_candidates(buckets: DataFrame, norms: DataFrame, radius: float, bands: int = 20, rows: int = 3) -> DataFrame:
     """Pairs ``doc_a < doc_b`` that share every bucket of at least one band of ``rows`` tables.
 
     A pair at distance d shares a table's bucket with probability at least
     ``1 - d / bucket_length``; with buckets of length 5 and d < 1, 20 bands of
-    3 miss such a pair with probability below 1e-6.
+    3 miss such a pair with probability below 1e-6. Pairs whose ``norms``, as
+    :func:`part_norms` gives them, are over ``radius`` apart are left out.
     """
+    # The norms are rounded, so a pair just inside the radius needs some room.
+    width = radius + 1e-6
     keyed = (
         buckets.where(F.col("table") < bands * rows)
         .withColumn("band", F.floor(F.col("table") / rows))
         .groupBy("doc", "band")
         .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("table", "bucket")))).alias("key"))
+        .join(norms.withColumn("cell", F.floor(F.sqrt(sum(F.col("norms")[i] ** 2 for i in range(NORM_PARTS))) / width)), "doc")
     )
-    a = keyed.select(F.col("doc").alias("doc_a"), "band", "key")
-    b = keyed.select(F.col("doc").alias("doc_b"), "band", "key")
-    return a.join(b, ["band", "key"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    # Whole vectors' lengths are a radius apart at most, too, so only neighbouring cells of them are joined.
+    around = F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])).alias("cell")
+    a = keyed.select(F.col("doc").alias("doc_a"), "band", "key", around, F.col("norms").alias("_na"))
+    b = keyed.select(F.col("doc").alias("doc_b"), "band", "key", "cell", F.col("norms").alias("_nb"))
+    apart = F.sqrt(sum((F.col("_na")[i] - F.col("_nb")[i]) ** 2 for i in range(NORM_PARTS)))
+    pairs = a.join(b, ["band", "key", "cell"]).where((F.col("doc_a") < F.col("doc_b")) & (apart < width))
+    return pairs.select("doc_a", "doc_b").distinct()
 
 
 # ----------------------------------------------------------- blocked cosine

@@ -23,6 +23,7 @@ from speechlens.operators.similarity import (
     jaccard_join,
     minhash_candidates,
     minhash_signatures as signatures_of,
+    part_norms,
     projection_buckets as buckets_of,
     projection_candidates,
     verify_jaccard,
@@ -142,7 +143,7 @@ def similar_members_projection(spark: SparkSession, data_dir: str, max_distance:
     weights, profiles, vocab = numbered_vectors(spark, data_dir)
     numbers = profiles.select(F.col("i").alias("doc"))
     buckets = buckets_of(weights, numbers, vocab, tables=60, bucket_length=5.0)
-    candidates = projection_candidates(buckets, bands=20, rows=3)
+    candidates = projection_candidates(buckets, part_norms(weights, numbers), max_distance, bands=20, rows=3)
     verified = euclidean_verify(candidates, weights)
     return _named_pairs(verified.where(F.col("distance") < max_distance), profiles, "distance")
 
