@@ -118,15 +118,11 @@ def similar_members_euclidean(spark: SparkSession, data_dir: str, max_distance:
 def similar_members_halves(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:
     """Jaccard-similar pairs between the first and the second half of the ordered profile list only."""
     weights, profiles, _ = numbered_vectors(spark, data_dir)
-    halves = half_split(profiles, "i")
-    pairs = _jaccard_distance_pairs(jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9), max_distance)
-    # doc_a < doc_b in the same order as the index, so doc_a is the first-half side.
-    cross = (
-        pairs.join(halves.select(F.col("i").alias("doc_a"), F.col("half").alias("_ha")), "doc_a")
-        .join(halves.select(F.col("i").alias("doc_b"), F.col("half").alias("_hb")), "doc_b")
-        .where((F.col("_ha") == "A") & (F.col("_hb") == "B"))
-    )
-    return _named_pairs(cross, profiles, "distance")
+    second = half_split(profiles, "i").where(F.col("half") == "B").agg(F.min("i")).first()[0] or 0
+    # Pairs within a half are left out before their sets are compared.
+    across = (F.col("doc_a") < second) & (F.col("doc_b") >= second)
+    pairs = jaccard_join(_profile_sets(weights), 1 - max_distance - 1e-9, pair_filter=across)
+    return _named_pairs(_jaccard_distance_pairs(pairs, max_distance), profiles, "distance")
 
 
 def similar_members_minhash(spark: SparkSession, data_dir: str, max_distance: float = JACCARD_DISTANCE) -> DataFrame:

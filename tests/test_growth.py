@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from speechlens.operators.similarity import part_norms, projection_candidates
+from speechlens.plans import similarity
+from speechlens.sources.tables import SPEECH_SCHEMA
 
 
 def test_vectors_of_unlike_lengths_are_no_candidates(spark):
@@ -11,3 +13,25 @@ def test_vectors_of_unlike_lengths_are_no_candidates(spark):
     buckets = docs.select("doc", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("table"), F.lit(0).alias("bucket"))
     found = projection_candidates(buckets, part_norms(weights, docs), 1.0, bands=1, rows=3)
     assert [tuple(r) for r in found.collect()] == [(1, 2)]
+
+
+def made_up_speeches(spark, folder, n=40):
+    """Made-up speeches for the test: two parties, 200 letters of cleaned text each."""
+    i = F.col("id")
+    columns = {
+        "speech_id": i,
+        "loaded_at": F.timestamp_seconds(i),
+        "member_name": F.format_string("member %02d", i),
+        "political_party": F.when(i % 2 == 0, "a").otherwise("b"),
+        "speech_processed": F.repeat(F.when(i < n // 2, "bread ").otherwise("roads "), 40).substr(1, 200),
+    }
+    rows = [columns.get(f.name, F.lit("x")).cast(f.dataType).alias(f.name) for f in SPEECH_SCHEMA]
+    spark.range(n).select(*rows).write.parquet(f"{folder}/speeches.parquet")
+    return str(folder)
+
+
+def test_pairs_within_a_half_are_not_compared(spark, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr("speechlens.operators.similarity.verify_jaccard", lambda c, sets, f=similarity.verify_jaccard: compared.append(c.count()) or f(c, sets))
+    assert similarity.similar_members_halves(spark, made_up_speeches(spark, tmp_path)).count() == 0
+    assert compared == [0]
