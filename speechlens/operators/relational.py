@@ -78,9 +78,13 @@ def spread_by_size(df: DataFrame, keys: Sequence[str], text: str, chars: int = 2
     partitions these rows outgrow a task's memory as the table grows. Later
     groupings by the same keys need no further shuffle.
     """
+    return df.repartition(parts_by_size(df, text, chars), *keys)
+
+
+def parts_by_size(df: DataFrame, text: str, chars: int = 2_000_000) -> int:
+    """The number of parts of about ``chars`` characters of ``text`` each, at least one for each core."""
     total = df.agg(F.sum(F.length(text))).first()[0] or 0
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // chars))
-    return df.repartition(parts, *keys)
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-total // chars))
 
 
 def half_split(indexed: DataFrame, index_col: str = "row_index") -> DataFrame:

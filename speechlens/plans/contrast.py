@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speechlens.functions.text import ngrams, sitting_day, tokens
-from speechlens.operators.relational import top_k_per_group
+from speechlens.operators.relational import parts_by_size, top_k_per_group
 from speechlens.plans.common import TOKENS_SQL
 from speechlens.plans.ingest import SITTING_DAY_SQL
 from speechlens.session import materialize
@@ -21,6 +21,7 @@ from speechlens.sources.ingest import latest_versions
 from speechlens.sources.tables import speeches
 
 BASELINE_MONTHS = 12
+PHRASE_CHARS = 4_000_000
 
 
 def log_likelihood_ratio(a: Column, b: Column, c: Column, d: Column) -> Column:
@@ -38,21 +39,28 @@ def _latest(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 def party_distinctive_phrases(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 2, 3), k: int = 10) -> DataFrame:
     """The ``k`` words and phrases of each length that a party uses most beyond all other parties' use."""
     grams = [F.struct(F.lit(n).alias("n"), ngrams("t", n).alias("phrases")) for n in lengths]
-    rows = _latest(spark, data_dir, "political_party").select("political_party", tokens("speech_processed").alias("t"))
+    # A text has more than ten times its size in phrases, so both are dealt out to as many tasks as the texts need.
+    columns = ["speech_id", "loaded_at", "political_party", "speech_processed"]
+    exported = speeches(spark, data_dir, columns)
+    parts = parts_by_size(exported, "speech_processed", PHRASE_CHARS)
+    latest = latest_versions(exported.repartition(parts, "speech_id"), columns).where("political_party IS NOT NULL")
+    rows = latest.select("political_party", tokens("speech_processed").alias("t"))
     counts = (
         rows.select("political_party", F.inline(F.array(*grams)))
         .select("political_party", "n", F.explode("phrases").alias("phrase"))
+        .repartition(parts, "n", "phrase")
         .groupBy("political_party", "n", "phrase")
         .agg(F.count("*").alias("count"))
     )
-    counts = materialize(counts)
-    # One row for each party and length.
-    sizes = counts.groupBy("political_party", "n").agg(F.sum("count").alias("c"))
+    # One row for each party and length: a text of s words has s - n + 1 phrases of n words.
+    held = [F.struct(F.lit(n).alias("n"), F.greatest(F.size("t") - (n - 1), F.lit(0)).alias("held")) for n in lengths]
+    sizes = rows.where("t IS NOT NULL").select("political_party", F.inline(F.array(*held)))
+    sizes = sizes.groupBy("political_party", "n").agg(F.sum("held").alias("c"))
     sizes = sizes.withColumn("d", F.sum("c").over(Window.partitionBy("n")) - F.col("c"))
     used = F.sum("count").over(Window.partitionBy("n", "phrase"))
     scored = (
         counts.withColumn("other_count", used - F.col("count"))
-        .join(sizes, ["political_party", "n"])
+        .join(F.broadcast(sizes), ["political_party", "n"])
         .withColumn("score", log_likelihood_ratio(*map(F.col, ("count", "other_count", "c", "d"))))
         .where("score IS NOT NULL")
     )

@@ -1,9 +1,11 @@
 """Work and memory of a task stay bounded as speeches, phrases and profiles grow in number."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from speechlens.operators.similarity import part_norms, projection_candidates
-from speechlens.plans import similarity
+from speechlens.plans import contrast, similarity
 from speechlens.sources.tables import SPEECH_SCHEMA
 
 
@@ -30,6 +32,13 @@ def made_up_speeches(spark, folder, n=40):
     return str(folder)
 
 
+def test_phrases_are_dealt_out_by_the_size_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(contrast, "PHRASE_CHARS", 400, raising=False)
+    found = contrast.party_distinctive_phrases(spark, made_up_speeches(spark, tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(n#\d+, phrase#\d+, (\d+)\)", plan) == ["20"]
+
+
 def test_pairs_within_a_half_are_not_compared(spark, tmp_path, monkeypatch):
     compared = []
     monkeypatch.setattr("speechlens.operators.similarity.verify_jaccard", lambda c, sets, f=similarity.verify_jaccard: compared.append(c.count()) or f(c, sets))
