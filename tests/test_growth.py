@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from speechlens.operators.similarity import part_norms, projection_candidates
+from speechlens.plans import classify as party_plans
 from speechlens.plans import contrast, similarity
 from speechlens.sources.tables import SPEECH_SCHEMA
 
@@ -39,6 +40,12 @@ def test_phrases_are_dealt_out_by_the_size_of_the_texts(spark, tmp_path, monkeyp
     assert re.findall(r"hashpartitioning\(n#\d+, phrase#\d+, (\d+)\)", plan) == ["20"]
 
 
+def test_classified_speeches_are_dealt_out_by_the_size_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(party_plans, "PART_CHARS", 400, raising=False)
+    rows = party_plans._complete_latest(spark, made_up_speeches(spark, tmp_path))
+    assert rows.rdd.getNumPartitions() == 20 and rows.count() == 40
+
+
 def test_pairs_within_a_half_are_not_compared(spark, tmp_path, monkeypatch):
     compared = []
     monkeypatch.setattr("speechlens.operators.similarity.verify_jaccard", lambda c, sets, f=similarity.verify_jaccard: compared.append(c.count()) or f(c, sets))
