@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from speechlens.operators.relational import dense_index
 from speechlens.operators.topics import TfidfFeaturizer
 from speechlens.operators.weights import fit_vocabulary, slice_term_stats
+from speechlens.session import materialize
 
 LABEL = "political_party"
 FOREST_TREES = 20
@@ -35,8 +36,12 @@ class PartyModel:
     labels: list[str]
 
     def predict(self, df: DataFrame) -> DataFrame:
+        return self.predict_from_words(self.featurizer.transform(df, output="words"))
+
+    def predict_from_words(self, df: DataFrame) -> DataFrame:
+        """Predict rows whose text already stands as a vector in ``words``."""
         # The first stage codes the true label, which rows to be scored need not have.
-        scored = PipelineModel(self.pipeline.stages[1:]).transform(self.featurizer.transform(df, output="words"))
+        scored = PipelineModel(self.pipeline.stages[1:]).transform(df)
         decode = IndexToString(inputCol="prediction", outputCol="predicted_party", labels=self.labels)
         return decode.transform(scored)
 
@@ -98,28 +103,35 @@ def majority_label(train: DataFrame) -> str:
     return train.groupBy(LABEL).count().orderBy(F.desc("count"), F.asc(LABEL)).first()[LABEL]
 
 
-def shuffled_accuracy(model: PartyModel, test: DataFrame, features: Sequence[str], id: str, rounds: int = 5) -> DataFrame:
+def shuffled_accuracy(
+    model: PartyModel, test: DataFrame, features: Sequence[str], id: str, rounds: int = 5, text: str = "speech_processed"
+) -> DataFrame:
     """``(feature, accuracy, shuffled_accuracy, loss)``: what the model's accuracy on ``test`` owes to each feature.
 
     In every round the test rows stand in a random order, and each takes the
     feature's value from the row before it (the first from the last). What is
     lost without the feature's own values, on average, is its loss. All rounds
-    and features are predicted in one pass; ``id`` must name the rows.
+    and features are predicted in one pass; ``id`` must name the rows. Each
+    text is turned into its words' weights once, however often it is predicted.
     """
+    held = ["words" if c == text else c for c in features]
+    test = materialize(model.featurizer.transform(test, text, "words").select(*dict.fromkeys([id, LABEL, "words", *held])))
     accuracy = F.avg((F.col(LABEL) == F.col("predicted_party")).cast("double"))
-    whole = model.predict(test).agg(accuracy).first()[0]
-    columns = [id, *features]
+    whole = model.predict_from_words(test).agg(accuracy).first()[0]
     mixed = None
     for turn in range(rounds):
-        order = test.select(*columns, LABEL, F.xxhash64(F.lit(turn), id).alias("_order"))
+        order = test.withColumn("_order", F.xxhash64(F.lit(turn), id))
         order = dense_index(order, ["_order", id], "_place")
         n = order.select(F.count(F.lit(1))).scalar()
-        donors = order.select(((F.col("_place") + 1) % n).alias("_place"), F.struct(*features).alias("_donor"))
+        donors = order.select(((F.col("_place") + 1) % n).alias("_place"), F.struct(*held).alias("_donor"))
         each = order.join(donors, "_place").select("*", F.explode(F.array(*map(F.lit, features))).alias("feature"))
-        own = [F.when(F.col("feature") == c, F.col(f"_donor.{c}")).otherwise(F.col(c)).alias(c) for c in features]
-        each = each.select("feature", LABEL, *own)
+        own = {
+            h: F.when(F.col("feature") == c, F.col(f"_donor.{h}")).otherwise(F.col(h)).alias(h)
+            for c, h in zip(features, held, strict=True)
+        }
+        each = each.select("feature", LABEL, *({"words": F.col("words")} | own).values())
         mixed = each if mixed is None else mixed.union(each)
-    found = model.predict(mixed).groupBy("feature").agg(accuracy.alias("shuffled_accuracy"))
+    found = model.predict_from_words(mixed).groupBy("feature").agg(accuracy.alias("shuffled_accuracy"))
     return found.select(
         "feature",
         F.lit(whole).cast("double").alias("accuracy"),

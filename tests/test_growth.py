@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from speechlens.operators import classify
 from speechlens.operators.similarity import part_norms, projection_candidates
 from speechlens.plans import classify as party_plans
 from speechlens.plans import contrast, similarity
@@ -51,3 +52,13 @@ def test_pairs_within_a_half_are_not_compared(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("speechlens.operators.similarity.verify_jaccard", lambda c, sets, f=similarity.verify_jaccard: compared.append(c.count()) or f(c, sets))
     assert similarity.similar_members_halves(spark, made_up_speeches(spark, tmp_path)).count() == 0
     assert compared == [0]
+
+
+def test_texts_are_weighed_once_for_all_shuffled_features(spark, monkeypatch):
+    rows = [(i, "ab"[i % 2], "ab"[i % 2], "bread" if i % 2 else "roads") for i in range(60)]
+    table = spark.createDataFrame(rows, "speech_id long, political_party string, region string, speech_processed string")
+    model = classify.fit_party_forest(table, ["region"])
+    weighed, transform = [], model.featurizer.transform
+    monkeypatch.setattr(model.featurizer, "transform", lambda *a, **b: weighed.append(1) or transform(*a, **b))
+    found = classify.shuffled_accuracy(model, table, ["region", "speech_processed"], "speech_id", rounds=1)
+    assert found.count() == 2 and len(weighed) == 1
