@@ -17,7 +17,7 @@ from speechlens.operators.classify import (
     majority_label,
     shuffled_accuracy,
 )
-from speechlens.operators.relational import spread_by_size
+from speechlens.operators.relational import parts_by_size
 from speechlens.plans.vectors import split_of
 from speechlens.session import materialize, new_work_dir
 from speechlens.sources.ingest import latest_versions
@@ -32,7 +32,10 @@ def _complete_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = speeches(spark, data_dir).dropna(how="any", subset=SPEECH_COLUMNS)
     # The raw transcript only has to be there; no feature reads it, so it is not shuffled.
     columns = [c for c in SPEECH_COLUMNS if c != "speech"]
-    rows = spread_by_size(rows.select(*columns), ["speech_id"], "speech_processed", PART_CHARS)
+    rows = rows.select(*columns)
+    parts = parts_by_size(rows, "speech_processed", PART_CHARS)
+    if parts > max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        rows = rows.repartition(parts, "speech_id")
     return materialize(latest_versions(rows, columns).withColumn("split", split_of("speech_id")))
 
 
@@ -40,6 +43,8 @@ def _forest_run(spark: SparkSession, data_dir: str):
     out = new_work_dir(spark, "party-forest")
     rows = _complete_latest(spark, data_dir)
     rows.select("speech_id", "split").write.parquet(f"{out}/assignment")
+    assignment = spark.read.parquet(f"{out}/assignment")
+    rows = rows.drop("split").join(assignment, "speech_id")
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = fit_party_forest(train, FEATURE_COLUMNS)
