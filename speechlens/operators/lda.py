@@ -46,26 +46,22 @@ class TopicModel:
 
 @dataclass
 class Block:
-    """Documents with at least one term: where each begins in ``terms`` and ``counts``, and its topic parameters."""
+    """Documents with at least one term, a row for each: its terms, their counts and its topic parameters.
+
+    Rows are filled up with counts of zero to the length of the longest.
+    """
 
-    starts: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     mixes: np.ndarray
 
     @classmethod
     def of(cls, documents: list[tuple[np.ndarray, np.ndarray]], prior: np.ndarray) -> "Block":
-        sizes = [len(terms) for terms, _ in documents]
-        totals = np.array([counts.sum() for _, counts in documents])
-        return cls(
-            np.cumsum([0, *sizes[:-1]]),
-            np.concatenate([terms for terms, _ in documents]),
-            np.concatenate([counts for _, counts in documents]),
-            prior + totals[:, None] / len(prior),
-        )
-
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts)), np.diff([*self.starts, len(self.terms)]))
+        terms = np.zeros((len(documents), max(len(terms) for terms, _ in documents)), np.int32)
+        counts = np.zeros(terms.shape)
+        for i, (own, times) in enumerate(documents):
+            terms[i, : len(own)], counts[i, : len(own)] = own, times
+        return cls(terms, counts, prior + counts.sum(axis=1)[:, None] / len(prior))
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -92,6 +88,11 @@ def expected_logs(parameters: np.ndarray) -> np.ndarray:
     return digamma(parameters) - digamma(parameters.sum(axis=1))[:, None]
 
 
+def _by_term(weights: np.ndarray) -> np.ndarray:
+    """A row for each term: its weight in each topic."""
+    return np.ascontiguousarray(np.exp(expected_logs(weights)).T)
+
+
 def positive_terms(vector) -> tuple[np.ndarray, np.ndarray]:
     counts = vector.toArray()
     terms = np.flatnonzero(counts > 0)
@@ -101,42 +102,48 @@ def positive_terms(vector) -> tuple[np.ndarray, np.ndarray]:
 def _blocks(rows: Iterable, prior: np.ndarray, part: int, parts: int) -> Iterator[Block]:
     documents = (positive_terms(row[0]) for row in islice(rows, part, None, parts))
     documents = (d for d in documents if len(d[0]))
-    while some := list(islice(documents, BLOCK)):
-        yield Block.of(some, prior)
+    while some := list(islice(documents, 16 * BLOCK)):
+        some.sort(key=lambda d: len(d[0]))  # so that a block has rows of about one length
+        yield from (Block.of(some[i : i + BLOCK], prior) for i in range(0, len(some), BLOCK))
 
 
-def _spread(block: Block, by_term: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Each topic's part in the count of each term of each document; a row for each topic."""
-    parts = shares.T.take(block.owners(), axis=1)
-    parts *= by_term
-    parts *= block.counts / (parts.sum(axis=0) + 1e-100)
-    return parts
+def _likelihoods(by_term: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Weight of each term of each document, given its topics' weights and the document's shares of them."""
+    return np.matmul(by_term, shares[:, :, None])[:, :, 0] + 1e-100
 
 
 def improved(block: Block, topics: np.ndarray, prior: np.ndarray, steps: int = STEPS, tolerance: float = 0.0) -> Block:
-    """The block with its mixes after so many steps; a mix that moves by less than the tolerance stays as it is."""
-    by_term, mixes = topics.take(block.terms, axis=1), block.mixes
-    moving = np.ones(len(mixes), dtype=bool)
+    """The block with its mixes after so many steps; a mix that moves by less than the tolerance stays as it is.
+
+    ``topics`` has a row for each term.
+    """
+    by_term, counts, mixes = topics.take(block.terms, axis=0), block.counts, block.mixes.copy()
+    rows, moving = np.arange(len(mixes)), np.ones(len(mixes), dtype=bool)
     for _ in range(steps):
-        parts = _spread(block, by_term, np.exp(expected_logs(mixes)))
-        found = np.where(moving[:, None], prior + np.add.reduceat(parts, block.starts, axis=1).T, mixes)
-        moving &= np.abs(found - mixes).mean(axis=1) > tolerance
-        mixes = found
-        if not moving.any():
+        shares = np.exp(expected_logs(mixes[rows]))
+        found = prior + shares * np.matmul((counts / _likelihoods(by_term, shares))[:, None], by_term)[:, 0]
+        moves = np.abs(found - mixes[rows]).mean(axis=1) > tolerance
+        mixes[rows[moving]] = found[moving]
+        moving &= moves
+        if 2 * moving.sum() < len(rows):  # go on with those alone that still move
+            rows, by_term, counts, moving = rows[moving], by_term[moving], counts[moving], moving[moving]
+        if not len(rows):
             break
-    return Block(block.starts, block.terms, block.counts, mixes)
+    return Block(block.terms, block.counts, mixes)
 
 
 def _use(blocks: Iterable[Block], topics: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Of one partition: how often each topic uses each term, the sum of the mixes' expected logarithms, the documents."""
-    use, logs, n = np.zeros(topics.shape), np.zeros(len(topics)), 0
+    use, logs, n = np.zeros(topics.shape[::-1]), np.zeros(topics.shape[1]), 0
     for block in blocks:
         expected = expected_logs(block.mixes)
-        for row, parts in zip(use, _spread(block, topics.take(block.terms, axis=1), np.exp(expected)), strict=True):
-            row += np.bincount(block.terms, parts, len(row))
+        shares, terms = np.exp(expected), block.terms.ravel().astype(np.intp)
+        parts = block.counts / _likelihoods(topics.take(block.terms, axis=0), shares)
+        for row, share in zip(use, shares.T, strict=True):
+            row += np.bincount(terms, (parts * share[:, None]).ravel(), len(row))
         logs += expected.sum(axis=0)
         n += len(expected)
-    yield use, logs, n
+    yield use * topics.T, logs, n
 
 
 def _both(a: tuple, b: tuple) -> tuple:
@@ -164,7 +171,7 @@ def fit(features: DataFrame, k: int, passes: int, seed: int = 0, share: float =
     held = [vectors.mapPartitions(partial(_blocks, prior=prior, part=i, parts=parts)) for i in range(parts)]
     try:
         for turn in range(passes):
-            sent = context.broadcast((np.exp(expected_logs(weights)), prior))
+            sent = context.broadcast((_by_term(weights), prior))
             before = held[turn % parts]
             blocks = before.map(lambda block, sent=sent: improved(block, *sent.value, steps)).persist(StorageLevel.MEMORY_AND_DISK)
             held[turn % parts] = blocks
@@ -183,12 +190,13 @@ def fit(features: DataFrame, k: int, passes: int, seed: int = 0, share: float =
 
 def _settled(model: TopicModel, vectors: pd.DataFrame) -> Iterator[tuple[np.ndarray, Block]]:
     """Blocks of the documents that have terms, by their places, with mixes that moved until they settled."""
-    topics = np.exp(expected_logs(model.weights))
+    topics = _by_term(model.weights)
     documents = []
     for terms, counts in zip(vectors["indices"], vectors["values"], strict=True):
         terms = np.arange(len(counts)) if terms is None else terms
         documents.append((terms[counts > 0], counts[counts > 0]))
-    places = np.flatnonzero([len(terms) for terms, _ in documents])
+    sizes = np.array([len(terms) for terms, _ in documents], dtype=int)
+    places = np.argsort(sizes, kind="stable")[(sizes == 0).sum() :]
     for some in (places[i : i + BLOCK] for i in range(0, len(places), BLOCK)):
         block = Block.of([documents[i] for i in some], model.prior)
         yield some, improved(block, topics, model.prior, MOST_STEPS, TOLERANCE)
@@ -210,11 +218,10 @@ def document_bound(model: TopicModel, features: str = "features") -> Column:
     """Lower bound of each document's log-likelihood under the topics."""
 
     def run(vectors: pd.DataFrame) -> pd.Series:
-        out, topics, prior = np.zeros(len(vectors)), np.exp(expected_logs(model.weights)), model.prior
+        out, topics, prior = np.zeros(len(vectors)), _by_term(model.weights), model.prior
         for places, block in _settled(model, vectors):
             mixes, logs = block.mixes, expected_logs(block.mixes)
-            likely = np.einsum("ij,ji->i", np.exp(logs)[block.owners()], topics[:, block.terms])
-            out[places] = np.add.reduceat(block.counts * np.log(likely + 1e-100), block.starts)
+            out[places] = (block.counts * np.log(_likelihoods(topics[block.terms], np.exp(logs)))).sum(axis=1)
             out[places] += ((prior - mixes) * logs + log_gamma(mixes) - log_gamma(prior)).sum(axis=1)
             out[places] += log_gamma(prior.sum()) - log_gamma(mixes.sum(axis=1))
         return pd.Series(out)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -36,3 +37,14 @@ def test_passes_continue_from_the_mixes_of_the_pass_before(documents, share):
     model = lda.fit(documents, k=3, passes=round(20 / share), share=share, steps=1)
     top = [set(np.argsort(-w)[:10]) for w in model.weights]
     assert sorted(map(min, top)) == [0, 10, 20] and all(max(t) - min(t) == 9 for t in top)
+
+
+def test_settled_mixes_are_left_alone(monkeypatch):
+    # Made-up documents for the test: all but one have words of a single topic; its own words are nearly alike in both.
+    model = lda.TopicModel(np.array([[900.0, 1.0, 500.0], [1.0, 900.0, 490.0]]), np.array([0.1, 0.1]))
+    terms = [np.array([i % 2]) for i in range(31)] + [np.array([2])]
+    worked, logs = [], lda.expected_logs
+    monkeypatch.setattr(lda, "expected_logs", lambda p: worked.append(len(p)) or logs(p))
+    vectors = pd.DataFrame({"indices": terms, "values": [np.array([40.0])] * 32})
+    assert sum(len(places) for places, _ in lda._settled(model, vectors)) == 32
+    assert len(worked) > 20 and sum(worked) < 10 * 32
