@@ -102,13 +102,12 @@ def quality(model: TopicModel, features: DataFrame) -> tuple[float, float | None
     """Log-likelihood and log-perplexity bounds of the model on ``features``.
 
     The perplexity bound is the negative log-likelihood bound per corpus
-    token (the sum of all feature weights), so one likelihood pass and one
-    cheap sum give both. A corpus without weight (no vocabulary term in any
+    token (the sum of all feature weights), so one pass gives both. A corpus without weight (no vocabulary term in any
     document) has no perplexity, and None is returned for it.
     """
-    bounds = features.select(lda.document_bound(model).alias("bound")).agg(F.sum("bound")).first()[0]
+    bounded = features.select("features", lda.document_bound(model).alias("bound"))
+    bounds, by_term = bounded.agg(F.sum("bound"), Summarizer.sum(F.col("features"))).first()
     log_likelihood = (bounds or 0.0) + lda.topic_bound(model)
-    by_term = features.select(Summarizer.sum(F.col("features"))).first()[0]
     tokens_total = by_term.toArray().sum() if by_term is not None else 0
     if not tokens_total:
         return log_likelihood, None
